@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from filmgrid.functions import mean_half_up, money_mean_half_up, money_sum
 from filmgrid.operators.measures import genre_names, roi_column
+from filmgrid.reference_sql import money_mean, money_sum as money_sum_sql, rnd2
 
 FRANCHISE = "franchise"
 STANDALONE = "standalone"
@@ -204,3 +205,84 @@ def yearly_franchise_share(clean: DataFrame) -> DataFrame:
         )
         .orderBy("year")
     )
+
+
+# Reference statements (DuckDB, over a relation named clean_movies).
+def _seg_sql(median: str) -> str:
+    return f"""
+WITH films AS (
+    SELECT CASE WHEN belongs_to_collection IS NOT NULL THEN 'franchise' ELSE 'standalone' END AS segment,
+           revenue_musd, budget_musd, popularity, vote_average,
+           CASE WHEN budget_musd > 0 AND revenue_musd IS NOT NULL THEN revenue_musd / budget_musd END AS roi
+    FROM clean_movies
+), segments AS (SELECT * FROM (VALUES ('franchise'), ('standalone')) AS t(segment)),
+agg AS (
+    SELECT segment, count(*) AS count,
+           {money_mean("revenue_musd")} AS mean_revenue_musd,
+           {median} AS median_roi,
+           {money_mean("budget_musd")} AS mean_budget_musd,
+           {rnd2("avg(popularity)")} AS mean_popularity,
+           {rnd2("avg(vote_average)")} AS mean_rating
+    FROM films GROUP BY segment
+)
+SELECT s.segment, CAST(coalesce(a.count, 0) AS BIGINT) AS count,
+       coalesce(a.mean_revenue_musd, 0) AS mean_revenue_musd, coalesce(a.median_roi, 0) AS median_roi,
+       coalesce(a.mean_budget_musd, 0) AS mean_budget_musd, coalesce(a.mean_popularity, 0) AS mean_popularity,
+       coalesce(a.mean_rating, 0) AS mean_rating
+FROM segments s LEFT JOIN agg a USING (segment)
+"""
+
+
+FRANCHISE_VS_STANDALONE_SQL = _seg_sql(f"quantile_disc({rnd2('roi')}, 0.5)")
+SEGMENT_METRICS_LONG_SQL = (
+    "WITH seg AS (" + FRANCHISE_VS_STANDALONE_SQL + """)
+SELECT metric,
+       max(CASE WHEN segment = 'franchise' THEN value END) AS franchise,
+       max(CASE WHEN segment = 'standalone' THEN value END) AS standalone
+FROM (UNPIVOT seg ON mean_revenue_musd, median_roi, mean_budget_musd, mean_popularity, mean_rating
+      INTO NAME metric VALUE value)
+GROUP BY metric
+""")
+SUCCESSFUL_FRANCHISES_SQL = f"""
+SELECT belongs_to_collection, count(*) AS movie_count,
+       {money_sum_sql("budget_musd")} AS total_budget_musd, {money_mean("budget_musd")} AS mean_budget_musd,
+       {money_sum_sql("revenue_musd")} AS total_revenue_musd, {money_mean("revenue_musd")} AS mean_revenue_musd,
+       {rnd2("avg(vote_average)")} AS mean_rating
+FROM clean_movies WHERE belongs_to_collection IS NOT NULL GROUP BY belongs_to_collection
+ORDER BY total_revenue_musd DESC NULLS LAST, belongs_to_collection
+"""
+SUCCESSFUL_DIRECTORS_SQL = f"""
+SELECT director, count(*) AS movie_count, {money_sum_sql("revenue_musd")} AS total_revenue_musd,
+       {rnd2("avg(vote_average)")} AS mean_rating
+FROM clean_movies WHERE director IS NOT NULL GROUP BY director
+ORDER BY total_revenue_musd DESC NULLS LAST, director
+"""
+ROI_BY_GENRE_SQL = """
+SELECT genre, avg(roi) AS mean_roi, count(*) AS movie_count FROM (
+    SELECT unnest(string_split(genres, '|')) AS genre,
+           CASE WHEN budget_musd > 0 AND revenue_musd IS NOT NULL THEN revenue_musd / budget_musd END AS roi
+    FROM clean_movies WHERE genres IS NOT NULL
+) GROUP BY genre ORDER BY mean_roi DESC NULLS LAST, genre
+"""
+YEARLY_TRENDS_SQL = f"""
+SELECT CAST(year(release_date) AS INTEGER) AS year, {money_sum_sql("revenue_musd")} AS total_revenue,
+       {money_mean("revenue_musd")} AS avg_revenue, count(*) AS movie_count
+FROM clean_movies WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+GENRE_YEARLY_TRENDS_SQL = f"""
+SELECT genre, year, count(*) AS movie_count, {money_sum_sql("revenue_musd")} AS total_revenue_musd,
+       {money_mean("revenue_musd")} AS mean_revenue_musd
+FROM (
+    SELECT unnest(string_split(genres, '|')) AS genre, CAST(year(release_date) AS INTEGER) AS year, revenue_musd
+    FROM clean_movies WHERE release_date IS NOT NULL AND genres IS NOT NULL
+) GROUP BY genre, year ORDER BY genre, year
+"""
+YEARLY_FRANCHISE_SHARE_SQL = f"""
+SELECT CAST(year(release_date) AS INTEGER) AS year,
+       count(*) FILTER (WHERE belongs_to_collection IS NOT NULL) AS franchise_films,
+       count(*) FILTER (WHERE belongs_to_collection IS NULL) AS standalone_films,
+       coalesce({money_sum_sql("CASE WHEN belongs_to_collection IS NOT NULL THEN revenue_musd END")}, 0) AS franchise_revenue_musd,
+       coalesce({money_sum_sql("CASE WHEN belongs_to_collection IS NULL THEN revenue_musd END")}, 0) AS standalone_revenue_musd,
+       count(*) FILTER (WHERE belongs_to_collection IS NOT NULL) / count(*) AS franchise_share
+FROM clean_movies WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

@@ -7,7 +7,7 @@ docs AS (
 ),
 readable AS (
     SELECT * FROM docs
-    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE body IS NOT NULL AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
 ),
 lists AS (
     SELECT
@@ -75,8 +75,8 @@ clean_values AS (
         CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
              THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END AS release_date,
         genres, belongs_to_collection, original_language,
-        CAST(round(CAST(CAST(NULLIF(budget_d, 0) / 1000000.0 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS budget_musd,
-        CAST(round(CAST(CAST(NULLIF(revenue_d, 0) / 1000000.0 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS revenue_musd,
+        CAST(round(TRY_CAST(CAST(NULLIF(budget_d, 0) / 1000000.0 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS budget_musd,
+        CAST(round(TRY_CAST(CAST(NULLIF(revenue_d, 0) / 1000000.0 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS revenue_musd,
         production_companies, production_countries,
         CASE WHEN vote_count_d > -2147483649 AND vote_count_d < 2147483648 THEN CAST(trunc(vote_count_d) AS INTEGER) END AS vote_count,
         vote_average_d AS vote_average,

@@ -102,3 +102,31 @@ def latest_movies(values: DataFrame) -> DataFrame:
         valid_released(values), ["id"], [F.col("fetched_at").desc(), F.col("doc_id").desc()]
     )
     return chosen.select(*S.CLEAN_COLUMNS, "fetched_at")
+
+
+# Reference statements (DuckDB, over the relations defined in clean_movies.sql).
+FLATTEN_DOCUMENTS_SQL = "SELECT * FROM flat"
+CLEAN_VALUES_SQL = "SELECT * FROM clean_values"
+CLEAN_MOVIES_SQL = "SELECT * FROM clean_movies"
+LATEST_MOVIES_SQL = """
+SELECT id, title, tagline, release_date, genres, belongs_to_collection, original_language,
+       budget_musd, revenue_musd, production_companies, production_countries, vote_count,
+       vote_average, popularity, runtime, overview, spoken_languages, poster_path, "cast",
+       cast_size, director, crew_size, fetched_at
+FROM clean_values
+WHERE id IS NOT NULL AND title IS NOT NULL AND trim(title, ' ') <> '' AND status = 'Released'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, doc_id DESC) = 1
+"""
+PREVIEW_SQL = "SELECT id, title, release_date, budget_musd, revenue_musd FROM clean_movies ORDER BY id LIMIT 5"
+CLEANING_AUDIT_SQL = """
+SELECT (SELECT count(*) FROM movie_docs) AS landed_rows,
+       (SELECT count(DISTINCT doc_id) FROM movie_docs) AS distinct_docs,
+       (SELECT count(DISTINCT doc_id) FROM docs) - (SELECT count(*) FROM readable) AS rejected,
+       (SELECT count(*) FROM readable) AS parsed,
+       (SELECT count(*) FROM clean_values WHERE id IS NULL OR title IS NULL OR trim(title, ' ') = '') AS no_id_or_title,
+       (SELECT count(*) FROM clean_values WHERE NOT (id IS NULL OR title IS NULL OR trim(title, ' ') = '')
+            AND (status IS NULL OR status <> 'Released')) AS not_released,
+       (SELECT count(*) - count(DISTINCT id) FROM clean_values WHERE NOT (id IS NULL OR title IS NULL OR trim(title, ' ') = '')
+            AND status = 'Released') AS duplicates_dropped,
+       (SELECT count(*) FROM clean_movies) AS clean_films
+"""

@@ -54,3 +54,23 @@ def genre_names() -> Column:
 def explode_genres(clean: DataFrame) -> DataFrame:
     """One row per film and genre piece (repeats kept; NULL genres give no row)."""
     return clean.select("id", F.explode(genre_names()).alias("genre"))
+
+
+# Reference statements (DuckDB, over a relation named clean_movies).
+PROFIT_SQL = """
+SELECT id, title, budget_musd, revenue_musd,
+       CAST(round(TRY_CAST(CAST(revenue_musd - budget_musd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS profit_musd
+FROM clean_movies
+"""
+ROI_ELIGIBLE_SQL = """
+SELECT id, title, budget_musd, revenue_musd,
+       CAST(round(TRY_CAST(CAST(revenue_musd / budget_musd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS roi
+FROM clean_movies WHERE budget_musd >= 10
+"""
+ROI_UNROUNDED_SQL = """
+SELECT id, title, CASE WHEN budget_musd > 0 AND revenue_musd IS NOT NULL THEN revenue_musd / budget_musd END AS roi
+FROM clean_movies
+"""
+EXPLODE_GENRES_SQL = """
+SELECT id, unnest(string_split(genres, '|')) AS genre FROM clean_movies WHERE genres IS NOT NULL
+"""

@@ -142,3 +142,78 @@ def top_roi_per_genre(
         "revenue_musd",
         "roi",
     )
+
+
+# Reference statements (DuckDB, over a relation named clean_movies).
+TOP_K_SQL = """
+SELECT * FROM clean_movies WHERE vote_count IS NOT NULL ORDER BY vote_count DESC, id LIMIT 10
+"""
+HIGHEST_REVENUE_SQL = """
+SELECT id, title, release_date, revenue_musd, budget_musd FROM clean_movies
+WHERE TRUE AND revenue_musd IS NOT NULL
+ORDER BY revenue_musd DESC, id LIMIT 5
+"""
+HIGHEST_BUDGET_SQL = """
+SELECT id, title, release_date, budget_musd FROM clean_movies
+WHERE TRUE AND budget_musd IS NOT NULL
+ORDER BY budget_musd DESC, id LIMIT 5
+"""
+HIGHEST_PROFIT_SQL = """
+SELECT id, title, release_date, revenue_musd, budget_musd, profit_musd FROM (SELECT *, CAST(round(TRY_CAST(CAST(revenue_musd - budget_musd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS profit_musd FROM clean_movies)
+WHERE TRUE AND profit_musd IS NOT NULL
+ORDER BY profit_musd DESC, id LIMIT 5
+"""
+LOWEST_PROFIT_SQL = """
+SELECT id, title, release_date, revenue_musd, budget_musd, profit_musd FROM (SELECT *, CAST(round(TRY_CAST(CAST(revenue_musd - budget_musd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS profit_musd FROM clean_movies)
+WHERE TRUE AND profit_musd IS NOT NULL
+ORDER BY profit_musd ASC, id LIMIT 5
+"""
+HIGHEST_ROI_SQL = """
+SELECT id, title, release_date, revenue_musd, budget_musd, roi FROM (SELECT *, CAST(round(TRY_CAST(CAST(revenue_musd / budget_musd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS roi FROM clean_movies WHERE budget_musd >= 10)
+WHERE TRUE AND roi IS NOT NULL
+ORDER BY roi DESC, id LIMIT 5
+"""
+LOWEST_ROI_SQL = """
+SELECT id, title, release_date, revenue_musd, budget_musd, roi FROM (SELECT *, CAST(round(TRY_CAST(CAST(revenue_musd / budget_musd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS roi FROM clean_movies WHERE budget_musd >= 10)
+WHERE TRUE AND roi IS NOT NULL
+ORDER BY roi ASC, id LIMIT 5
+"""
+MOST_VOTED_SQL = """
+SELECT id, title, release_date, vote_count, vote_average FROM clean_movies
+WHERE TRUE AND vote_count IS NOT NULL
+ORDER BY vote_count DESC, id LIMIT 5
+"""
+HIGHEST_RATED_SQL = """
+SELECT id, title, release_date, vote_average, vote_count FROM clean_movies
+WHERE vote_count >= 10 AND vote_average IS NOT NULL
+ORDER BY vote_average DESC, id LIMIT 5
+"""
+LOWEST_RATED_SQL = """
+SELECT id, title, release_date, vote_average, vote_count FROM clean_movies
+WHERE vote_count >= 10 AND vote_average IS NOT NULL
+ORDER BY vote_average ASC, id LIMIT 5
+"""
+MOST_POPULAR_SQL = """
+SELECT id, title, release_date, popularity, vote_average FROM clean_movies
+WHERE TRUE AND popularity IS NOT NULL
+ORDER BY popularity DESC, id LIMIT 5
+"""
+TOP_REVENUE_PER_YEAR_SQL = """
+SELECT year, position, id, title, revenue_musd, budget_musd FROM (
+    SELECT CAST(year(release_date) AS INTEGER) AS year, id, title, revenue_musd, budget_musd,
+           CAST(row_number() OVER (PARTITION BY year(release_date) ORDER BY revenue_musd DESC, id) AS INTEGER) AS position
+    FROM clean_movies WHERE release_date IS NOT NULL AND revenue_musd IS NOT NULL
+) WHERE position <= 5
+"""
+TOP_ROI_PER_GENRE_SQL = """
+WITH eligible AS (
+    SELECT id, title, budget_musd, revenue_musd, CAST(round(TRY_CAST(CAST(revenue_musd / budget_musd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS roi, genres
+    FROM clean_movies WHERE budget_musd >= 10
+), per_genre AS (
+    SELECT DISTINCT unnest(string_split(genres, '|')) AS genre, id, title, budget_musd, revenue_musd, roi
+    FROM eligible WHERE roi IS NOT NULL AND genres IS NOT NULL
+)
+SELECT genre, position, id, title, budget_musd, revenue_musd, roi FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY roi DESC, id) AS INTEGER) AS position FROM per_genre
+) WHERE position <= 5
+"""

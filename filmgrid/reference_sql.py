@@ -20,9 +20,23 @@ def clean_movies_ctes() -> str:
 
 def over_clean(select: str) -> str:
     """A statement that reads the clean table as ``clean_movies``."""
-    return clean_movies_ctes() + "\n" + select
+    body = select.strip()
+    if body[:4].upper() == "WITH":
+        return clean_movies_ctes() + ",\n" + body[4:]
+    return clean_movies_ctes() + "\n" + body
 
 
 def rnd2(expr: str) -> str:
     """Half-up rounding to 2 decimals on the shortest decimal form of a double."""
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)"
+    return f"CAST(round(TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)"
+
+
+def money_sum(expr: str) -> str:
+    return f"CAST(sum(CAST({expr} AS DECIMAL(38, 2))) AS DOUBLE)"
+
+
+def money_mean(expr: str) -> str:
+    """Exact half-up mean of 2-decimal amounts, in integer cents."""
+    s = f"sum(CAST(round({expr} * 100) AS HUGEINT))"
+    k = f"count({expr})"
+    return f"CASE WHEN {k} > 0 THEN sign({s}) * ((abs({s}) * 2 + {k}) // (2 * {k})) / 100.0 END"

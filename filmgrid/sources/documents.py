@@ -37,13 +37,25 @@ def _object_or_null(v: Column, field: str, type_: str) -> Column:
     return _get(v, f"$.{field}", type_)
 
 
+def _number_text(v: Column, field: str) -> Column:
+    """The text of a measure: a string's content, or a number in its usual JSON form.
+
+    VARIANT keeps exact decimals and prints a whole one without its point
+    (0.0 as '0'); such values get their '.0' back so that they read as written.
+    """
+    value = F.variant_get(v, f"$.{field}", "variant")
+    text = _get(v, f"$.{field}", "string")
+    whole_decimal = F.schema_of_variant(value).startswith("DECIMAL") & ~text.contains(".")
+    return F.when(whole_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def typed_fields(v: Column) -> list[Column]:
     """Typed film fields out of a parsed VARIANT document, in the parsed-table order."""
     cols: list[Column] = [_get(v, "$.id", "bigint").alias("id")]
     for name in ("title", "tagline", "release_date", "status", "original_language"):
         cols.append(_text(v, name).alias(name))
     for name in S.DOC_MEASURE_FIELDS:
-        cols.append(_get(v, f"$.{name}", "string").alias(name))
+        cols.append(_number_text(v, name).alias(name))
     for name in ("overview", "poster_path"):
         cols.append(_text(v, name).alias(name))
     cols.append(_object_or_null(v, "belongs_to_collection", "struct<name:string>").alias("belongs_to_collection"))
@@ -122,3 +134,14 @@ def load_documents(landed: DataFrame) -> DataFrame:
 def rejected_documents(landed: DataFrame) -> DataFrame:
     """The quarantine: bodies that are NULL, not JSON, or JSON but not an object."""
     return landed.where(F.col("reason").isNotNull()).select(*S.REJECTED_COLUMNS)
+
+
+# Reference statement (DuckDB, over a view movie_docs) of the quarantine.
+REJECTED_DOCUMENTS_SQL = """
+SELECT DISTINCT doc_id, movie_id, fetched_at, body,
+       CASE WHEN body IS NULL THEN 'null_body'
+            WHEN NOT json_valid(body) THEN 'not_json'
+            ELSE 'not_object' END AS reason
+FROM movie_docs
+WHERE body IS NULL OR NOT json_valid(body) OR CASE WHEN json_valid(body) THEN json_type(body) END <> 'OBJECT'
+"""

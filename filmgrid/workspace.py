@@ -10,6 +10,7 @@ recomputing the lineage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,21 @@ class WorkspaceNotConfigured(RuntimeError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, read from the session.
+
+    Only a single-machine (``local``) session without a configured folder
+    gets a fresh private one, because there every task sees the same disk; a
+    cluster session without ``spark.checkpoint.dir`` is an error.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise WorkspaceNotConfigured(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise WorkspaceNotConfigured(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="filmgrid-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
