@@ -18,6 +18,9 @@ from filmgrid.sources import documents, tables
 from filmgrid.workspace import land
 
 
+_SESSION_CATALOGUES: dict[tuple, "Catalogue"] = {}
+
+
 class Catalogue:
     """Lazily built, landed-once tables of one collection of landed documents.
 
@@ -31,7 +34,18 @@ class Catalogue:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, root: str | None = None) -> "Catalogue":
-        return cls(tables.movie_docs(spark, folder), root)
+        """The catalogue of ``{folder}/movie_docs.parquet``, landed once per session.
+
+        Later calls for the same folder in the same application reuse the
+        landed tables as long as the input files are the same, so every result
+        of a session reads one materialised clean table.
+        """
+        docs = tables.movie_docs(spark, folder)
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), root, tuple(sorted(docs.inputFiles())))
+        cached = _SESSION_CATALOGUES.get(key)
+        if cached is None:
+            cached = _SESSION_CATALOGUES[key] = cls(docs, root)
+        return cached
 
     @cached_property
     def landed(self) -> DataFrame:

@@ -121,9 +121,22 @@ def one_row_per_doc(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def spread_for_parsing(docs: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A large landing has many file splits and is parsed where it is read; only
+    an input with fewer splits than the cluster has cores (one big file, say)
+    is first spread round-robin, which costs one shuffle of a small input.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def land_parsed(docs: DataFrame, root: str | None = None) -> DataFrame:
     """Parse, drop copies and land the result as Parquet; returns the landed table."""
-    return land(one_row_per_doc(parse_bodies(docs)), "parsed_documents", root)
+    return land(one_row_per_doc(parse_bodies(spread_for_parsing(docs))), "parsed_documents", root)
 
 
 def load_documents(landed: DataFrame) -> DataFrame:

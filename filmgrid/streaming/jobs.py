@@ -62,7 +62,10 @@ def land_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
     """Parse arriving bodies batch by batch and land parsed and quarantined rows."""
     run_to_end(
         docs_stream.writeStream.foreachBatch(
-            batch_writer(folders.table("landed"), lambda b: documents.one_row_per_doc(documents.parse_bodies(b)))
+            batch_writer(
+                folders.table("landed"),
+                lambda b: documents.one_row_per_doc(documents.parse_bodies(documents.spread_for_parsing(b))),
+            )
         ),
         folders.checkpoint,
     )
@@ -81,7 +84,7 @@ _STORED_SCHEMA = T.StructType(
 
 
 def _batch_candidates(batch: DataFrame) -> DataFrame:
-    parsed = documents.load_documents(documents.parse_bodies(batch))
+    parsed = documents.load_documents(documents.parse_bodies(documents.spread_for_parsing(batch)))
     values = clean_values(flatten_documents(parsed))
     return best_per_key(
         upsert.candidates(values), ["id"], [F.col("fetched_at").desc(), F.col("doc_id").desc()]
