@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmgrid.operators import aggregates, charts, fetch_log, measures, ranking, search, upsert
+from filmgrid.operators import aggregates, charts, fetch_log, measures, monitoring, ranking, search, upsert
 from filmgrid.plans import results as R
 from filmgrid.plans.audit import cleaning_audit as _cleaning_audit
 from filmgrid.plans.catalogue import Catalogue
@@ -333,3 +333,16 @@ def full_run(spark: SparkSession, folder: str, output_root: str | None = None) -
     clean = cat.clean
     everything = {"clean_movies": clean, **R.analysis_results(clean), **R.chart_results(clean)}
     return report.unionByName(sinks.write_results(spark, everything, root))
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def refetch_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Films fetched more than once, with the spread of their vote counts and popularity."""
+    return monitoring.refetch_drift(Catalogue.from_folder(spark, folder).values)
+
+
+def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day, documents landed and how many arrived more than an hour late."""
+    return monitoring.landing_delays(tables.movie_docs(spark, folder))
