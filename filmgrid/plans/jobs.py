@@ -250,12 +250,12 @@ def top_popularity_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def analysis_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the fifteen analyses, all over one clean table built once."""
-    return R.result_sizes(R.analysis_results(_clean(spark, folder)))
+    return R.analysis_sizes(_clean(spark, folder))
 
 
 def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the nine chart tables, all over one clean table built once."""
-    return R.result_sizes(R.chart_results(_clean(spark, folder)))
+    return R.chart_sizes(_clean(spark, folder))
 
 
 def write_results(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

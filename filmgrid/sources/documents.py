@@ -82,13 +82,15 @@ def parse_bodies(docs: DataFrame) -> DataFrame:
     empty_object, body (kept only for quarantined rows), then the typed fields.
     One row per input row; copies are not removed here.
     """
+    # The parse sits in a one-element explode: filters placed later on the
+    # typed fields cannot be pushed below it, so each body is parsed once.
     parsed = docs.select(
         "doc_id",
         "movie_id",
         "fetched_at",
         "attempt_id",
         "body",
-        F.try_parse_json("body").alias("v"),
+        F.explode(F.array(F.try_parse_json("body"))).alias("v"),
     )
     # A body that parsed is an object exactly when its first non-blank character is '{'.
     starts_object = F.col("body").rlike(r"^[ \t\r\n]*\{")
