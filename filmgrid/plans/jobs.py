@@ -229,8 +229,7 @@ def budget_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def budget_revenue_fit_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
-    return charts.budget_revenue_fit_by_genre(charts.budget_revenue_points(clean), clean)
+    return charts.budget_revenue_fit_by_genre(_clean(spark, folder))
 
 
 def top_revenue_labels(spark: SparkSession, folder: str) -> DataFrame:
