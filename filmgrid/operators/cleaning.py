@@ -18,53 +18,85 @@ from filmgrid.functions import (
 RELEASED = "Released"
 
 
+# Measures typed as doubles and as integers by the cleaning.
+DOUBLE_MEASURES = ("budget", "revenue", "popularity", "vote_average")
+INT_MEASURES = ("vote_count", "runtime")
+# Measures where 0 means unknown.
+ZERO_MEANS_UNKNOWN = ("budget", "revenue", "runtime")
+# Money columns published in millions of USD.
+MONEY = ("budget", "revenue")
+# Free texts whose placeholders mean missing.
+PLACEHOLDER_TEXTS = ("tagline", "overview")
+
+
+def cast_numerics(df: DataFrame) -> DataFrame:
+    """Measures to numbers: doubles, and ints truncated toward zero; invalid values become NULL."""
+    return df.withColumns(
+        {
+            **{c: double_or_null(c) for c in DOUBLE_MEASURES},
+            **{c: int_or_null(c) for c in INT_MEASURES},
+            "cast_size": F.col("cast_size").cast("int"),
+            "crew_size": F.col("crew_size").cast("int"),
+        }
+    )
+
+
+def parse_release_date(df: DataFrame) -> DataFrame:
+    """release_date as a date when it is exactly yyyy-MM-dd and a real day, else NULL."""
+    return df.withColumn("release_date", strict_date("release_date"))
+
+
+def zero_to_null(df: DataFrame, columns=ZERO_MEANS_UNKNOWN) -> DataFrame:
+    """0 means unknown: it becomes NULL (negatives stay)."""
+    return df.withColumns({c: F.nullif(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in columns})
+
+
+def scale_to_millions(df: DataFrame, columns=MONEY) -> DataFrame:
+    """Money in whole USD replaced by ``*_musd`` in millions, rounded half up to 2 decimals."""
+    return df.withColumns({f"{c}_musd": to_millions(c) for c in columns}).drop(*columns)
+
+
+def placeholders_to_null(df: DataFrame, columns=PLACEHOLDER_TEXTS) -> DataFrame:
+    """Blank texts and the untrimmed, lower-cased 'no data' placeholder become NULL."""
+    return df.withColumns({c: placeholder_to_null(c) for c in columns})
+
+
+def order_columns(df: DataFrame, listed=S.CLEAN_VALUE_COLUMNS) -> DataFrame:
+    """Listed columns first (absent ones skipped), the others after them in their order."""
+    first = [c for c in listed if c in df.columns]
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def clean_values(flat: DataFrame) -> DataFrame:
     """Type and clean every flattened row; no rows are removed.
 
     Money becomes millions of USD at 2 decimals with 0 meaning unknown (NULL);
     counts are truncated toward zero; impossible dates and placeholder texts
-    become NULL.
+    become NULL.  The steps are plain projections, which Spark fuses into one.
     """
-    budget = double_or_null("budget")
-    revenue = double_or_null("revenue")
-    runtime = int_or_null("runtime")
-    return flat.select(
-        "doc_id",
-        "fetched_at",
-        "status",
-        "id",
-        "title",
-        placeholder_to_null("tagline").alias("tagline"),
-        strict_date("release_date").alias("release_date"),
-        "genres",
-        "belongs_to_collection",
-        "original_language",
-        to_millions(F.nullif(budget, F.lit(0.0))).alias("budget_musd"),
-        to_millions(F.nullif(revenue, F.lit(0.0))).alias("revenue_musd"),
-        "production_companies",
-        "production_countries",
-        int_or_null("vote_count").alias("vote_count"),
-        double_or_null("vote_average").alias("vote_average"),
-        double_or_null("popularity").alias("popularity"),
-        F.nullif(runtime, F.lit(0)).alias("runtime"),
-        placeholder_to_null("overview").alias("overview"),
-        "spoken_languages",
-        "poster_path",
-        "cast",
-        F.col("cast_size").cast("int").alias("cast_size"),
-        "director",
-        F.col("crew_size").cast("int").alias("crew_size"),
+    cleaned = (
+        flat.transform(cast_numerics)
+        .transform(parse_release_date)
+        .transform(zero_to_null)
+        .transform(scale_to_millions)
+        .transform(placeholders_to_null)
     )
+    return cleaned.select(*S.CLEAN_VALUE_COLUMNS)
+
+
+def require_id_title(values: DataFrame) -> DataFrame:
+    """Rows with an id and a title that is not blank (spaces only)."""
+    return values.where(F.col("id").isNotNull() & F.col("title").isNotNull() & (F.trim("title") != ""))
+
+
+def released_only(values: DataFrame) -> DataFrame:
+    """Rows whose status is exactly 'Released' (case-sensitive; NULL fails)."""
+    return values.where(F.col("status") == F.lit(RELEASED))
 
 
 def valid_released(values: DataFrame) -> DataFrame:
     """Rows with an id, a non-blank title and status exactly 'Released'."""
-    return values.where(
-        F.col("id").isNotNull()
-        & F.col("title").isNotNull()
-        & (F.trim("title") != "")
-        & (F.col("status") == F.lit(RELEASED))
-    )
+    return released_only(require_id_title(values))
 
 
 def best_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -78,22 +110,22 @@ def best_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def dedup_by_id(valid: DataFrame) -> DataFrame:
+    """One row per film id: most votes (NULL lowest), then latest fetch, then highest doc_id."""
+    return best_per_key(
+        valid,
+        ["id"],
+        [F.col("vote_count").desc_nulls_last(), F.col("fetched_at").desc(), F.col("doc_id").desc()],
+    )
+
+
 def clean_movies(values: DataFrame) -> DataFrame:
     """The clean film table: one typed row per released film id.
 
     Among the valid copies of a film, the one with most votes wins (NULL
     lowest), then the latest fetch, then the highest doc_id.
     """
-    chosen = best_per_key(
-        valid_released(values),
-        ["id"],
-        [
-            F.col("vote_count").desc_nulls_last(),
-            F.col("fetched_at").desc(),
-            F.col("doc_id").desc(),
-        ],
-    )
-    return chosen.select(*S.CLEAN_COLUMNS)
+    return dedup_by_id(valid_released(values)).select(*S.CLEAN_COLUMNS)
 
 
 def latest_movies(values: DataFrame) -> DataFrame:
