@@ -8,6 +8,7 @@ tables, so analyses never re-parse JSON or re-run the de-duplication.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ class Catalogue:
         of a session reads one materialised clean table.
         """
         docs = tables.movie_docs(spark, folder)
-        key = (spark.sparkContext.applicationId, folder.rstrip("/"), root, tuple(sorted(docs.inputFiles())))
+        files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), root, files)
         cached = _SESSION_CATALOGUES.get(key)
         if cached is None:
             cached = _SESSION_CATALOGUES[key] = cls(docs, root)
