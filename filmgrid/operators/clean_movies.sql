@@ -11,7 +11,7 @@ readable AS (
 ),
 lists AS (
     SELECT
-        doc_id, fetched_at, body,
+        doc_id, movie_id, fetched_at, body,
         CASE json_type(body, '$.id')
             WHEN 'VARCHAR' THEN TRY_CAST(json_extract_string(body, '$.id') AS BIGINT)
             WHEN 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(json_extract_string(body, '$.id') AS DOUBLE)) AS BIGINT)

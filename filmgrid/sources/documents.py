@@ -160,3 +160,22 @@ SELECT DISTINCT doc_id, movie_id, fetched_at, body,
 FROM movie_docs
 WHERE body IS NULL OR NOT json_valid(body) OR CASE WHEN json_valid(body) THEN json_type(body) END <> 'OBJECT'
 """
+
+# Reference statement (DuckDB, over the relations defined in clean_movies.sql) of
+# the typed documents, nested fields included.
+LOAD_DOCUMENTS_SQL = """
+SELECT doc_id, movie_id, fetched_at, id, title, tagline, release_date, status, original_language,
+       budget, revenue, runtime, popularity, vote_average, vote_count, overview, poster_path,
+       CASE WHEN json_type(body, '$.belongs_to_collection') = 'OBJECT'
+            THEN {'name': json_extract_string(body, '$.belongs_to_collection.name')} END AS belongs_to_collection,
+       list_transform(genres_l, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {'name': json_extract_string(e, '$.name')} END) AS genres,
+       list_transform(companies_l, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {'name': json_extract_string(e, '$.name')} END) AS production_companies,
+       list_transform(countries_l, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {'name': json_extract_string(e, '$.name')} END) AS production_countries,
+       list_transform(languages_l, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {'name': json_extract_string(e, '$.name')} END) AS spoken_languages,
+       CASE WHEN json_type(body, '$.credits') = 'OBJECT' THEN {
+           'cast': list_transform(cast_l, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {'name': json_extract_string(e, '$.name')} END),
+           'crew': list_transform(crew_l, lambda e: CASE WHEN json_type(e) = 'OBJECT'
+                       THEN {'name': json_extract_string(e, '$.name'), 'job': json_extract_string(e, '$.job')} END)
+       } END AS credits
+FROM lists
+"""

@@ -31,6 +31,10 @@ def canon(value, digits: int = 9):
         return value.isoformat()
     if hasattr(value, "is_finite"):  # Decimal
         return canon(float(value), digits)
+    if isinstance(value, dict):  # a DuckDB struct
+        return tuple(canon(v, digits) for v in value.values())
+    if isinstance(value, (list, tuple)):  # a list, or a Spark struct (Row)
+        return tuple(canon(v, digits) for v in value)
     return value
 
 
