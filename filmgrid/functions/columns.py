@@ -112,5 +112,10 @@ def money_mean_half_up(c: Column | str) -> Column:
 
 
 def mean_half_up(c: Column | str, digits: int = 2) -> Column:
-    """Mean of non-NULL values rounded half up; NULL without values."""
-    return F.round(F.avg(_col(c)), digits)
+    """Mean of non-NULL values rounded half up; NULL without values.
+
+    The values are summed as DECIMAL(38, 10), so the sum is exact and a mean
+    that lies exactly on a half (5.945) rounds up whatever the summation order;
+    a floating-point mean can land just below it.
+    """
+    return F.round(F.avg(_col(c).cast("decimal(38,10)")), digits).cast("double")

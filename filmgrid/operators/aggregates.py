@@ -221,8 +221,8 @@ agg AS (
            {money_mean("revenue_musd")} AS mean_revenue_musd,
            {median} AS median_roi,
            {money_mean("budget_musd")} AS mean_budget_musd,
-           {rnd2("avg(popularity)")} AS mean_popularity,
-           {rnd2("avg(vote_average)")} AS mean_rating
+           {rnd2("avg(CAST(popularity AS DECIMAL(38, 10)))")} AS mean_popularity,
+           {rnd2("avg(CAST(vote_average AS DECIMAL(38, 10)))")} AS mean_rating
     FROM films GROUP BY segment
 )
 SELECT s.segment, CAST(coalesce(a.count, 0) AS BIGINT) AS count,
@@ -247,13 +247,13 @@ SUCCESSFUL_FRANCHISES_SQL = f"""
 SELECT belongs_to_collection, count(*) AS movie_count,
        {money_sum_sql("budget_musd")} AS total_budget_musd, {money_mean("budget_musd")} AS mean_budget_musd,
        {money_sum_sql("revenue_musd")} AS total_revenue_musd, {money_mean("revenue_musd")} AS mean_revenue_musd,
-       {rnd2("avg(vote_average)")} AS mean_rating
+       {rnd2("avg(CAST(vote_average AS DECIMAL(38, 10)))")} AS mean_rating
 FROM clean_movies WHERE belongs_to_collection IS NOT NULL GROUP BY belongs_to_collection
 ORDER BY total_revenue_musd DESC NULLS LAST, belongs_to_collection
 """
 SUCCESSFUL_DIRECTORS_SQL = f"""
 SELECT director, count(*) AS movie_count, {money_sum_sql("revenue_musd")} AS total_revenue_musd,
-       {rnd2("avg(vote_average)")} AS mean_rating
+       {rnd2("avg(CAST(vote_average AS DECIMAL(38, 10)))")} AS mean_rating
 FROM clean_movies WHERE director IS NOT NULL GROUP BY director
 ORDER BY total_revenue_musd DESC NULLS LAST, director
 """
