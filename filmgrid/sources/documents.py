@@ -128,11 +128,13 @@ def spread_for_parsing(docs: DataFrame) -> DataFrame:
 
     A large landing has many file splits and is parsed where it is read; only
     an input with fewer splits than the cluster has cores (one big file, say)
-    is first spread round-robin, which costs one shuffle of a small input.
+    is first spread by doc_id, which costs one shuffle of a small input.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
+        # Spread by doc_id, so that the later removal of copies finds the rows
+        # already placed by key and needs no second shuffle.
+        return docs.repartition(cores, "doc_id")
     return docs
 
 
