@@ -11,6 +11,11 @@ from filmgrid.operators.cleaning import valid_released
 LATE_AFTER_SECONDS = 3600
 
 
+def utc_day(ts: str):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def refetch_drift(values: DataFrame) -> DataFrame:
     """Films with more than one valid landed document, and how their measures drifted.
 
@@ -40,7 +45,7 @@ def landing_delays(docs: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     delay_s = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
     distinct = docs.select("doc_id", "fetched_at", "landed_at").dropDuplicates(["doc_id"])
     return (
-        distinct.groupBy(F.to_date(F.col("landed_at")).alias("landed_on"))
+        distinct.groupBy(utc_day("landed_at").alias("landed_on"))
         .agg(
             F.count(F.lit(1)).alias("documents"),
             F.count_if(delay_s > late_after_seconds).alias("late_documents"),

@@ -72,3 +72,14 @@ def test_no_python_in_the_analyses(spark, folder):
     for job in (jobs.clean_movies, jobs.analysis_suite, jobs.chart_tables, jobs.fetch_outcomes):
         plan = plan_of(job(spark, folder))
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_landing_days_do_not_depend_on_the_session_time_zone(spark, folder):
+    before = sorted(jobs.landing_delays(spark, folder).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = sorted(jobs.landing_delays(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
