@@ -345,3 +345,8 @@ def refetch_drift(spark: SparkSession, folder: str) -> DataFrame:
 def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day, documents landed and how many arrived more than an hour late."""
     return monitoring.landing_delays(tables.movie_docs(spark, folder))
+
+
+def fetch_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and response kind, attempts made and requests affected."""
+    return fetch_log.fetch_error_breakdown(tables.fetch_attempts(spark, folder), tables.movie_requests(spark, folder))
