@@ -350,3 +350,33 @@ def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and response kind, attempts made and requests affected."""
     return fetch_log.fetch_error_breakdown(tables.fetch_attempts(spark, folder), tables.movie_requests(spark, folder))
+
+
+def land_fetch(
+    spark: SparkSession,
+    requests: DataFrame,
+    transport_factory,
+    folder: str,
+    partitions: int,
+    policy=None,
+) -> str:
+    """Fetch every request and land the three tables the other jobs read, under ``folder``.
+
+    ``requests`` is shaped like movie_requests.  The fetch runs once (its rows
+    are landed before anything reads them, so later actions never call the
+    service again); the attempt log and the bodies are written as
+    ``fetch_attempts.parquet`` and ``movie_docs.parquet`` beside the requests.
+    Returns ``folder``; every job of this module can then run on it.
+    """
+    from filmgrid.sources import fetch
+
+    root = folder.rstrip("/")
+    requests.write.mode("overwrite").parquet(f"{root}/movie_requests.parquet")
+    keys = spark.read.parquet(f"{root}/movie_requests.parquet").select("request_id", "movie_id")
+    fetched = fetch.fetch_documents(keys, transport_factory, partitions, policy or fetch.FetchPolicy())
+    fetched_path = new_location(spark, "fetched")
+    fetched.write.parquet(fetched_path)
+    landed = spark.read.schema(fetch.FETCHED).parquet(fetched_path)
+    fetch.attempt_log(landed).write.mode("overwrite").parquet(f"{root}/fetch_attempts.parquet")
+    fetch.landed_bodies(landed).write.mode("overwrite").parquet(f"{root}/movie_docs.parquet")
+    return root

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -72,6 +73,18 @@ def retry_after_seconds(header: str | None, default: float) -> float:
     return default
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """One HTTP attempt as it goes into the attempt log."""
+
+    attempt_no: int
+    sent_at: float
+    http_status: int | None
+    error: str | None
+    retry_after: str | None
+    elapsed_ms: int | None
+
+
 @dataclass
 class FetchResult:
     outcome: str
@@ -79,6 +92,7 @@ class FetchResult:
     attempts: int
     body: str | None
     error: str | None = None
+    trail: list = field(default_factory=list)
 
 
 def fetch_one(
@@ -86,6 +100,7 @@ def fetch_one(
     transport: Transport,
     policy: FetchPolicy = FetchPolicy(),
     sleep: Callable[[float], None] = time.sleep,
+    clock: Callable[[], float] = time.time,
 ) -> FetchResult:
     """Fetch one key under the policy.
 
@@ -94,33 +109,42 @@ def fetch_one(
     (never sent); exhausted: no 200 or 404 in ``max_attempts`` attempts.
     429 waits Retry-After seconds (or the default); other errors, timeouts
     and connection errors back off; no wait follows the last attempt.
+    Every attempt is recorded in ``trail``.
     """
     if movie_id is None or movie_id <= 0:
         return FetchResult("invalid_id", None, 0, None)
     status: int | None = None
     error: str | None = None
+    trail: list[Attempt] = []
     for attempt_no in range(1, policy.max_attempts + 1):
         wait = 0.0
+        sent = clock()
+        retry_after = None
         try:
             response = transport(movie_id)
             status, error = response.status, None
+            retry_after = response.headers.get("Retry-After") if status == 429 else None
+            elapsed = int((clock() - sent) * 1000)
+            trail.append(Attempt(attempt_no, sent, status, None, retry_after, elapsed))
             if status == 200:
-                return FetchResult(_classify_body(response.body), 200, attempt_no, response.body)
+                return FetchResult(_classify_body(response.body), 200, attempt_no, response.body, None, trail)
             if status == 404:
-                return FetchResult("not_found", 404, attempt_no, None)
+                return FetchResult("not_found", 404, attempt_no, None, None, trail)
             if status == 429:
-                wait = retry_after_seconds(response.headers.get("Retry-After"), policy.throttle_default_s)
+                wait = retry_after_seconds(retry_after, policy.throttle_default_s)
             elif status >= 400:
                 wait = policy.backoff(attempt_no)
         except FetchTimeout:
             status, error = None, "timeout"
+            trail.append(Attempt(attempt_no, sent, None, error, None, int(policy.timeout_s * 1000)))
             wait = policy.backoff(attempt_no)
         except FetchConnectionError:
             status, error = None, "connection_error"
+            trail.append(Attempt(attempt_no, sent, None, error, None, None))
             wait = policy.backoff(attempt_no)
         if attempt_no < policy.max_attempts and wait > 0:
             sleep(wait)
-    return FetchResult("exhausted", status, policy.max_attempts, None, error)
+    return FetchResult("exhausted", status, policy.max_attempts, None, error, trail)
 
 
 def _classify_body(body: str | None) -> str:
@@ -153,6 +177,19 @@ def http_transport(base_url: str, api_key: str, timeout_s: float = 10.0) -> Tran
     return send
 
 
+TRAIL = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("attempt_no", T.IntegerType()),
+            T.StructField("sent_at", T.TimestampType()),
+            T.StructField("http_status", T.IntegerType()),
+            T.StructField("error", T.StringType()),
+            T.StructField("retry_after", T.StringType()),
+            T.StructField("elapsed_ms", T.IntegerType()),
+        ]
+    )
+)
+
 FETCHED = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -162,10 +199,15 @@ FETCHED = T.StructType(
         T.StructField("attempts", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("body", T.StringType()),
+        T.StructField("trail", TRAIL),
     ]
 )
 
 
+def _utc(seconds: float) -> dt.datetime:
+    return dt.datetime.fromtimestamp(seconds, dt.timezone.utc)
+
+
 def fetch_documents(
     keys: DataFrame,
     transport_factory: Callable[[pd.DataFrame], Transport],
@@ -194,7 +236,7 @@ def fetch_documents(
                     if pause > 0:
                         sleep(pause)
                 last_sent = clock()
-                result = fetch_one(int(movie_id), transport, policy, sleep)
+                result = fetch_one(int(movie_id), transport, policy, sleep, clock)
                 rows.append(
                     (
                         int(request_id),
@@ -202,8 +244,19 @@ def fetch_documents(
                         result.outcome,
                         result.http_status,
                         result.attempts,
-                        dt.datetime.fromtimestamp(clock(), dt.timezone.utc),
+                        _utc(clock()),
                         result.body,
+                        [
+                            {
+                                "attempt_no": a.attempt_no,
+                                "sent_at": _utc(a.sent_at),
+                                "http_status": a.http_status,
+                                "error": a.error,
+                                "retry_after": a.retry_after,
+                                "elapsed_ms": a.elapsed_ms,
+                            }
+                            for a in result.trail
+                        ],
                     )
                 )
             out = pd.DataFrame(rows, columns=FETCHED.fieldNames())
@@ -214,3 +267,35 @@ def fetch_documents(
     extra = [c for c in keys.columns if c not in ("request_id", "movie_id")]
     return keys.select("request_id", "movie_id", *extra).repartition(partitions).mapInPandas(run, FETCHED)
 
+
+
+# Attempt ids are derived from the request id; a request makes at most this many attempts.
+ATTEMPT_SLOTS = 16
+
+
+def attempt_log(fetched: DataFrame) -> DataFrame:
+    """The attempt log of a fetch, shaped like fetch_attempts (one row per attempt)."""
+    return fetched.select("request_id", "movie_id", F.explode("trail").alias("a")).select(
+        (F.col("request_id") * ATTEMPT_SLOTS + F.col("a.attempt_no")).alias("attempt_id"),
+        "request_id",
+        "movie_id",
+        F.col("a.attempt_no").alias("attempt_no"),
+        F.col("a.sent_at").alias("sent_at"),
+        F.col("a.http_status").alias("http_status"),
+        F.col("a.error").alias("error"),
+        F.col("a.retry_after").alias("retry_after"),
+        F.col("a.elapsed_ms").alias("elapsed_ms"),
+    )
+
+
+def landed_bodies(fetched: DataFrame) -> DataFrame:
+    """The bodies returned with a 200, shaped like movie_docs, ready to land."""
+    attempt_id = F.col("request_id") * ATTEMPT_SLOTS + F.col("attempts")
+    return fetched.where(F.col("http_status") == 200).select(
+        attempt_id.alias("doc_id"),
+        attempt_id.alias("attempt_id"),
+        "movie_id",
+        "fetched_at",
+        F.current_timestamp().alias("landed_at"),
+        "body",
+    )

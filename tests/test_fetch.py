@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmgrid.sources import fetch
 from filmgrid.sources.fetch import FetchConnectionError, FetchTimeout, Response
@@ -75,3 +76,84 @@ def test_fetch_documents_in_spark(spark):
     out = {r.request_id: r for r in fetch.fetch_documents(keys, factory, partitions=2, sleep=lambda s: None).collect()}
     assert [out[i].outcome for i in range(5)] == ["invalid_id", "ok", "not_found", "ok", "ok"]
     assert out[1].body == '{"id": 5}' and out[2].body is None and out[0].attempts == 0
+
+
+def test_fetch_lands_what_the_audits_read(spark):
+    from filmgrid import schema as S
+    from filmgrid.operators import fetch_log
+    from filmgrid.sources import documents
+
+    keys = spark.createDataFrame(
+        [(i, k, 1) for i, k in enumerate([0, 5, 404, 7, 500, 6])], "request_id long, movie_id long, run_id long"
+    )
+
+    def factory(batch):
+        calls = {}
+
+        def send(movie_id):
+            calls[movie_id] = calls.get(movie_id, 0) + 1
+            if movie_id == 404:
+                return Response(404)
+            if movie_id == 500:
+                return Response(503)
+            if movie_id == 7 and calls[movie_id] == 1:
+                return Response(429, {"Retry-After": "3"})
+            if movie_id == 6:
+                return Response(200, {}, "{}")
+            # A made-up film document.
+            return Response(200, {}, f'{{"id": {movie_id}, "title": "Film {movie_id}"}}')
+
+        return send
+
+    fetched = fetch.fetch_documents(keys, factory, partitions=2, sleep=lambda s: None)
+    fetched = spark.createDataFrame(fetched.collect(), fetched.schema)
+    attempts = fetch.attempt_log(fetched)
+    bodies = fetch.landed_bodies(fetched)
+    assert attempts.columns == list(S.FETCH_ATTEMPTS.fieldNames())
+    assert bodies.columns == list(S.MOVIE_DOCS.fieldNames())
+    landed = documents.one_row_per_doc(documents.parse_bodies(bodies))
+    requests = keys.withColumn("requested_at", F.current_timestamp()).withColumn("source", F.lit("catalogue"))
+    audited = {r.request_id: (r.outcome, r.attempts) for r in fetch_log.fetch_outcomes(requests, attempts, landed).collect()}
+    direct = {r.request_id: (r.outcome, r.attempts) for r in fetched.collect()}
+    assert audited == direct
+    assert direct[3] == ("ok", 2) and direct[4] == ("exhausted", 4) and direct[5] == ("empty", 1)
+
+
+def test_pacing_holds_the_request_ceiling(spark):
+    keys = spark.createDataFrame([(i, 10 + i) for i in range(5)], "request_id long, movie_id long")
+
+    def factory(batch):
+        return lambda movie_id: GOOD
+
+    # One partition at 20 requests per second: sends at least 0.05 s apart.
+    policy = fetch.FetchPolicy(requests_per_second=20.0)
+    rows = fetch.fetch_documents(keys, factory, partitions=1, policy=policy).collect()
+    sent = sorted(r.trail[0].sent_at for r in rows)
+    gaps = [(b - a).total_seconds() for a, b in zip(sent, sent[1:])]
+    assert all(g >= 0.049 for g in gaps), gaps
+
+
+def test_land_fetch_then_run_the_jobs(spark, scratch):
+    import datetime as dt
+
+    from filmgrid.plans import jobs
+
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    requests = spark.createDataFrame(
+        [(1, 1, 5, now, "catalogue"), (2, 1, 0, now, "watchlist"), (3, 1, 404, now, "trending")],
+        "request_id long, run_id long, movie_id long, requested_at timestamp, source string",
+    )
+
+    def factory(batch):
+        def send(movie_id):
+            if movie_id == 404:
+                return Response(404)
+            # A made-up released film.
+            return Response(200, {}, '{"id": 5, "title": "Made Up", "status": "Released", "vote_count": 3}')
+
+        return send
+
+    folder = jobs.land_fetch(spark, requests, factory, f"{scratch}/landing", partitions=2)
+    summary = jobs.fetch_summary(spark, folder).first()
+    assert (summary.requested, summary.successful, summary.failed, summary.pending) == (3, 1, 2, 0)
+    assert [r.id for r in jobs.clean_movies(spark, folder).collect()] == [5]
