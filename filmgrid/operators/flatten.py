@@ -23,7 +23,11 @@ def flatten_documents(parsed: DataFrame, top_cast: int = TOP_CAST) -> DataFrame:
         "doc_id",
         "fetched_at",
         "id",
-        *S.DOC_TEXT_FIELDS[:5],
+        "title",
+        "tagline",
+        "release_date",
+        "status",
+        "original_language",
         *S.DOC_MEASURE_FIELDS,
         "overview",
         "poster_path",

@@ -153,6 +153,46 @@ def rejected_documents(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("reason").isNotNull()).select(*S.REJECTED_COLUMNS)
 
 
+
+def docs_from_json_lines(spark, path: str) -> DataFrame:
+    """Landed documents from JSON Lines files (one response body per line).
+
+    The result has the movie_docs shape.  doc_id is a hash of the file and
+    the line's text, so identical lines of one file are treated as copies;
+    fetched_at and landed_at are the file's modification time.  Empty lines
+    are kept and quarantined like any other unreadable body.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+    )
+    return lines.select(
+        F.xxhash64("_file", "body").alias("doc_id"),
+        F.lit(None).cast("long").alias("attempt_id"),
+        F.lit(None).cast("long").alias("movie_id"),
+        F.col("_mtime").alias("fetched_at"),
+        F.col("_mtime").alias("landed_at"),
+        "body",
+    )
+
+
+def docs_from_records(spark, records, fetched_at=None) -> DataFrame:
+    """Landed documents from an in-memory list of parsed documents (dicts) or JSON texts.
+
+    Meant for small hand-made inputs and tests; large inputs belong in files.
+    doc_id is the position in the list.
+    """
+    import datetime as dt
+    import json
+
+    when = fetched_at or dt.datetime.now(dt.timezone.utc)
+    rows = [
+        (i, None, None, when, when, r if isinstance(r, str) or r is None else json.dumps(r, ensure_ascii=False))
+        for i, r in enumerate(records)
+    ]
+    return spark.createDataFrame(rows, S.MOVIE_DOCS)
+
 # Reference statement (DuckDB, over a view movie_docs) of the quarantine.
 REJECTED_DOCUMENTS_SQL = """
 SELECT DISTINCT doc_id, movie_id, fetched_at, body,

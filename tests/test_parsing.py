@@ -83,3 +83,22 @@ def test_copies_count_once(spark):
     doubled = frame.unionByName(frame)
     landed = documents.one_row_per_doc(documents.parse_bodies(doubled))
     assert landed.count() == 2
+
+
+def test_json_lines_and_records_sources(spark, scratch):
+    import json
+    import os
+
+    path = os.path.join(scratch, "bodies.jsonl")
+    with open(path, "w") as f:
+        f.write(json.dumps(doc(id=1)) + "\n")
+        f.write(json.dumps(doc(id=1)) + "\n")  # an identical copy of the line above
+        f.write('{"id": 2,\n')
+        f.write(json.dumps(doc(id=3, title="Other")) + "\n")
+    landed = documents.one_row_per_doc(documents.parse_bodies(documents.docs_from_json_lines(spark, path)))
+    parsed = sorted(r.id for r in documents.load_documents(landed).collect())
+    assert parsed == [1, 3]
+    assert [r.reason for r in documents.rejected_documents(landed).collect()] == ["not_json"]
+    records = documents.docs_from_records(spark, [doc(id=4), "[1]", None])
+    landed = documents.one_row_per_doc(documents.parse_bodies(records))
+    assert sorted(r.reason or "" for r in landed.collect()) == ["", "not_object", "null_body"]
