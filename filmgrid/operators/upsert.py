@@ -36,3 +36,57 @@ def merge_latest(stored: DataFrame | None, values: DataFrame) -> DataFrame:
 def published(stored: DataFrame) -> DataFrame:
     """The published current table: the 22 clean columns plus fetched_at."""
     return stored.select(*PUBLISHED_COLUMNS)
+
+
+# The stored table is partitioned into this many hash buckets of id, so a
+# batch rewrites only the buckets its films fall into.
+BUCKETS = 64
+BUCKET = "bucket"
+
+
+def bucket_column(buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def upsert_into(
+    spark, table_path: str, values: DataFrame, buckets: int = BUCKETS, staging_root: str | None = None
+) -> DataFrame:
+    """Merge one batch of clean values into the stored table at ``table_path``, by film id.
+
+    Only the buckets that the batch touches are read, merged and rewritten
+    (dynamic partition overwrite); the others stay as they are.  The merged
+    buckets are first landed in a staging folder, so the table is never read
+    and overwritten by the same job.  Merging the same batch again changes
+    nothing.  Returns the stored table.
+    """
+    from pyspark.errors import AnalysisException
+
+    from filmgrid.workspace import land
+
+    order = [F.col("fetched_at").desc(), F.col("doc_id").desc()]
+    incoming = land(
+        best_per_key(candidates(values), ["id"], order).withColumn(BUCKET, bucket_column(buckets)),
+        "upsert_batch",
+        staging_root,
+    )
+    # At most ``buckets`` small integers come back to the driver.
+    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return _read_stored(spark, table_path)
+    try:
+        current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
+        merged = best_per_key(current.select(*STORED_COLUMNS, BUCKET).unionByName(incoming), ["id"], order)
+    except AnalysisException:
+        merged = incoming
+    staged = land(merged, "upsert_staged", staging_root)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_path)
+    )
+    return _read_stored(spark, table_path)
+
+
+def _read_stored(spark, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path)

@@ -49,10 +49,16 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return _cleaning_audit(cat.docs, cat.landed, cat.values, cat.clean)
 
 
-def latest_movies_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The current film table after merging every landed document by id."""
+def latest_movies_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Merge every landed document into the stored current film table by id and return it.
+
+    ``table_path`` is the stored table (a new one under the shared folder by
+    default); merging into an existing table only rewrites the buckets of
+    the films the documents touch.
+    """
     cat = Catalogue.from_folder(spark, folder)
-    return upsert.published(upsert.merge_latest(None, cat.values))
+    stored = upsert.upsert_into(spark, table_path or new_location(spark, "latest_movies"), cat.values)
+    return upsert.published(stored)
 
 
 def preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmgrid import schema as S
 from filmgrid.operators import fetch_log, upsert
-from filmgrid.operators.cleaning import best_per_key, clean_values
+from filmgrid.operators.cleaning import clean_values
 from filmgrid.operators.flatten import flatten_documents
 from filmgrid.sources import documents
 from filmgrid.streaming.sinks import batch_writer, read_batches
@@ -78,33 +79,35 @@ def landed_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # ------------------------------------------------------------ current film table
 
-_STORED_SCHEMA = T.StructType(
-    [*S.CLEAN_MOVIES.fields, T.StructField("fetched_at", T.TimestampType()), T.StructField("doc_id", T.LongType())]
-)
-
-
-def _batch_candidates(batch: DataFrame) -> DataFrame:
+def _batch_values(batch: DataFrame) -> DataFrame:
     parsed = documents.load_documents(documents.parse_bodies(documents.spread_for_parsing(batch)))
-    values = clean_values(flatten_documents(parsed))
-    return best_per_key(
-        upsert.candidates(values), ["id"], [F.col("fetched_at").desc(), F.col("doc_id").desc()]
-    )
+    return clean_values(flatten_documents(parsed))
 
 
 def latest_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
-    """Keep, per batch, the newest valid row of every film the batch touches."""
-    run_to_end(
-        docs_stream.writeStream.foreachBatch(batch_writer(folders.table("changes"), _batch_candidates)),
-        folders.checkpoint,
-    )
+    """Upsert every batch's documents into the stored current film table, by id.
+
+    The merge only replaces a stored row by a newer (fetched_at, doc_id), so
+    a batch replayed after a restart changes nothing.
+    """
+    table = folders.table("latest_movies")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert.upsert_into(batch.sparkSession, table, _batch_values(batch), staging_root=folders.table("_staging"))
+
+    run_to_end(docs_stream.writeStream.foreachBatch(merge), folders.checkpoint)
 
 
 def latest_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The current film table: per id, the newest row over all batches."""
-    changes = read_batches(spark, folders.table("changes"), _STORED_SCHEMA)
-    return upsert.published(
-        best_per_key(changes, ["id"], [F.col("fetched_at").desc(), F.col("doc_id").desc()])
-    )
+    """The current film table as stored by the stream."""
+    try:
+        return upsert.published(spark.read.parquet(folders.table("latest_movies")))
+    except AnalysisException:
+        return spark.createDataFrame([], upsert_schema())
+
+
+def upsert_schema():
+    return T.StructType([*S.CLEAN_MOVIES.fields, T.StructField("fetched_at", T.TimestampType())])
 
 
 # ------------------------------------------------------------ fetch outcomes

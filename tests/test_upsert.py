@@ -35,3 +35,20 @@ def test_any_split_and_order_gives_the_same_table(spark):
         assert sorted(upsert.published(again).collect()) == whole
     titles = {r.id: r.title for r in whole}
     assert titles[1] == "v9"
+
+
+def test_bucketed_upsert_in_any_split_and_order(spark, scratch):
+    import os
+
+    bodies = [doc(id=i % 5, vote_count=i, title=f"v{i}") for i in range(1, 16)]
+    bodies += [doc(id=2, status="Rumored", title="newest but invalid")]
+    frame = docs_frame(spark, bodies)
+    whole = sorted(upsert.published(upsert.merge_latest(None, _values(frame))).collect())
+    rows = frame.collect()
+    rng = random.Random(11)
+    for attempt in range(2):
+        rng.shuffle(rows)
+        table = os.path.join(scratch, f"table{attempt}")
+        for part in (rows[:5], rows[5:11], rows[11:], rows[:5]):
+            stored = upsert.upsert_into(spark, table, _values(spark.createDataFrame(part, frame.schema)), buckets=4)
+        assert sorted(upsert.published(stored).collect()) == whole
