@@ -64,20 +64,20 @@ def upsert_into(
     from filmgrid.workspace import land
 
     order = [F.col("fetched_at").desc(), F.col("doc_id").desc()]
-    incoming = land(
-        best_per_key(candidates(values), ["id"], order).withColumn(BUCKET, bucket_column(buckets)),
-        "upsert_batch",
-        staging_root,
-    )
+    newest = best_per_key(candidates(values), ["id"], order).withColumn(BUCKET, bucket_column(buckets))
+    try:
+        stored = spark.read.parquet(table_path)
+    except AnalysisException:
+        # No stored table yet: the batch's newest rows are the table.
+        newest.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        return _read_stored(spark, table_path)
+    incoming = land(newest, "upsert_batch", staging_root)
     # At most ``buckets`` small integers come back to the driver.
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
-        return _read_stored(spark, table_path)
-    try:
-        current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        merged = best_per_key(current.select(*STORED_COLUMNS, BUCKET).unionByName(incoming), ["id"], order)
-    except AnalysisException:
-        merged = incoming
+        return stored
+    current = stored.where(F.col(BUCKET).isin(touched)).select(*STORED_COLUMNS, BUCKET)
+    merged = best_per_key(current.unionByName(incoming), ["id"], order)
     staged = land(merged, "upsert_staged", staging_root)
     (
         staged.write.mode("overwrite")
