@@ -1,15 +1,13 @@
 """The named result sets over one clean film table.
 
 ``analysis_results`` and ``chart_results`` return lazily planned DataFrames
-over the same (landed) clean table; ``result_sizes`` reports each result's row
-count as a DataFrame built by one union of aggregates, so no rows are
+over the same (landed) clean table; ``analysis_sizes`` and ``chart_sizes``
+report each result's row count from one aggregate pass, so no rows are
 collected to the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,41 +90,23 @@ def chart_results(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def result_sizes(results: Mapping[str, DataFrame]) -> DataFrame:
-    """(result, row_count) for every named result, as one DataFrame."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count")
-        for name, df in results.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _all_contain(conditions) -> Column:
+    """True when every (column, term) holds as a substring; NULL text counts as no match."""
+    cond = F.lit(True)
+    for column, term in conditions:
+        cond = cond & F.coalesce(F.col(column).contains(F.lit(term)), F.lit(False))
+    return cond
 
 
 def row_counts(clean: DataFrame, actor: str = PRESET_ACTOR, director: str = PRESET_DIRECTOR) -> DataFrame:
     """Clean films and the matches of the two preset searches, in one pass over the table."""
-
-    def all_contain(conditions):
-        cond = F.lit(True)
-        for column, term in conditions:
-            cond = cond & F.coalesce(F.col(column).contains(F.lit(term)), F.lit(False))
-        return cond
-
     return clean.agg(
         F.count(F.lit(1)).alias("clean_films"),
-        F.count_if(all_contain(search.genres_actor_condition(actor))).alias("genres_actor_matches"),
-        F.count_if(all_contain([("cast", actor), ("director", director)])).alias("actor_director_matches"),
+        F.count_if(_all_contain(search.genres_actor_condition(actor))).alias("genres_actor_matches"),
+        F.count_if(_all_contain([("cast", actor), ("director", director)])).alias("actor_director_matches"),
     )
 
 
-def _all_contain(conditions) -> Column:
-    cond = F.lit(True)
-    for column, term in conditions:
-        cond = cond & F.coalesce(F.col(column).contains(F.lit(term)), F.lit(False))
-    return cond
-
-
 def _capped(eligible: Column, n: int) -> Column:
     return F.least(F.count_if(eligible), F.lit(n)).cast("long")
 
