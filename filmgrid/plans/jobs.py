@@ -15,7 +15,7 @@ from filmgrid.operators import aggregates, charts, fetch_log, measures, monitori
 from filmgrid.plans import results as R
 from filmgrid.plans.audit import cleaning_audit as _cleaning_audit
 from filmgrid.plans.catalogue import Catalogue
-from filmgrid.sources import sinks, tables
+from filmgrid.sources import fetch, sinks, tables
 from filmgrid.workspace import new_location
 
 # ---------------------------------------------------------------- documents
@@ -374,8 +374,6 @@ def land_fetch(
     ``fetch_attempts.parquet`` and ``movie_docs.parquet`` beside the requests.
     Returns ``folder``; every job of this module can then run on it.
     """
-    from filmgrid.sources import fetch
-
     root = folder.rstrip("/")
     requests.write.mode("overwrite").parquet(f"{root}/movie_requests.parquet")
     keys = spark.read.parquet(f"{root}/movie_requests.parquet").select("request_id", "movie_id")

@@ -11,6 +11,9 @@ together, so downstream jobs read columnar Parquet and never re-parse text.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,9 +186,6 @@ def docs_from_records(spark, records, fetched_at=None) -> DataFrame:
     Meant for small hand-made inputs and tests; large inputs belong in files.
     doc_id is the position in the list.
     """
-    import datetime as dt
-    import json
-
     when = fetched_at or dt.datetime.now(dt.timezone.utc)
     rows = [
         (i, None, None, when, when, r if isinstance(r, str) or r is None else json.dumps(r, ensure_ascii=False))
