@@ -157,3 +157,18 @@ def test_land_fetch_then_run_the_jobs(spark, scratch):
     summary = jobs.fetch_summary(spark, folder).first()
     assert (summary.requested, summary.successful, summary.failed, summary.pending) == (3, 1, 2, 0)
     assert [r.id for r in jobs.clean_movies(spark, folder).collect()] == [5]
+
+
+def test_full_run_stops_when_nothing_was_fetched(spark, scratch):
+    import datetime as dt
+
+    from filmgrid.plans import jobs
+
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    requests = spark.createDataFrame(
+        [(1, 7, 404, now, "catalogue"), (2, 7, -1, now, "watchlist")],
+        "request_id long, run_id long, movie_id long, requested_at timestamp, source string",
+    )
+    folder = jobs.land_fetch(spark, requests, lambda batch: (lambda movie_id: Response(404)), f"{scratch}/l", 1)
+    report = jobs.full_run(spark, folder, f"{scratch}/out")
+    assert {r.result for r in report.collect()} == {"fetch_summary"}
