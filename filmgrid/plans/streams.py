@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmgrid import schema as S
-from filmgrid.sources import documents, tables
+from filmgrid.sources import tables
 from filmgrid.streaming import jobs as sj
 from filmgrid.workspace import new_location
 
@@ -27,7 +27,7 @@ def stream_land_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Stream movie_docs into the parsed table (and its quarantine); return the parsed table."""
     folders = sj.StreamFolders(new_location(spark, "stream_land_documents"))
     sj.land_stream(_stream(spark, folder, "movie_docs", S.MOVIE_DOCS), folders)
-    return documents.load_documents(sj.landed_table(spark, folders))
+    return sj.parsed_table(spark, folders)
 
 
 def stream_latest_movies(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ from filmgrid.operators import fetch_log, upsert
 from filmgrid.operators.cleaning import clean_values
 from filmgrid.operators.flatten import flatten_documents
 from filmgrid.sources import documents
-from filmgrid.streaming.sinks import batch_writer, read_batches
+from filmgrid.streaming.sinks import batch_folder, batch_writer, read_batches
+from filmgrid.workspace import land
 
 
 @dataclass(frozen=True)
@@ -60,21 +61,44 @@ _LANDED_SCHEMA = T.StructType(
 
 
 def land_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
-    """Parse arriving bodies batch by batch and land parsed and quarantined rows."""
-    run_to_end(
-        docs_stream.writeStream.foreachBatch(
-            batch_writer(
-                folders.table("landed"),
-                lambda b: documents.one_row_per_doc(documents.parse_bodies(documents.spread_for_parsing(b))),
-            )
-        ),
-        folders.checkpoint,
-    )
+    """Parse arriving bodies batch by batch; append parsed rows and quarantined rows to their tables.
+
+    Each batch is parsed once and landed, then split into the parsed table
+    and the quarantine, both in folders named by the batch id (overwritten on
+    replay, so a restart neither loses nor doubles a batch).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = documents.one_row_per_doc(documents.parse_bodies(documents.spread_for_parsing(batch)))
+        landed = land(parsed, "stream_batch", folders.table("_staging"))
+        landed.where(F.col("reason").isNull()).write.mode("overwrite").parquet(
+            batch_folder(folders.table("parsed"), batch_id)
+        )
+        landed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+            batch_folder(folders.table("quarantine"), batch_id)
+        )
+
+    run_to_end(docs_stream.writeStream.foreachBatch(write), folders.checkpoint)
+
+
+def parsed_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The parsed table so far, one row per doc_id (copies across batches resolved)."""
+    rows = read_batches(spark, folders.table("parsed"), _LANDED_SCHEMA)
+    return documents.load_documents(documents.one_row_per_doc(rows))
+
+
+def quarantine_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The quarantine so far, one row per doc_id."""
+    rows = read_batches(spark, folders.table("quarantine"), _LANDED_SCHEMA)
+    return documents.rejected_documents(documents.one_row_per_doc(rows))
 
 
 def landed_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Everything landed so far, one row per doc_id (copies across batches resolved)."""
-    return documents.one_row_per_doc(read_batches(spark, folders.table("landed"), _LANDED_SCHEMA))
+    """Parsed and quarantined rows together, one row per doc_id."""
+    rows = read_batches(spark, folders.table("parsed"), _LANDED_SCHEMA).unionByName(
+        read_batches(spark, folders.table("quarantine"), _LANDED_SCHEMA)
+    )
+    return documents.one_row_per_doc(rows)
 
 
 # ------------------------------------------------------------ current film table
