@@ -88,3 +88,38 @@ def upsert_into(
 
 def _read_stored(spark, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
+
+
+def replace_by_key(
+    spark,
+    table_path: str,
+    rows: DataFrame,
+    key: str,
+    buckets: int = BUCKETS,
+    staging_root: str | None = None,
+) -> None:
+    """Replace the stored rows whose ``key`` appears in ``rows`` by ``rows``; keep every other row.
+
+    The table is partitioned into hash buckets of the key; only the touched
+    buckets are read and rewritten (staged first, then dynamic partition
+    overwrite).  Replaying the same rows changes nothing.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    incoming = land(rows.withColumn(BUCKET, bucket), "replace_batch", staging_root)
+    try:
+        stored = spark.read.parquet(table_path)
+    except AnalysisException:
+        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        return
+    # At most ``buckets`` small integers come back to the driver.
+    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    kept = stored.where(F.col(BUCKET).isin(touched)).join(incoming.select(key), key, "left_anti")
+    staged = land(kept.unionByName(incoming.select(*kept.columns)), "replace_staged", staging_root)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_path)
+    )

@@ -40,9 +40,11 @@ def stream_latest_movies(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Stream fetch_attempts and movie_docs and maintain the per-request outcomes."""
     folders = sj.StreamFolders(new_location(spark, "stream_fetch_outcomes"))
+    requests = tables.movie_requests(spark, folder)
     sj.outcome_stream(
         _stream(spark, folder, "fetch_attempts", S.FETCH_ATTEMPTS),
         _stream(spark, folder, "movie_docs", S.MOVIE_DOCS),
+        requests,
         folders,
     )
-    return sj.outcome_table(spark, tables.movie_requests(spark, folder), folders)
+    return sj.outcome_table(spark, requests, folders)

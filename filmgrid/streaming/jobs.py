@@ -172,23 +172,79 @@ def fetch_events(attempts_stream: DataFrame, docs_stream: DataFrame) -> DataFram
     return attempts.unionByName(bodies)
 
 
-def outcome_stream(attempts_stream: DataFrame, docs_stream: DataFrame, folders: StreamFolders) -> None:
-    """Record arriving attempts and bodies, batch by batch."""
-    run_to_end(
-        fetch_events(attempts_stream, docs_stream).writeStream.foreachBatch(
-            batch_writer(folders.table("events"), lambda b: b.dropDuplicates())
-        ),
-        folders.checkpoint,
-    )
+def outcome_stream(
+    attempts_stream: DataFrame, docs_stream: DataFrame, requests: DataFrame, folders: StreamFolders
+) -> None:
+    """Record arriving attempts and bodies, and rewrite the outcomes of the requests they touch.
+
+    A batch touches the requests of its attempts and the requests whose
+    attempts its bodies answer.  Only those requests are recomputed, from
+    every event recorded so far, and replaced in the outcome table.
+    """
+    events_root = folders.table("events")
+    outcomes_path = folders.table("outcomes")
+    staging = folders.table("_staging")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.dropDuplicates().write.mode("overwrite").parquet(batch_folder(events_root, batch_id))
+        events = read_batches(spark, events_root, _EVENT_SCHEMA)
+        fresh = spark.read.parquet(batch_folder(events_root, batch_id))
+        attempt_requests = events.where(F.col("kind") == "attempt").select("attempt_id", "request_id").distinct()
+        touched = (
+            fresh.where(F.col("kind") == "attempt")
+            .select("request_id")
+            .unionByName(
+                fresh.where(F.col("kind") == "body").select("attempt_id").join(attempt_requests, "attempt_id").select("request_id")
+            )
+            .distinct()
+        )
+        recomputed = _outcomes_of(requests.join(touched, "request_id", "left_semi"), events)
+        upsert.replace_by_key(spark, outcomes_path, recomputed, "request_id", staging_root=staging)
 
+    run_to_end(fetch_events(attempts_stream, docs_stream).writeStream.foreachBatch(write), folders.checkpoint)
 
-def outcome_table(spark: SparkSession, requests: DataFrame, folders: StreamFolders) -> DataFrame:
-    """fetch_outcomes over every event recorded so far."""
-    events = read_batches(spark, folders.table("events"), _EVENT_SCHEMA)
-    attempts = events.where(F.col("kind") == "attempt").select(
-        "attempt_id", "request_id", "attempt_no", "http_status"
+
+def _outcomes_of(requests: DataFrame, events: DataFrame) -> DataFrame:
+    attempts = (
+        events.where(F.col("kind") == "attempt")
+        .select("attempt_id", "request_id", "attempt_no", "http_status")
+        .join(requests.select("request_id"), "request_id", "left_semi")
     )
     bodies = (
-        events.where(F.col("kind") == "body").groupBy("attempt_id").agg(F.max("body_ok").alias("body_ok"))
+        events.where(F.col("kind") == "body")
+        .join(attempts.select("attempt_id"), "attempt_id", "left_semi")
+        .groupBy("attempt_id")
+        .agg(F.max("body_ok").alias("body_ok"))
     )
     return fetch_log.outcomes_from(requests, attempts, bodies)
+
+
+_OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("attempts", T.IntegerType()),
+        T.StructField("last_status", T.IntegerType()),
+    ]
+)
+
+
+def outcome_table(spark: SparkSession, requests: DataFrame, folders: StreamFolders) -> DataFrame:
+    """Every request's outcome: the stored outcome, or the outcome of a request no event has touched."""
+    try:
+        stored = spark.read.parquet(folders.table("outcomes")).select(*_OUTCOME_SCHEMA.fieldNames())
+    except AnalysisException:
+        stored = spark.createDataFrame([], _OUTCOME_SCHEMA)
+    untouched = requests.select("request_id", "run_id", "movie_id").join(stored.select("request_id"), "request_id", "left_anti")
+    defaults = untouched.select(
+        "request_id",
+        "run_id",
+        "movie_id",
+        F.when(F.col("movie_id") <= 0, F.lit(fetch_log.INVALID_ID)).otherwise(F.lit(fetch_log.PENDING)).alias("outcome"),
+        F.lit(0).alias("attempts"),
+        F.lit(None).cast("int").alias("last_status"),
+    )
+    return stored.unionByName(defaults)
