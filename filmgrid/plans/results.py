@@ -121,7 +121,10 @@ def analysis_sizes(
     key; so every size comes out of a single pass instead of fifteen plans.
     """
     c = F.col
-    has = lambda name: c(name).isNotNull()
+
+    def has(name: str) -> Column:
+        return c(name).isNotNull()
+
     profit = profit_column().isNotNull()
     roi = (c("budget_musd") >= ROI_BUDGET_FLOOR_MUSD) & roi_rounded_column().isNotNull()
     rated = (c("vote_count") >= ranking.MIN_VOTES_FOR_RATING) & has("vote_average")

@@ -42,7 +42,7 @@ BASE_DOC = {
 
 
 def doc(**changes) -> dict:
-    """The base document with top-level fields replaced (None deletes nothing; use DELETE)."""
+    """The base document with top-level fields replaced (pass DELETE to remove a field)."""
     d = copy.deepcopy(BASE_DOC)
     for k, v in changes.items():
         if v is DELETE:

@@ -20,6 +20,7 @@ def _by_doc(df):
 
 
 def test_numbers_dates_and_markers(spark):
+    # Made-up documents with deliberately invalid numbers, dates and placeholders.
     bodies = [
         doc(budget="abc", runtime="12.7"),
         doc(vote_count=3000000000, popularity="NaN"),

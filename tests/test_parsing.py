@@ -14,6 +14,7 @@ def _landed(spark, bodies):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up bodies; some are deliberately truncated or not objects.
     bodies = [doc(), '{"id":9,', "[1]", "null", '"ok"', "", None, "{}", "  " + '{"id": 5}']
     landed = _landed(spark, bodies)
     reasons = {r.doc_id: r.reason for r in landed.select("doc_id", "reason").collect()}
@@ -89,6 +90,7 @@ def test_json_lines_and_records_sources(spark, scratch):
     import json
     import os
 
+    # Made-up documents; the second line repeats the first, the third is deliberately truncated.
     path = os.path.join(scratch, "bodies.jsonl")
     with open(path, "w") as f:
         f.write(json.dumps(doc(id=1)) + "\n")
