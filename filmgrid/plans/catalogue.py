@@ -37,13 +37,13 @@ class Catalogue:
     def from_folder(cls, spark: SparkSession, folder: str, root: str | None = None) -> "Catalogue":
         """The catalogue of ``{folder}/movie_docs.parquet``, landed once per session.
 
-        Later calls for the same folder in the same application reuse the
-        landed tables as long as the input files are the same, so every result
-        of a session reads one materialised clean table.
+        Later calls for the same folder in the same session reuse the landed
+        tables as long as the input files are the same, so every result of a
+        session reads one materialised clean table.
         """
         docs = tables.movie_docs(spark, folder)
         files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
-        key = (spark.sparkContext.applicationId, folder.rstrip("/"), root, files)
+        key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"), root, files)
         cached = _SESSION_CATALOGUES.get(key)
         if cached is None:
             cached = _SESSION_CATALOGUES[key] = cls(docs, root)

@@ -83,3 +83,12 @@ def test_landing_days_do_not_depend_on_the_session_time_zone(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_results_do_not_depend_on_session_settings(spark, folder):
+    other = spark.newSession()
+    other.conf.set("spark.sql.ansi.enabled", "false")
+    other.conf.set("spark.sql.adaptive.enabled", "false")
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    for job in (jobs.clean_movies, jobs.franchise_vs_standalone, jobs.fetch_outcomes, jobs.top_roi_per_genre):
+        assert sorted(job(other, folder).collect()) == sorted(job(spark, folder).collect())
