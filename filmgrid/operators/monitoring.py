@@ -55,6 +55,39 @@ def landing_delays(docs: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     )
 
 
+
+def collection_completeness(values: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per collection: films seen in any readable document versus films in the clean table.
+
+    seen_films counts distinct film ids of parsed documents naming the
+    collection (released or not, valid or not, any copy); clean_films counts
+    the clean table's films in it; missing_films is the difference, i.e. the
+    franchise members that were dropped as unreleased or invalid.  Two grouped
+    aggregates joined on the (small) collection key.
+    """
+    seen = (
+        values.where(F.col("belongs_to_collection").isNotNull() & F.col("id").isNotNull())
+        .select("belongs_to_collection", "id")
+        .distinct()
+        .groupBy("belongs_to_collection")
+        .agg(F.count(F.lit(1)).alias("seen_films"))
+    )
+    kept = (
+        clean.where(F.col("belongs_to_collection").isNotNull())
+        .groupBy("belongs_to_collection")
+        .agg(F.count(F.lit(1)).alias("clean_films"))
+    )
+    return (
+        seen.join(kept, "belongs_to_collection", "left")
+        .select(
+            "belongs_to_collection",
+            "seen_films",
+            F.coalesce("clean_films", F.lit(0)).alias("clean_films"),
+            (F.col("seen_films") - F.coalesce("clean_films", F.lit(0))).alias("missing_films"),
+        )
+        .orderBy(F.col("missing_films").desc(), "belongs_to_collection")
+    )
+
 # Reference statements (DuckDB).  REFETCH_DRIFT_SQL reads the relations of clean_movies.sql.
 REFETCH_DRIFT_SQL = """
 SELECT id, count(*) AS fetches, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
@@ -71,3 +104,16 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_on, count(*) AS docume
 FROM (SELECT DISTINCT doc_id, fetched_at, landed_at FROM movie_docs)
 GROUP BY 1 ORDER BY 1
 """
+COLLECTION_COMPLETENESS_SQL = """
+WITH seen AS (
+    SELECT belongs_to_collection, count(DISTINCT id) AS seen_films FROM clean_values
+    WHERE belongs_to_collection IS NOT NULL AND id IS NOT NULL GROUP BY 1
+), kept AS (
+    SELECT belongs_to_collection, count(*) AS clean_films FROM clean_movies
+    WHERE belongs_to_collection IS NOT NULL GROUP BY 1
+)
+SELECT s.belongs_to_collection, s.seen_films, coalesce(k.clean_films, 0) AS clean_films,
+       s.seen_films - coalesce(k.clean_films, 0) AS missing_films
+FROM seen s LEFT JOIN kept k USING (belongs_to_collection)
+ORDER BY missing_films DESC, belongs_to_collection
+"""

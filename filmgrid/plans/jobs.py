@@ -348,6 +348,12 @@ def refetch_drift(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.refetch_drift(Catalogue.from_folder(spark, folder).values)
 
 
+def collection_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per franchise, films seen in landed documents versus films in the clean table."""
+    cat = Catalogue.from_folder(spark, folder)
+    return monitoring.collection_completeness(cat.values, cat.clean)
+
+
 def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day, documents landed and how many arrived more than an hour late."""
     return monitoring.landing_delays(tables.movie_docs(spark, folder))
