@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmgrid.functions import mean_half_up, money_mean_half_up, money_sum
+from filmgrid.functions.columns import SEP
 from filmgrid.operators.measures import genre_names, roi_column
 from filmgrid.reference_sql import money_mean, money_sum as money_sum_sql, rnd2
 
@@ -207,6 +208,28 @@ def yearly_franchise_share(clean: DataFrame) -> DataFrame:
     )
 
 
+
+def successful_actors(clean: DataFrame) -> DataFrame:
+    """Actors by the total revenue of their films, with film count and mean rating.
+
+    An actor is a name in the cast column (the named entries among a film's
+    first ten); a name listed twice in one film counts once for it.  Actors
+    who appear in very many films are reduced by partial aggregation before
+    the shuffle.
+    """
+    per_film = clean.where(F.col("cast").isNotNull() & (F.col("cast") != "")).select(
+        F.explode(F.array_distinct(F.split("cast", "\\" + SEP))).alias("actor"), "revenue_musd", "vote_average"
+    )
+    return (
+        per_film.groupBy("actor")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            money_sum("revenue_musd").alias("total_revenue_musd"),
+            mean_half_up("vote_average").alias("mean_rating"),
+        )
+        .orderBy(F.col("total_revenue_musd").desc_nulls_last(), F.col("actor").asc())
+    )
+
 # Reference statements (DuckDB, over a relation named clean_movies).
 def _seg_sql(median: str) -> str:
     return f"""
@@ -286,3 +309,11 @@ SELECT CAST(year(release_date) AS INTEGER) AS year,
        count(*) FILTER (WHERE belongs_to_collection IS NOT NULL) / count(*) AS franchise_share
 FROM clean_movies WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+SUCCESSFUL_ACTORS_SQL = f"""
+SELECT actor, count(*) AS movie_count, {money_sum_sql("revenue_musd")} AS total_revenue_musd,
+       {rnd2("avg(CAST(vote_average AS DECIMAL(38, 10)))")} AS mean_rating
+FROM (
+    SELECT DISTINCT id, unnest(string_split("cast", '|')) AS actor, revenue_musd, vote_average
+    FROM clean_movies WHERE "cast" IS NOT NULL AND "cast" <> ''
+) GROUP BY actor ORDER BY total_revenue_musd DESC NULLS LAST, actor
+"""

@@ -199,6 +199,11 @@ def successful_directors(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.successful_directors(_clean(spark, folder))
 
 
+def successful_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Actors by the total revenue of their films."""
+    return aggregates.successful_actors(_clean(spark, folder))
+
+
 def roi_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.roi_by_genre(_clean(spark, folder))
 
