@@ -63,13 +63,16 @@ _LANDED_SCHEMA = T.StructType(
 def land_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
     """Parse arriving bodies batch by batch; append parsed rows and quarantined rows to their tables.
 
-    Each batch is parsed once and landed, then split into the parsed table
-    and the quarantine, both in folders named by the batch id (overwritten on
-    replay, so a restart neither loses nor doubles a batch).
+    Copies of a document (rows equal in doc_id) are dropped by the stream
+    itself, with the seen doc_ids kept in the checkpointed state and no
+    watermark, so a copy arriving in a later batch or after a restart is
+    dropped and no late row is ever discarded.  Each batch is parsed once and
+    written to folders named by its batch id (overwritten on replay), so the
+    two tables are plain appends that readers scan without a shuffle.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = documents.one_row_per_doc(documents.parse_bodies(documents.spread_for_parsing(batch)))
+        parsed = documents.parse_bodies(documents.spread_for_parsing(batch))
         landed = land(parsed, "stream_batch", folders.table("_staging"))
         landed.where(F.col("reason").isNull()).write.mode("overwrite").parquet(
             batch_folder(folders.table("parsed"), batch_id)
@@ -78,27 +81,24 @@ def land_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
             batch_folder(folders.table("quarantine"), batch_id)
         )
 
-    run_to_end(docs_stream.writeStream.foreachBatch(write), folders.checkpoint)
+    run_to_end(docs_stream.dropDuplicates(["doc_id"]).writeStream.foreachBatch(write), folders.checkpoint)
 
 
 def parsed_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The parsed table so far, one row per doc_id (copies across batches resolved)."""
-    rows = read_batches(spark, folders.table("parsed"), _LANDED_SCHEMA)
-    return documents.load_documents(documents.one_row_per_doc(rows))
+    """The parsed table so far: one row per doc_id."""
+    return documents.load_documents(read_batches(spark, folders.table("parsed"), _LANDED_SCHEMA))
 
 
 def quarantine_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The quarantine so far, one row per doc_id."""
-    rows = read_batches(spark, folders.table("quarantine"), _LANDED_SCHEMA)
-    return documents.rejected_documents(documents.one_row_per_doc(rows))
+    """The quarantine so far: one row per doc_id."""
+    return documents.rejected_documents(read_batches(spark, folders.table("quarantine"), _LANDED_SCHEMA))
 
 
 def landed_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Parsed and quarantined rows together, one row per doc_id."""
-    rows = read_batches(spark, folders.table("parsed"), _LANDED_SCHEMA).unionByName(
+    """Parsed and quarantined rows together."""
+    return read_batches(spark, folders.table("parsed"), _LANDED_SCHEMA).unionByName(
         read_batches(spark, folders.table("quarantine"), _LANDED_SCHEMA)
     )
-    return documents.one_row_per_doc(rows)
 
 
 # ------------------------------------------------------------ current film table

@@ -3,9 +3,7 @@
 Every micro-batch is written to its own folder named by the batch id, with
 overwrite.  Structured Streaming replays an uncommitted batch with the same
 id and the same rows after a restart, so a replay rewrites the same folder
-and nothing is lost or counted twice.  Readers then resolve copies and
-upserts by key over all batch folders, which needs no streaming state and
-never drops a late row.
+and nothing is lost or counted twice.
 """
 
 from __future__ import annotations
