@@ -36,10 +36,6 @@ def _text(v: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", _get(v, f"$.{field}", "string"))
 
 
-def _object_or_null(v: Column, field: str, type_: str) -> Column:
-    return _get(v, f"$.{field}", type_)
-
-
 def _number_text(v: Column, field: str) -> Column:
     """The text of a measure: a string's content, or a number in its usual JSON form.
 
@@ -61,7 +57,8 @@ def typed_fields(v: Column) -> list[Column]:
         cols.append(_number_text(v, name).alias(name))
     for name in ("overview", "poster_path"):
         cols.append(_text(v, name).alias(name))
-    cols.append(_object_or_null(v, "belongs_to_collection", "struct<name:string>").alias("belongs_to_collection"))
+    # An object gives its name (or a NULL name); anything else gives NULL.
+    cols.append(_get(v, "$.belongs_to_collection", "struct<name:string>").alias("belongs_to_collection"))
     for name in S.DOC_NAME_LISTS:
         cols.append(_get(v, f"$.{name}", "array<struct<name:string>>").alias(name))
     credits = F.variant_get(v, "$.credits", "variant")
