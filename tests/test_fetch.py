@@ -172,3 +172,44 @@ def test_full_run_stops_when_nothing_was_fetched(spark, scratch):
     folder = jobs.land_fetch(spark, requests, lambda batch: (lambda movie_id: Response(404)), f"{scratch}/l", 1)
     report = jobs.full_run(spark, folder, f"{scratch}/out")
     assert {r.result for r in report.collect()} == {"fetch_summary"}
+
+
+def test_http_transport_maps_responses_and_hides_the_key(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    seen = []
+
+    class Reply(io.BytesIO):
+        status = 200
+        headers = {"Content-Type": "application/json"}
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        seen.append((url, timeout))
+        movie = int(url.split("/movie/")[1].split("?")[0])
+        if movie == 1:
+            return Reply(b'{"id": 1}')
+        if movie == 2:
+            raise urllib.error.HTTPError(url, 429, "Too Many", {"Retry-After": "5"}, None)
+        if movie == 3:
+            raise urllib.error.URLError(TimeoutError("timed out"))
+        raise urllib.error.URLError(ConnectionRefusedError("refused"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    key = "made-up-key-for-the-test"
+    send = fetch.http_transport("https://films.example/3", key, timeout_s=10)
+    assert send(1) == Response(200, {"Content-Type": "application/json"}, '{"id": 1}')
+    assert send(2).status == 429 and send(2).headers["Retry-After"] == "5"
+    with pytest.raises(FetchTimeout):
+        send(3)
+    with pytest.raises(FetchConnectionError) as err:
+        send(4)
+    assert key not in str(err.value)
+    assert seen[0] == (f"https://films.example/3/movie/1?api_key={key}&append_to_response=credits", 10)
