@@ -46,10 +46,12 @@ def _ranked(df: DataFrame, metric: str, descending: bool, n: int, cols: tuple[st
 
 
 def highest_revenue(clean: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """The n films with the most revenue (id, title, release_date, revenue_musd, budget_musd)."""
     return _ranked(clean, "revenue_musd", True, n, ("revenue_musd", "budget_musd"))
 
 
 def highest_budget(clean: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """The n films with the largest budget (id, title, release_date, budget_musd)."""
     return _ranked(clean, "budget_musd", True, n, ("budget_musd",))
 
 
@@ -58,10 +60,12 @@ def _with_profit(clean: DataFrame) -> DataFrame:
 
 
 def highest_profit(clean: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """The n films with the largest profit, revenue minus budget."""
     return _ranked(_with_profit(clean), "profit_musd", True, n, ("revenue_musd", "budget_musd", "profit_musd"))
 
 
 def lowest_profit(clean: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """The n films with the smallest profit (the largest losses)."""
     return _ranked(_with_profit(clean), "profit_musd", False, n, ("revenue_musd", "budget_musd", "profit_musd"))
 
 
@@ -70,14 +74,17 @@ def _with_roi(clean: DataFrame, floor_musd: float) -> DataFrame:
 
 
 def highest_roi(clean: DataFrame, n: int = DEFAULT_N, floor_musd: float = ROI_BUDGET_FLOOR_MUSD) -> DataFrame:
+    """The n films with the best rounded ROI among budgets of at least ``floor_musd`` millions."""
     return _ranked(_with_roi(clean, floor_musd), "roi", True, n, ("revenue_musd", "budget_musd", "roi"))
 
 
 def lowest_roi(clean: DataFrame, n: int = DEFAULT_N, floor_musd: float = ROI_BUDGET_FLOOR_MUSD) -> DataFrame:
+    """The n films with the worst rounded ROI among budgets of at least ``floor_musd`` millions."""
     return _ranked(_with_roi(clean, floor_musd), "roi", False, n, ("revenue_musd", "budget_musd", "roi"))
 
 
 def most_voted(clean: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """The n films with the most votes."""
     return _ranked(clean, "vote_count", True, n, ("vote_count", "vote_average"))
 
 
@@ -86,14 +93,17 @@ def _rated(clean: DataFrame, min_votes: int) -> DataFrame:
 
 
 def highest_rated(clean: DataFrame, n: int = DEFAULT_N, min_votes: int = MIN_VOTES_FOR_RATING) -> DataFrame:
+    """The n best-rated films among those with at least ``min_votes`` votes."""
     return _ranked(_rated(clean, min_votes), "vote_average", True, n, ("vote_average", "vote_count"))
 
 
 def lowest_rated(clean: DataFrame, n: int = DEFAULT_N, min_votes: int = MIN_VOTES_FOR_RATING) -> DataFrame:
+    """The n worst-rated films among those with at least ``min_votes`` votes."""
     return _ranked(_rated(clean, min_votes), "vote_average", False, n, ("vote_average", "vote_count"))
 
 
 def most_popular(clean: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """The n most popular films."""
     return _ranked(clean, "popularity", True, n, ("popularity", "vote_average"))
 
 
