@@ -97,14 +97,16 @@ def replace_by_key(
     key: str,
     buckets: int = BUCKETS,
     staging_root: str | None = None,
+    bucket_by: str | None = None,
 ) -> None:
     """Replace the stored rows whose ``key`` appears in ``rows`` by ``rows``; keep every other row.
 
-    The table is partitioned into hash buckets of the key; only the touched
+    The table is partitioned into hash buckets of ``bucket_by`` (the key by
+    default; any column that a key's rows always share); only the touched
     buckets are read and rewritten (staged first, then dynamic partition
     overwrite).  Replaying the same rows changes nothing.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(bucket_by or key), F.lit(buckets)).cast("int")
     incoming = land(rows.withColumn(BUCKET, bucket), "replace_batch", staging_root)
     try:
         stored = spark.read.parquet(table_path)

@@ -20,7 +20,7 @@ from filmgrid.operators import fetch_log, upsert
 from filmgrid.operators.cleaning import clean_values
 from filmgrid.operators.flatten import flatten_documents
 from filmgrid.sources import documents
-from filmgrid.streaming.sinks import batch_folder, batch_writer, read_batches
+from filmgrid.streaming.sinks import batch_folder, read_batches
 from filmgrid.workspace import land
 
 
@@ -136,18 +136,6 @@ def upsert_schema():
 
 # ------------------------------------------------------------ fetch outcomes
 
-_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("attempt_id", T.LongType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("attempt_no", T.IntegerType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("body_ok", T.BooleanType()),
-    ]
-)
-
-
 def fetch_events(attempts_stream: DataFrame, docs_stream: DataFrame) -> DataFrame:
     """Attempt rows and landed bodies as one stream of small events."""
     attempts = attempts_stream.select(
@@ -172,52 +160,65 @@ def fetch_events(attempts_stream: DataFrame, docs_stream: DataFrame) -> DataFram
     return attempts.unionByName(bodies)
 
 
+def attempt_states(events: DataFrame) -> DataFrame:
+    """Per attempt, its log fields merged with the quality of its landed body.
+
+    A streaming aggregation keyed by attempt_id: the state holds one merged
+    row per attempt, so an attempt and its body meet whichever arrives first,
+    and repeated rows change nothing (every field is a maximum).
+    """
+    return events.groupBy("attempt_id").agg(
+        F.max("request_id").alias("request_id"),
+        F.max("attempt_no").alias("attempt_no"),
+        F.max("http_status").alias("http_status"),
+        F.max(F.col("kind") == "attempt").alias("logged"),
+        F.max("body_ok").alias("body_ok"),
+    )
+
+
 def outcome_stream(
     attempts_stream: DataFrame, docs_stream: DataFrame, requests: DataFrame, folders: StreamFolders
 ) -> None:
-    """Record arriving attempts and bodies, and rewrite the outcomes of the requests they touch.
+    """Maintain per-request outcomes while attempts and bodies arrive.
 
-    A batch touches the requests of its attempts and the requests whose
-    attempts its bodies answer.  Only those requests are recomputed, from
-    every event recorded so far, and replaced in the outcome table.
+    Each batch yields the attempts whose merged state changed; they replace
+    their rows in an attempt table bucketed by request_id, and the outcomes of
+    their requests are recomputed from the touched buckets only and replaced
+    in the outcome table (bucketed the same way).
     """
-    events_root = folders.table("events")
+    attempts_path = folders.table("attempts")
     outcomes_path = folders.table("outcomes")
     staging = folders.table("_staging")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.dropDuplicates().write.mode("overwrite").parquet(batch_folder(events_root, batch_id))
-        events = read_batches(spark, events_root, _EVENT_SCHEMA)
-        fresh = spark.read.parquet(batch_folder(events_root, batch_id))
-        attempt_requests = events.where(F.col("kind") == "attempt").select("attempt_id", "request_id").distinct()
-        touched = (
-            fresh.where(F.col("kind") == "attempt")
-            .select("request_id")
-            .unionByName(
-                fresh.where(F.col("kind") == "body").select("attempt_id").join(attempt_requests, "attempt_id").select("request_id")
-            )
-            .distinct()
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        # Used by several actions below; kept so the stateful batch runs once.
+        changed.persist()
+        try:
+            _merge_outcomes(spark, changed)
+        finally:
+            changed.unpersist()
+
+    def _merge_outcomes(spark, changed: DataFrame) -> None:
+        logged = changed.where(F.col("logged"))
+        upsert.replace_by_key(
+            spark, attempts_path, logged, "attempt_id", staging_root=staging, bucket_by="request_id"
+        )
+        touched = logged.select("request_id").distinct()
+        buckets = [r[0] for r in touched.select(F.pmod(F.xxhash64("request_id"), F.lit(upsert.BUCKETS))).distinct().collect()]
+        if not buckets:
+            return
+        stored = spark.read.parquet(attempts_path).where(F.col(upsert.BUCKET).isin(buckets))
+        mine = stored.join(touched, "request_id", "left_semi")
+        recomputed = fetch_log.outcomes_from(
+            requests.join(touched, "request_id", "left_semi"),
+            mine.select("attempt_id", "request_id", "attempt_no", "http_status"),
+            mine.select("attempt_id", "body_ok"),
         )
-        recomputed = _outcomes_of(requests.join(touched, "request_id", "left_semi"), events)
         upsert.replace_by_key(spark, outcomes_path, recomputed, "request_id", staging_root=staging)
 
-    run_to_end(fetch_events(attempts_stream, docs_stream).writeStream.foreachBatch(write), folders.checkpoint)
-
-
-def _outcomes_of(requests: DataFrame, events: DataFrame) -> DataFrame:
-    attempts = (
-        events.where(F.col("kind") == "attempt")
-        .select("attempt_id", "request_id", "attempt_no", "http_status")
-        .join(requests.select("request_id"), "request_id", "left_semi")
-    )
-    bodies = (
-        events.where(F.col("kind") == "body")
-        .join(attempts.select("attempt_id"), "attempt_id", "left_semi")
-        .groupBy("attempt_id")
-        .agg(F.max("body_ok").alias("body_ok"))
-    )
-    return fetch_log.outcomes_from(requests, attempts, bodies)
+    stream = attempt_states(fetch_events(attempts_stream, docs_stream))
+    run_to_end(stream.writeStream.outputMode("update").foreachBatch(write), folders.checkpoint)
 
 
 _OUTCOME_SCHEMA = T.StructType(

@@ -8,8 +8,6 @@ and nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +16,6 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def batch_writer(root: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing ``transform(batch)`` to the batch's own folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-    return write
-
-
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Everything written by a batch sink so far (an empty table before the first batch)."""
     try:
