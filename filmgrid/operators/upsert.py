@@ -46,6 +46,18 @@ BUCKETS = 64
 BUCKET = "bucket"
 
 
+# Rows per written file within a bucket.
+ROWS_PER_FILE = 1_000_000
+
+
+def _write_buckets(df: DataFrame, table_path: str, dynamic: bool) -> None:
+    """Write rows into their bucket folders, one task per bucket (few, large files)."""
+    writer = df.repartition(BUCKET).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(table_path)
+
+
 def bucket_column(buckets: int = BUCKETS):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
@@ -67,7 +79,7 @@ def upsert_into(
         stored = spark.read.parquet(table_path)
     except AnalysisException:
         # No stored table yet: the batch's newest rows are the table.
-        newest.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        _write_buckets(newest, table_path, dynamic=False)
         return _read_stored(spark, table_path)
     incoming = land(newest, "upsert_batch", staging_root)
     # At most ``buckets`` small integers come back to the driver.
@@ -77,12 +89,7 @@ def upsert_into(
     current = stored.where(F.col(BUCKET).isin(touched)).select(*STORED_COLUMNS, BUCKET)
     merged = best_per_key(current.unionByName(incoming), ["id"], order)
     staged = land(merged, "upsert_staged", staging_root)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+    _write_buckets(staged, table_path, dynamic=True)
     return _read_stored(spark, table_path)
 
 
@@ -111,7 +118,7 @@ def replace_by_key(
     try:
         stored = spark.read.parquet(table_path)
     except AnalysisException:
-        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        _write_buckets(incoming, table_path, dynamic=False)
         return
     # At most ``buckets`` small integers come back to the driver.
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
@@ -119,9 +126,4 @@ def replace_by_key(
         return
     kept = stored.where(F.col(BUCKET).isin(touched)).join(incoming.select(key), key, "left_anti")
     staged = land(kept.unionByName(incoming.select(*kept.columns)), "replace_staged", staging_root)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+    _write_buckets(staged, table_path, dynamic=True)
