@@ -1,7 +1,8 @@
 """Run the whole job on a folder of landed tables.
 
     python -m filmgrid LANDING_FOLDER OUTPUT_FOLDER
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt -m filmgrid ...
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files filmgrid.zip \
+        filmgrid/__main__.py LANDING_FOLDER OUTPUT_FOLDER
 
 Cleans the landed documents, computes every analysis and chart table, writes
 them as Parquet, CSV and JSON under OUTPUT_FOLDER and prints what was written.
