@@ -383,15 +383,16 @@ def land_fetch(
     are landed before anything reads them, so later actions never call the
     service again); the attempt log and the bodies are written as
     ``fetch_attempts.parquet`` and ``movie_docs.parquet`` beside the requests.
-    Returns ``folder``; every job of this module can then run on it.
+    Returns ``folder``; every job of this module can then run on it.  Tables
+    that already exist in ``folder`` are never overwritten (the write fails).
     """
     root = folder.rstrip("/")
-    requests.write.mode("overwrite").parquet(f"{root}/movie_requests.parquet")
+    requests.write.parquet(f"{root}/movie_requests.parquet")
     keys = spark.read.parquet(f"{root}/movie_requests.parquet").select("request_id", "movie_id")
     fetched = fetch.fetch_documents(keys, transport_factory, partitions, policy or fetch.FetchPolicy())
     fetched_path = new_location(spark, "fetched")
     fetched.write.parquet(fetched_path)
     landed = spark.read.schema(fetch.FETCHED).parquet(fetched_path)
-    fetch.attempt_log(landed).write.mode("overwrite").parquet(f"{root}/fetch_attempts.parquet")
-    fetch.landed_bodies(landed).write.mode("overwrite").parquet(f"{root}/movie_docs.parquet")
+    fetch.attempt_log(landed).write.parquet(f"{root}/fetch_attempts.parquet")
+    fetch.landed_bodies(landed).write.parquet(f"{root}/movie_docs.parquet")
     return root
