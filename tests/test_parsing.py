@@ -104,3 +104,19 @@ def test_json_lines_and_records_sources(spark, scratch):
     records = documents.docs_from_records(spark, [doc(id=4), "[1]", None])
     landed = documents.one_row_per_doc(documents.parse_bodies(records))
     assert sorted(r.reason or "" for r in landed.collect()) == ["", "not_object", "null_body"]
+
+
+def test_catalogue_from_json_lines(spark, scratch):
+    import json
+    import os
+
+    from filmgrid.plans.catalogue import Catalogue
+
+    path = os.path.join(scratch, "landing.jsonl")
+    with open(path, "w") as f:
+        # Made-up documents: two copies of one film with different vote counts, and an unreleased one.
+        f.write(json.dumps(doc(id=1, vote_count=5)) + "\n")
+        f.write(json.dumps(doc(id=1, vote_count=9)) + "\n")
+        f.write(json.dumps(doc(id=2, status="Planned")) + "\n")
+    cat = Catalogue(documents.docs_from_json_lines(spark, path), root=os.path.join(scratch, "work"))
+    assert [(r.id, r.vote_count) for r in cat.clean.collect()] == [(1, 9)]
