@@ -32,10 +32,12 @@ def rejected_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per readable document: collection name, joined names, top cast, directors, credit sizes."""
     return Catalogue.from_folder(spark, folder).flat
 
 
 def clean_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flattened row with typed and cleaned values (no rows removed)."""
     return Catalogue.from_folder(spark, folder).values
 
 
@@ -75,18 +77,22 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit (revenue minus budget, millions of USD) of every clean film."""
     return measures.profit(_clean(spark, folder))
 
 
 def roi_eligible(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded ROI of the clean films with a budget of at least 10 million USD."""
     return measures.roi_eligible(_clean(spark, folder))
 
 
 def roi_unrounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded ROI of every clean film (NULL without a positive budget)."""
     return measures.roi_unrounded(_clean(spark, folder))
 
 
 def explode_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per clean film and genre."""
     return measures.explode_genres(_clean(spark, folder))
 
 
@@ -101,54 +107,67 @@ def top_k(
     n: int = 10,
     condition: str | None = None,
 ) -> DataFrame:
+    """The clean films with the highest (or lowest) ``metric``, optionally filtered, ties by id."""
     return ranking.top_k(_clean(spark, folder), metric, descending, n, condition)
 
 
 def highest_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the most revenue."""
     return ranking.highest_revenue(_clean(spark, folder))
 
 
 def highest_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the largest budget."""
     return ranking.highest_budget(_clean(spark, folder))
 
 
 def highest_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the largest profit."""
     return ranking.highest_profit(_clean(spark, folder))
 
 
 def lowest_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the largest loss."""
     return ranking.lowest_profit(_clean(spark, folder))
 
 
 def highest_roi(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the best ROI among budgets of at least 10 million USD."""
     return ranking.highest_roi(_clean(spark, folder))
 
 
 def lowest_roi(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the worst ROI among budgets of at least 10 million USD."""
     return ranking.lowest_roi(_clean(spark, folder))
 
 
 def most_voted(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the most votes."""
     return ranking.most_voted(_clean(spark, folder))
 
 
 def highest_rated(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best-rated films with at least 10 votes."""
     return ranking.highest_rated(_clean(spark, folder))
 
 
 def lowest_rated(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 worst-rated films with at least 10 votes."""
     return ranking.lowest_rated(_clean(spark, folder))
 
 
 def most_popular(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 most popular films."""
     return ranking.most_popular(_clean(spark, folder))
 
 
 def top_revenue_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest-earning films of every release year."""
     return ranking.top_revenue_per_year(_clean(spark, folder))
 
 
 def top_roi_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 films with the best rounded ROI in every genre (budgets of at least 10 million USD)."""
     return ranking.top_roi_per_genre(_clean(spark, folder))
 
 
@@ -156,12 +175,14 @@ def top_roi_per_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_genres_actor(spark: SparkSession, folder: str, actor: str = R.PRESET_ACTOR) -> DataFrame:
+    """Science-fiction action films featuring ``actor``, best rated first."""
     return search.search_genres_actor(_clean(spark, folder), actor)
 
 
 def search_actor_director(
     spark: SparkSession, folder: str, actor: str = R.PRESET_ACTOR, director: str = R.PRESET_DIRECTOR
 ) -> DataFrame:
+    """Films featuring ``actor`` and directed by ``director``, shortest first."""
     return search.search_actor_director(_clean(spark, folder), actor, director)
 
 
@@ -173,10 +194,12 @@ def search_movies(
     descending: bool = True,
     nulls_first: bool = False,
 ) -> DataFrame:
+    """Films matching every (column, substring) condition, in the asked order."""
     return search.search_movies(_clean(spark, folder), list(conditions), order_by, descending, nulls_first)
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean films and the matches of the two preset searches."""
     return R.row_counts(_clean(spark, folder))
 
 
@@ -184,18 +207,22 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def franchise_vs_standalone(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchise versus standalone films, with the exact lower median ROI."""
     return aggregates.franchise_vs_standalone(_clean(spark, folder))
 
 
 def approx_franchise_vs_standalone(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchise versus standalone films, with an approximate median ROI."""
     return aggregates.approx_franchise_vs_standalone(_clean(spark, folder))
 
 
 def successful_franchises(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchises by total revenue."""
     return aggregates.successful_franchises(_clean(spark, folder))
 
 
 def successful_directors(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors and directing teams by total revenue."""
     return aggregates.successful_directors(_clean(spark, folder))
 
 
@@ -205,22 +232,27 @@ def successful_actors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roi_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean unrounded ROI and film count per genre."""
     return aggregates.roi_by_genre(_clean(spark, folder))
 
 
 def yearly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and mean revenue and film count per release year."""
     return aggregates.yearly_trends(_clean(spark, folder))
 
 
 def genre_yearly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Film count, total and mean revenue per genre and release year."""
     return aggregates.genre_yearly_trends(_clean(spark, folder))
 
 
 def yearly_franchise_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release year, franchise versus standalone films and revenue."""
     return aggregates.yearly_franchise_share(_clean(spark, folder))
 
 
 def segment_metrics_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The franchise versus standalone metrics, one row per metric."""
     return aggregates.segment_metrics_long(_clean(spark, folder))
 
 
@@ -228,30 +260,37 @@ def segment_metrics_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def budget_revenue_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The budget-revenue scatter points."""
     return charts.budget_revenue_points(_clean(spark, folder))
 
 
 def budget_revenue_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of revenue on budget."""
     return charts.budget_revenue_fit(charts.budget_revenue_points(_clean(spark, folder)))
 
 
 def budget_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted revenue at 100 evenly spaced budgets."""
     return charts.budget_revenue_trend(charts.budget_revenue_points(_clean(spark, folder)))
 
 
 def budget_revenue_fit_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue-on-budget line fitted per genre."""
     return charts.budget_revenue_fit_by_genre(_clean(spark, folder))
 
 
 def top_revenue_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest-revenue scatter points with short labels."""
     return charts.top_revenue_labels(charts.budget_revenue_points(_clean(spark, folder)))
 
 
 def popularity_rating_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity against rating, with vote-weighted point sizes."""
     return charts.popularity_rating_points(_clean(spark, folder))
 
 
 def top_popularity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 most popular scatter points with short labels."""
     return charts.top_popularity_labels(charts.popularity_rating_points(_clean(spark, folder)))
 
 
@@ -284,39 +323,47 @@ def _fetch_inputs(spark: SparkSession, folder: str):
 
 
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetch request classified by how its attempts ended."""
     requests, attempts, cat = _fetch_inputs(spark, folder)
     return fetch_log.fetch_outcomes(requests, attempts, cat.landed)
 
 
 def fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch run: requested, successful, failed and pending keys."""
     return fetch_log.fetch_summary(fetch_outcomes(spark, folder))
 
 
 def fetch_run_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch run: attempts, time span, request rate, timeouts and throttles."""
     return fetch_log.fetch_run_timing(tables.fetch_attempts(spark, folder), tables.movie_requests(spark, folder))
 
 
 def resume_fetch_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests still to fetch after a stopped run, with their next attempt number."""
     requests, attempts, cat = _fetch_inputs(spark, folder)
     outcomes = fetch_log.fetch_outcomes(requests, attempts, cat.landed)
     return fetch_log.resume_fetch_keys(outcomes, requests)
 
 
 def retry_failed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Film keys whose latest finished fetch failed in a retryable way."""
     requests, attempts, cat = _fetch_inputs(spark, folder)
     outcomes = fetch_log.fetch_outcomes(requests, attempts, cat.landed)
     return fetch_log.retry_failed_keys(outcomes, requests)
 
 
 def retry_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every retry's waited gap against the gap the fetch policy demands."""
     return fetch_log.retry_gap_audit(tables.fetch_attempts(spark, folder))
 
 
 def fetch_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate response-time quantiles per response kind."""
     return fetch_log.fetch_latency_quantiles(tables.fetch_attempts(spark, folder))
 
 
 def unfetched_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid requested film keys without a readable landed document."""
     cat = Catalogue.from_folder(spark, folder)
     return fetch_log.unfetched_keys(tables.movie_requests(spark, folder), cat.parsed)
 
