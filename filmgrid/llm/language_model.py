@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from filmgrid.workspace import land
 ORDER = 2
 COMMON_SHARE = 2.0**-15
 BLOCK_TOKENS = 1 << 22
+PART_TOKENS = 1 << 19
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 
@@ -84,14 +86,15 @@ def good_turing(counts: dict[int, int]) -> np.ndarray:
 def _cut_blocks(block_tokens: int):
     """Blocks of whole texts: token numbers by text, and the distinct words, frequent ones first."""
 
-    def block(number: int, parts: list[tuple]) -> pa.RecordBatch:
-        ids, *rest = zip(*parts, strict=True)
-        ids, (held, lengths, hashes) = pa.concat_arrays(ids), (np.concatenate(x) for x in rest)
-        words, token, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
+    def pack(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        ids, held, lengths, hashes, tokens, counts = zip(*parts, strict=True)
+        ids, held, lengths = pa.concat_arrays(ids), np.concatenate(held), np.concatenate(lengths)
+        words, number_of = np.unique(np.concatenate(hashes), return_inverse=True)
+        order = np.argsort(-np.bincount(number_of, weights=np.concatenate(counts)), kind="stable")
         place = np.empty(len(order), np.uint32)
         place[order] = np.arange(len(order), dtype=np.uint32)
-        token = place[token]
+        starts = np.cumsum([0, *map(len, hashes)])
+        token = np.concatenate([place[number_of[a : a + len(h)]][t] for a, h, t in zip(starts, hashes, tokens)])
         trained = np.bincount(token[np.repeat(~held, lengths)], minlength=len(words)).astype(np.int32)
         columns = [pa.array([number]), _one(ids), _one(pa.array(held)), _one(pa.array(lengths.astype(np.int32))),
                    _one(pa.array(words[order].view(np.int64))), _one(pa.array(trained)),
@@ -106,13 +109,15 @@ def _cut_blocks(block_tokens: int):
             for low, high, data, offsets in W.slices(batch.column(1)):
                 words = W.find_words(data, offsets, W.SPACED)
                 hashes = np.insert(words.hashes, words.first[1:], END)
-                parts.append((batch.column(0).slice(low, high - low), held[low:high], np.diff(words.first) + 1, hashes))
+                distinct, token, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+                parts.append((batch.column(0).slice(low, high - low), held[low:high], np.diff(words.first) + 1,
+                              distinct, token.astype(np.uint32), counts))
                 size += len(hashes)
                 if size >= block_tokens:
-                    yield block(number, parts)
+                    yield pack(number, parts)
                     number, parts, size = number + 1, [], 0
         if parts:
-            yield block(number, parts)
+            yield pack(number, parts)
 
     return run
 
@@ -121,28 +126,36 @@ def _one(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-class BlockTokens(NamedTuple):
-    """Tokens of a block with a start before each text: word numbers (-1: start), classes, places in the text."""
+class PartTokens(NamedTuple):
+    """Tokens of some texts of a block, with a start before each: word numbers (-1: start), classes, places in the text."""
 
     words: np.ndarray
     classes: np.ndarray
     place: np.ndarray
     lengths: np.ndarray
-
-
-def _tokens(row: dict, common: np.ndarray) -> BlockTokens:
-    low, high = (np.frombuffer(row[c], np.uint16).astype(np.int64) for c in ("low", "high"))
-    hashes = np.array(row["words"], np.int64).view(np.uint64)
-    known = np.isin(hashes, common)
-    lengths = np.array(row["lengths"], np.int64)
-    starts = np.cumsum(lengths) - lengths
-    words = np.insert(low + (high << 16), starts, -1)
-    classes = np.append(np.where(known, hashes, RARE), START)[words]
-    place = np.arange(len(words)) - np.repeat(starts + np.arange(len(lengths)), lengths + 1)
-    return BlockTokens(words, classes, place, lengths)
-
-
-def _grams(tokens: BlockTokens, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    held_out: np.ndarray
+
+
+def _parts(block: pa.RecordBatch | pa.Table, common: np.ndarray) -> Iterator[PartTokens]:
+    """Tokens of the only row of ``block``, some ``PART_TOKENS`` at a time, so that few are unpacked at once."""
+    low, high = (np.frombuffer(block[c][0].as_buffer(), np.uint16) for c in ("low", "high"))
+    words, lengths, held = (block[c][0].values.to_numpy(zero_copy_only=False) for c in ("words", "lengths", "held_out"))
+    classes = np.append(np.where(np.isin(words.view(np.uint64), common), words.view(np.uint64), RARE), START)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    first = 0
+    while first < len(lengths):
+        at = int(ends[first]) - int(lengths[first])
+        last = int(np.searchsorted(ends, at + PART_TOKENS)) + 1
+        own = lengths[first:last].astype(np.int64)
+        tokens = low[at : at + own.sum()] + (high[at : at + own.sum()].astype(np.int32) << 16)
+        starts = np.cumsum(own) - own
+        numbers = np.insert(tokens, starts, -1)
+        place = np.arange(len(numbers)) - np.repeat(starts + np.arange(len(own)), own + 1)
+        yield PartTokens(numbers, classes[numbers], place, own, held[first:last])
+        first = last
+
+
+def _grams(tokens: PartTokens, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each n up to ``order``: keys of the n-grams that end at each token, and which tokens have one."""
     keys = W.mix(tokens.classes)
     yield 1, keys, np.ones(len(keys), dtype=bool)
@@ -156,73 +169,111 @@ def _grams(tokens: BlockTokens, order: int) -> Iterator[tuple[int, np.ndarray, n
 _GRAM = "block long, size int, key long, context long, suffix long, trained int"
 
 
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    """Rows of (key, context, suffix, count) with equal keys as one, counts added."""
+    grams = grams[:, np.argsort(grams[0])]
+    first = np.flatnonzero(np.append(True, grams[0][1:] != grams[0][:-1])[: grams.shape[1]])
+    out = grams[:, first]
+    if len(first):
+        out[3] = np.add.reduceat(grams[3], first)
+    return out
+
+
 def _list_grams(shared, order: int):
     """Each block's distinct n-grams with their counts in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                tokens = _tokens(row, shared.value.common)
-                trains = np.repeat(~np.array(row["held_out"], bool), tokens.lengths + 1)
-                shorter = None
-                for n, keys, whole in _grams(tokens, order):
-                    at = np.flatnonzero(whole)
-                    key, first, number = np.unique(keys[at], return_index=True, return_inverse=True)
-                    counts = np.bincount(number[trains[at]], minlength=len(key)).astype(np.int32)
-                    last = at[first]
-                    links = [np.zeros(len(key), np.uint64)] * 2 if n == 1 else [shorter[last - 1], shorter[last]]
-                    shorter = keys
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1)
+                found = {n: np.zeros((4, 0), np.uint64) for n in range(1, order + 1)}
+                for tokens in _parts(block, shared.value.common):
+                    trains = np.repeat(~tokens.held_out, tokens.lengths + 1).astype(np.uint64)
+                    shorter = np.zeros(len(trains), np.uint64)
+                    for n, keys, whole in _grams(tokens, order):
+                        at = np.flatnonzero(whole)
+                        links = [shorter[at - 1], shorter[at]] if n > 1 else [shorter, shorter]
+                        own = _distinct(np.stack([keys[at], *links, trains[at]]))
+                        found[n] = _distinct(np.concatenate([found[n], own], axis=1))
+                        shorter = keys
+                for n, grams in found.items():
+                    grams, size = grams.view(np.int64), grams.shape[1]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(key), row["block"])), pa.array(np.full(len(key), n, np.int32)),
-                         *[pa.array(x.view(np.int64)) for x in (key, *links)], pa.array(counts)],
+                        [pa.array(np.full(size, block["block"][0].as_py())), pa.array(np.full(size, n, np.int32)),
+                         *[pa.array(x) for x in grams[:3]], pa.array(grams[3].astype(np.int32))],
                         names=["block", "size", "key", "context", "suffix", "trained"],
                     )
 
     return run
 
 
+class Answers(NamedTuple):
+    """Probabilities and backoff weights of n-grams, by ascending key; 0 where there is none."""
+
+    keys: np.ndarray
+    p: np.ndarray
+    backoff: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability and weight of each key as log10; NaN for a probability and 0 for a weight that is not listed."""
+        if not len(self.keys):
+            return np.full(len(keys), np.nan), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[at] == keys
+        return np.where(hit, self.p[at], np.nan), np.where(hit, self.backoff[at], 0.0)
+
+
+def _answers(table: pa.Table, size: int) -> Answers:
+    table = table.filter(pc.equal(table["size"], size))
+    keys, p, backoff = (table[c].to_numpy() for c in ("key", "p", "backoff"))
+    order = np.argsort(keys.view(np.uint64))
+    p, backoff = p[order], backoff[order]
+    return Answers(
+        keys.view(np.uint64)[order],
+        np.log10(p, out=np.full(len(p), np.nan), where=p > 0),
+        np.log10(backoff, out=np.zeros(len(p)), where=backoff > 0),
+    )
+
+
 def _score_block(shared, order: int):
     """Scores of a block's texts from the counts and n-grams that it asked for."""
 
-    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        singles = shared.value
-        row = blocks.to_pylist()[0]
-        tokens = _tokens(row, singles.common)
-        size = answers["size"].to_numpy()
-        key, p, backoff = (answers[c].to_numpy() for c in ("key", "p", "backoff"))
-        counts = np.zeros(len(row["words"]) + 1, np.int64)  # the last place stands for starts
-        counts[key[size == 0]] = p[size == 0]
-        own = singles.probability(counts)
-        rare = ~np.isin(np.array(row["words"], np.int64).view(np.uint64), singles.common)
-        in_class = np.append(np.where(rare, np.log10(own[:-1] / singles.rare_p), 0.0), 0.0)
-        score = np.where(np.append(rare, False), np.log10(singles.rare_p), np.log10(own))[tokens.words]
-        before = None
-        for n, keys, whole in _grams(tokens, order):
-            rows = np.flatnonzero(size == n)
-            rows = rows[np.argsort(key[rows].view(np.uint64))]
-            listed = key[rows].view(np.uint64)
-            at = np.minimum(np.searchsorted(listed, keys), max(len(rows) - 1, 0))
-            hit = listed[at] == keys if len(rows) else np.zeros(len(keys), bool)
-            found = [np.where(hit, x[rows][at], 0.0) if len(rows) else np.zeros(len(keys)) for x in (p, backoff)]
-            if n > 1:
-                weight = np.concatenate([[0.0], before[:-1]])
-                seen = found[0] > 0
-                longer = np.where(seen, np.log10(np.where(seen, found[0], 1)), score + weight)
-                score = np.where(whole, longer, score)
-            before = np.where(found[1] > 0, np.log10(np.where(found[1] > 0, found[1], 1)), 0.0)
-        score = np.where(tokens.words < 0, 0.0, score + in_class[tokens.words])
-        base = np.log10((counts + 1) / (singles.tokens + singles.distinct + 1))[tokens.words]
-        base[tokens.words < 0] = 0
-        known = (counts > 0)[tokens.words] & (tokens.words >= 0)
-        first = np.flatnonzero(tokens.words < 0)
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        singles, block = shared.value, block.combine_chunks()
+        words = block["words"][0].values.to_numpy().view(np.uint64)
+        counts = np.zeros(len(words) + 1, np.int64)  # the last place stands for starts
+        own = answers.filter(pc.equal(answers["size"], 0))
+        counts[own["key"].to_numpy()] = own["p"].to_numpy()
+        listed = {n: _answers(answers, n) for n in range(1, order + 1)}
+        single = np.log10(singles.probability(counts))
+        rare = np.append(~np.isin(words, singles.common), False)
+        in_class = np.where(rare, single - np.log10(singles.rare_p), 0.0)
+        of_class = np.where(rare, np.log10(singles.rare_p), single)
+        base = np.log10((counts + 1) / (singles.tokens + singles.distinct + 1))
+        for values in (in_class, base):
+            values[-1] = 0
+        sums = []
+        for tokens in _parts(block, singles.common):
+            score, weight = of_class[tokens.words], None
+            for n, keys, whole in _grams(tokens, order):
+                p, backoff = listed[n].find(keys)
+                if n > 1:
+                    longer = np.where(np.isnan(p), score + np.append(0.0, weight[:-1]), p)
+                    score = np.where(whole, longer, score)
+                weight = backoff
+            score = np.where(tokens.words < 0, 0.0, score + in_class[tokens.words])
+            first = np.flatnonzero(tokens.words < 0)
+            known = (counts > 0)[tokens.words].astype(np.int64)
+            sums.append([tokens.lengths, *(np.add.reduceat(x, first) for x in (known, base[tokens.words], score))])
+        n_tokens, n_known, base_score, score = (np.concatenate(x) for x in zip(*sums, strict=True))
         return pa.table({
-            "doc_id": pa.array(row["doc_ids"], pa.int64()),
-            "held_out": pa.array(row["held_out"]),
-            "n_tokens": tokens.lengths,
-            "n_known": np.add.reduceat(known.astype(np.int64), first),
-            "train_tokens": np.full(len(first), singles.tokens),
-            "base_score": np.add.reduceat(base, first),
-            "score": np.add.reduceat(score, first),
+            "doc_id": block["doc_ids"][0].values,
+            "held_out": block["held_out"][0].values,
+            "n_tokens": n_tokens,
+            "n_known": n_known,
+            "train_tokens": np.full(len(score), singles.tokens),
+            "base_score": base_score,
+            "score": score,
         })
 
     return run
