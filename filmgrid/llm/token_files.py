@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 18
 SLICE_BYTES = 1 << 22
-#: Distinct pieces a task remembers before it starts anew.
-REMEMBERED_PIECES = 1 << 20
+#: Distinct pieces a process remembers before it starts anew.
+REMEMBERED_PIECES = 3 << 20
 BLOCK_SCHEMA = (
     "shard int, block int, start long, bits int, doc_ids array<long>, lengths array<long>, packed binary"
 )
@@ -98,8 +99,7 @@ class PieceEncoder:
         self.bytes = np.zeros(size, dtype=np.int64)
         for token, number in self.tokenizer.get_vocab(with_added_tokens=True).items():
             self.bytes[number] = len(token)  # byte-level vocabularies write each byte as one character
-        self.hashes, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self._forget()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive texts, and the number of ids of each text."""
@@ -112,7 +112,7 @@ class PieceEncoder:
         at = self._known(hashes)
         if (new := np.flatnonzero(at < 0)).size:
             if len(self.hashes) + len(new) > REMEMBERED_PIECES:
-                self.__init_memory()
+                self._forget()
                 new = np.arange(len(hashes))
             self._learn(data, hashes[new], starts[first[new]], ends[first[new]])
             at = self._known(hashes)
@@ -121,7 +121,7 @@ class PieceEncoder:
         counts = np.diff(total[np.searchsorted(starts, offsets)])
         return self.ids[_ragged(self.starts[at][piece], lengths)], counts
 
-    def __init_memory(self) -> None:
+    def _forget(self) -> None:
         self.hashes, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -159,9 +159,15 @@ class PieceEncoder:
         self.lengths = np.concatenate([self.lengths, lengths])[sort]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder per Python process, so that later tasks know the pieces of earlier ones."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _write_blocks(tokenizer_json: str, end_id: int, block_ids: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         bits = max(1, int(max(len(encoder.bytes) - 1, end_id)).bit_length())
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
