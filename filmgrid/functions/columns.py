@@ -51,9 +51,19 @@ def directors(crew: Column | str, job: str = "Director") -> Column:
     return F.nullif(F.array_join(F.transform(chosen, lambda m: m["name"]), SEP), F.lit(""))
 
 
+#: A decimal number, with or without an exponent, between spaces.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+#: Amounts below this are summed exactly; larger ones are added as floating-point numbers.
+EXACT_BELOW = 1e12
+
+
+def _is_exact(c: Column) -> Column:
+    return F.abs(c) < EXACT_BELOW
+
+
 def double_or_null(text: Column | str) -> Column:
     """Text to double; invalid text, NaN and infinities give NULL."""
-    d = _col(text).try_cast("double")
+    d = F.when(_col(text).cast("string").rlike(NUMBER), _col(text).try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
@@ -93,7 +103,10 @@ def label(title: Column | str, width: int = 15) -> Column:
 
 def money_sum(c: Column | str) -> Column:
     """Exact sum of 2-decimal amounts (as DECIMAL, so partitioning cannot change it)."""
-    return F.sum(_col(c).cast("decimal(38,2)")).cast("double")
+    value = _col(c)
+    exact = F.sum(F.when(_is_exact(value), value).cast("decimal(18,2)")).cast("double")
+    large = F.sum(F.when(~_is_exact(value), value))
+    return F.coalesce(exact + large, exact, large)
 
 
 def money_mean_half_up(c: Column | str) -> Column:
@@ -103,12 +116,14 @@ def money_mean_half_up(c: Column | str) -> Column:
     done with integer arithmetic, so no floating-point summation order can flip
     a digit.  NULL when there are no values.
     """
-    cents = F.sum(F.round(_col(c) * 100).cast("long"))
+    value = _col(c)
+    cents = F.sum(F.when(_is_exact(value), F.round(value * 100)).cast("long"))
     k = F.count(_col(c))
     a = F.abs(cents) * 2 + k
     b = k * 2
     rounded = (a - F.pmod(a, b)) / b
-    return F.when(k > 0, F.signum(cents) * rounded / F.lit(100.0))
+    exact = F.when(k > 0, F.signum(cents) * rounded / F.lit(100.0))
+    return F.when(F.max(F.abs(value)) >= EXACT_BELOW, F.round(F.avg(value), 2)).otherwise(exact)
 
 
 def mean_half_up(c: Column | str, digits: int = 2) -> Column:
@@ -118,4 +133,6 @@ def mean_half_up(c: Column | str, digits: int = 2) -> Column:
     that lies exactly on a half (5.945) rounds up whatever the summation order;
     a floating-point mean can land just below it.
     """
-    return F.round(F.avg(_col(c).cast("decimal(38,10)")), digits).cast("double")
+    value = _col(c)
+    exact = F.round(F.avg(F.when(_is_exact(value), value).cast("decimal(38,10)")), digits).cast("double")
+    return F.when(F.max(F.abs(value)) >= EXACT_BELOW, F.round(F.avg(value), digits)).otherwise(exact)

@@ -61,16 +61,18 @@ def collection_completeness(values: DataFrame, clean: DataFrame) -> DataFrame:
 
     seen_films counts distinct film ids of parsed documents naming the
     collection (released or not, valid or not, any copy); clean_films counts
-    the clean table's films in it; missing_films is the difference, i.e. the
-    franchise members that were dropped as unreleased or invalid.  Two grouped
-    aggregates joined on the (small) collection key.
+    the clean table's films in it; missing_films counts the seen films that are
+    nowhere in the clean table, i.e. those dropped as unreleased or invalid.
     """
-    seen = (
+    members = (
         values.where(F.col("belongs_to_collection").isNotNull() & F.col("id").isNotNull())
         .select("belongs_to_collection", "id")
         .distinct()
+    )
+    seen = (
+        members.join(clean.select("id", F.lit(True).alias("is_clean")), "id", "left")
         .groupBy("belongs_to_collection")
-        .agg(F.count(F.lit(1)).alias("seen_films"))
+        .agg(F.count(F.lit(1)).alias("seen_films"), F.count_if(F.col("is_clean").isNull()).alias("missing_films"))
     )
     kept = (
         clean.where(F.col("belongs_to_collection").isNotNull())
@@ -83,7 +85,7 @@ def collection_completeness(values: DataFrame, clean: DataFrame) -> DataFrame:
             "belongs_to_collection",
             "seen_films",
             F.coalesce("clean_films", F.lit(0)).alias("clean_films"),
-            (F.col("seen_films") - F.coalesce("clean_films", F.lit(0))).alias("missing_films"),
+            "missing_films",
         )
         .orderBy(F.col("missing_films").desc(), "belongs_to_collection")
     )
@@ -106,14 +108,16 @@ GROUP BY 1 ORDER BY 1
 """
 COLLECTION_COMPLETENESS_SQL = """
 WITH seen AS (
-    SELECT belongs_to_collection, count(DISTINCT id) AS seen_films FROM clean_values
+    SELECT belongs_to_collection, count(DISTINCT id) AS seen_films,
+           count(DISTINCT id) FILTER (WHERE id NOT IN (SELECT id FROM clean_movies)) AS missing_films
+    FROM clean_values
     WHERE belongs_to_collection IS NOT NULL AND id IS NOT NULL GROUP BY 1
 ), kept AS (
     SELECT belongs_to_collection, count(*) AS clean_films FROM clean_movies
     WHERE belongs_to_collection IS NOT NULL GROUP BY 1
 )
 SELECT s.belongs_to_collection, s.seen_films, coalesce(k.clean_films, 0) AS clean_films,
-       s.seen_films - coalesce(k.clean_films, 0) AS missing_films
+       s.missing_films
 FROM seen s LEFT JOIN kept k USING (belongs_to_collection)
 ORDER BY missing_films DESC, belongs_to_collection
 """

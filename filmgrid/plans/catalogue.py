@@ -8,10 +8,10 @@ tables, so analyses never re-parse JSON or re-run the de-duplication.
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmgrid.operators.cleaning import clean_movies, clean_values, latest_movies
 from filmgrid.operators.flatten import flatten_documents
@@ -42,7 +42,8 @@ class Catalogue:
         session reads one materialised clean table.
         """
         docs = tables.movie_docs(spark, folder)
-        files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = docs.select(F.xxhash64(file).alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
         key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"), root, files)
         cached = _SESSION_CATALOGUES.get(key)
         if cached is None:

@@ -299,12 +299,12 @@ def top_popularity_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def analysis_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the fifteen analyses, all over one clean table built once."""
-    return R.analysis_sizes(_clean(spark, folder))
+    return R.land_results(R.analysis_results(_clean(spark, folder)))
 
 
 def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the nine chart tables, all over one clean table built once."""
-    return R.chart_sizes(_clean(spark, folder))
+    return R.land_results(R.chart_results(_clean(spark, folder)))
 
 
 def write_results(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -376,8 +376,8 @@ def unfetched_keys(spark: SparkSession, folder: str) -> DataFrame:
 def full_run(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Fetch log -> landed documents -> clean table -> analyses and charts -> written outputs.
 
-    The landed documents are the fetch's output; when none of them is
-    readable the run stops after the fetch summary.  Returns one row per
+    The landed documents are the fetch's output; when no request was fetched
+    successfully the run stops after the fetch summary.  Returns one row per
     written (result, format) with its row count, plus the fetch summary as
     ('fetch_summary', 'parquet', runs).
     """
@@ -385,7 +385,7 @@ def full_run(spark: SparkSession, folder: str, output_root: str | None = None) -
     root = output_root or new_location(spark, "full_run")
     summary = fetch_log.fetch_summary(fetch_log.fetch_outcomes(requests, attempts, cat.landed))
     report = sinks.write_results(spark, {"fetch_summary": summary}, root)
-    if not sinks.nonempty(cat.parsed):
+    if not summary.agg(F.sum("successful")).first()[0]:
         return report
     clean = cat.clean
     everything = {"clean_movies": clean, **R.analysis_results(clean), **R.chart_results(clean)}

@@ -1,19 +1,20 @@
 """The named result sets over one clean film table.
 
 ``analysis_results`` and ``chart_results`` return lazily planned DataFrames
-over the same (landed) clean table; ``analysis_sizes`` and ``chart_sizes``
-report each result's row count from one aggregate pass, so no rows are
-collected to the driver.
+over the same (landed) clean table; ``land_results`` computes them, writes each
+as a table and reports the rows written, so no rows are collected to the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmgrid.operators import aggregates, charts, ranking, search
-from filmgrid.operators.charts import LABELLED_POINTS, TREND_POINTS
-from filmgrid.operators.measures import ROI_BUDGET_FLOOR_MUSD, genre_names, profit_column, roi_rounded_column
+from filmgrid.workspace import land
 
 # Preset search terms for this catalogue's two named searches.
 PRESET_ACTOR = "Mira Kostelund"
@@ -107,75 +108,13 @@ def row_counts(clean: DataFrame, actor: str = PRESET_ACTOR, director: str = PRES
     )
 
 
-def _capped(eligible: Column, n: int) -> Column:
-    return F.least(F.count_if(eligible), F.lit(n)).cast("long")
-
-
-def analysis_sizes(
-    clean: DataFrame, n: int = ranking.DEFAULT_N, actor: str = PRESET_ACTOR, director: str = PRESET_DIRECTOR
-) -> DataFrame:
-    """(result, row_count) of the fifteen analyses from one aggregate over the clean table.
-
-    A top-n ranking has min(n, eligible rows) rows, a search one row per match,
-    the segment comparison always two, and a leaderboard one row per distinct
-    key; so every size comes out of a single pass instead of fifteen plans.
-    """
-    c = F.col
-
-    def has(name: str) -> Column:
-        return c(name).isNotNull()
-
-    profit = profit_column().isNotNull()
-    roi = (c("budget_musd") >= ROI_BUDGET_FLOOR_MUSD) & roi_rounded_column().isNotNull()
-    rated = (c("vote_count") >= ranking.MIN_VOTES_FOR_RATING) & has("vote_average")
-    sizes = {
-        "highest_revenue": _capped(has("revenue_musd"), n),
-        "highest_budget": _capped(has("budget_musd"), n),
-        "highest_profit": _capped(profit, n),
-        "lowest_profit": _capped(profit, n),
-        "highest_roi": _capped(roi, n),
-        "lowest_roi": _capped(roi, n),
-        "most_voted": _capped(has("vote_count"), n),
-        "highest_rated": _capped(rated, n),
-        "lowest_rated": _capped(rated, n),
-        "most_popular": _capped(has("popularity"), n),
-        "search_genres_actor": F.count_if(_all_contain(search.genres_actor_condition(actor))),
-        "search_actor_director": F.count_if(_all_contain([("cast", actor), ("director", director)])),
-        "franchise_vs_standalone": F.lit(len(aggregates.SEGMENTS)).cast("long"),
-        "successful_franchises": F.count_distinct("belongs_to_collection"),
-        "successful_directors": F.count_distinct("director"),
-    }
-    return _long(clean.agg(*[v.cast("long").alias(k) for k, v in sizes.items()]), list(sizes))
-
-
-def chart_sizes(clean: DataFrame) -> DataFrame:
-    """(result, row_count) of the nine chart tables from two small aggregates."""
-    c = F.col
-    scatter = c("title").isNotNull() & c("budget_musd").isNotNull() & c("revenue_musd").isNotNull()
-    pop = (
-        c("title").isNotNull() & c("popularity").isNotNull() & c("vote_average").isNotNull() & c("vote_count").isNotNull()
-    )
-    budget = F.when(scatter, c("budget_musd"))
-    points = F.count_if(scatter)
-    sizes = {
-        "budget_revenue_points": points,
-        "budget_revenue_fit": F.lit(1),
-        "budget_revenue_trend": F.when(F.min(budget) < F.max(budget), F.lit(TREND_POINTS)).otherwise(F.lit(0)),
-        "top_revenue_labels": F.least(points, F.lit(LABELLED_POINTS)),
-        "popularity_rating_points": F.count_if(pop),
-        "top_popularity_labels": F.least(F.count_if(pop), F.lit(LABELLED_POINTS)),
-        "segment_metrics_long": F.lit(len(aggregates.SEGMENT_METRICS)),
-        "yearly_trends": F.count_distinct(F.year("release_date")),
-    }
-    main = _long(clean.agg(*[v.cast("long").alias(k) for k, v in sizes.items()]), list(sizes))
-    genres = (
-        clean.select(F.explode(genre_names()).alias("genre"))
-        .agg(F.count_distinct("genre").alias("row_count"))
-        .select(F.lit("roi_by_genre").alias("result"), "row_count")
-    )
-    return main.unionByName(genres)
+def land_results(results: Mapping[str, DataFrame], concurrency: int = 4) -> DataFrame:
+    """Compute and land every named result; returns (result, row_count) of the tables written."""
 
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        return item[0], land(item[1], item[0]).count()
 
-def _long(wide: DataFrame, names: list[str]) -> DataFrame:
-    rows = [F.struct(F.lit(name).alias("result"), F.col(name).alias("row_count")) for name in names]
-    return wide.select(F.inline(F.array(*rows)))
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        sizes = list(pool.map(write, results.items()))
+    spark = next(iter(results.values())).sparkSession
+    return spark.createDataFrame(sizes, "result string, row_count bigint")

@@ -10,17 +10,10 @@ from filmgrid.sources import tables
 from filmgrid.streaming import jobs as sj
 from filmgrid.workspace import new_location
 
-# Files per micro-batch when a landed table is replayed as a stream.
-FILES_PER_BATCH = 1
-
 
 def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
+    """Stream one landed table, whether it is a single file or a folder of part files."""
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 def stream_land_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,9 @@ def typed_fields(v: Column) -> list[Column]:
     return cols
 
 
+END_MARK = "~end"
+
+
 def parse_bodies(docs: DataFrame) -> DataFrame:
     """Parse every landed row once; keep typed fields and a quarantine reason.
 
@@ -90,13 +93,18 @@ def parse_bodies(docs: DataFrame) -> DataFrame:
         "fetched_at",
         "attempt_id",
         "body",
-        F.explode(F.array(F.try_parse_json("body"))).alias("v"),
+        F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]'))))).alias("whole"),
     )
+    # In a list closed by a mark, a body with anything after its first value moves the mark.
+    one_value = F.coalesce(F.try_variant_get("whole", "$[1]", "string") == END_MARK, F.lit(False)) & (
+        F.try_variant_get("whole", "$[2]", "string").isNull()
+    )
+    parsed = parsed.withColumn("v", F.try_variant_get("whole", "$[0]", "variant"))
     # A body that parsed is an object exactly when its first non-blank character is '{'.
     starts_object = F.col("body").rlike(r"^[ \t\r\n]*\{")
     reason = (
         F.when(F.col("body").isNull(), F.lit(NULL_BODY))
-        .when(F.col("v").isNull(), F.lit(NOT_JSON))
+        .when(~one_value, F.lit(NOT_JSON))
         .when(~starts_object, F.lit(NOT_OBJECT))
     )
     fields = typed_fields(F.col("v"))
@@ -123,24 +131,9 @@ def one_row_per_doc(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def spread_for_parsing(docs: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
-
-    A large landing has many file splits and is parsed where it is read; only
-    an input with fewer splits than the cluster has cores (one big file, say)
-    is first spread by doc_id, which costs one shuffle of a small input.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        # Spread by doc_id, so that the later removal of copies finds the rows
-        # already placed by key and needs no second shuffle.
-        return docs.repartition(cores, "doc_id")
-    return docs
-
-
 def land_parsed(docs: DataFrame, root: str | None = None) -> DataFrame:
     """Parse, drop copies and land the result as Parquet; returns the landed table."""
-    return land(one_row_per_doc(parse_bodies(spread_for_parsing(docs))), "parsed_documents", root)
+    return land(one_row_per_doc(parse_bodies(docs)), "parsed_documents", root)
 
 
 def load_documents(landed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ is supplied by the caller and never appears in a result column.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
 import urllib.error
@@ -173,6 +174,8 @@ def http_transport(base_url: str, api_key: str, timeout_s: float = 10.0) -> Tran
             if isinstance(e.reason, TimeoutError):
                 raise FetchTimeout(str(e)) from None
             raise FetchConnectionError(type(e.reason).__name__) from None
+        except (OSError, http.client.HTTPException) as e:  # dropped while answering
+            raise FetchConnectionError(type(e).__name__) from None
 
     return send
 

@@ -72,7 +72,7 @@ def land_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = documents.parse_bodies(documents.spread_for_parsing(batch))
+        parsed = documents.parse_bodies(batch)
         landed = land(parsed, "stream_batch", folders.table("_staging"))
         landed.where(F.col("reason").isNull()).write.mode("overwrite").parquet(
             batch_folder(folders.table("parsed"), batch_id)
@@ -104,7 +104,7 @@ def landed_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # ------------------------------------------------------------ current film table
 
 def _batch_values(batch: DataFrame) -> DataFrame:
-    parsed = documents.load_documents(documents.parse_bodies(documents.spread_for_parsing(batch)))
+    parsed = documents.load_documents(documents.parse_bodies(batch))
     return clean_values(flatten_documents(parsed))
 
 

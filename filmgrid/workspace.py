@@ -48,5 +48,5 @@ def new_location(spark: SparkSession, name: str, root: str | None = None) -> str
 def land(df: DataFrame, name: str, root: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the re-read table."""
     path = new_location(df.sparkSession, name, root)
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
