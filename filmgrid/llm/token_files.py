@@ -42,9 +42,9 @@ from filmgrid.workspace import new_location
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 18
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 #: Distinct pieces a process remembers before it starts anew.
-REMEMBERED_PIECES = 3 << 20
+REMEMBERED_PIECES = 1 << 21
 BLOCK_SCHEMA = (
     "shard int, block int, start long, bits int, doc_ids array<long>, lengths array<long>, packed binary"
 )
@@ -153,7 +153,7 @@ class PieceEncoder:
         begin = np.cumsum(lengths) - lengths + len(self.ids)
         self.ids = np.concatenate([self.ids, *ids])
         hashes = np.concatenate([self.hashes, hashes[order]])
-        sort = np.argsort(hashes)
+        sort = np.argsort(hashes, kind="stable")
         self.hashes = hashes[sort]
         self.starts = np.concatenate([self.starts, begin])[sort]
         self.lengths = np.concatenate([self.lengths, lengths])[sort]
