@@ -9,8 +9,9 @@ threshold, and linked documents form a group.  Links are found by parity sketche
 * Sizes are cut into bands.  Within a band the threshold allows at most some
   number d of unshared shingles.  Shingles are dealt into more than d blocks,
   and the XOR of a block's hashes is its key: of similar documents at least one
-  key is equal.  Only the d + 1 fullest blocks are used, as a block with few
-  shingles says little.
+  key is equal.  A document uses only its fullest blocks, as a block with few
+  shingles says little: one more than the shingles that it and a partner of the
+  largest allowed size may not share.
 * Documents with an equal key are compared: first their sizes and sketches,
   then their whole sets.
 
@@ -36,7 +37,7 @@ from filmgrid.workspace import land
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
 SKETCH_LONGS = 16
-BAND_GROWTH = 1.5
+BAND_GROWTH = 2
 SPARE_BLOCKS = 0.25
 ID_SLOTS = 1 << 20
 
@@ -97,7 +98,10 @@ def band_keys(
     keys = W.mix(keys ^ W.mix(block + np.uint64(band << 32)))
     # The order depends on a block's contents alone, so both documents of a pair rank an equal block alike.
     ranked = np.lexsort((keys.reshape(-1, blocks), -fill.reshape(-1, blocks)), axis=1)[:, : unshared + 1]
-    return np.take_along_axis(keys.reshape(-1, blocks), ranked, 1).ravel(), np.repeat(texts, unshared + 1)
+    # At most this many blocks differ between a text and a partner, so their best equal block comes right after at worst.
+    differ = (sizes + np.minimum(limit, sizes * 100 // percent)) * (100 - percent) // (100 + percent)
+    used = (np.arange(unshared + 1) <= differ[:, None]) & (differ[:, None] > 0)
+    return np.take_along_axis(keys.reshape(-1, blocks), ranked, 1)[used], np.repeat(texts, used.sum(axis=1))
 
 
 def parity_sketches(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -220,9 +224,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     )
     same = ["sum", "xor", "n_shingles"]
     classes = sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class"))
-    firsts = land(
-        sketches.join(classes, same).where(F.col("doc_id") == F.col("class")).drop("sum", "xor", "class"), "classes"
-    )
+    firsts = sketches.join(classes, same).where(F.col("doc_id") == F.col("class"))
 
     by_key = Window.partitionBy("key").orderBy("doc_id")
     shared = land(
@@ -232,7 +234,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
         .where("doc_id <> smallest OR next <> doc_id"),
         "shared_keys",
     )
-    profile = firsts.drop("keys")
+    profile = land(firsts.select("doc_id", "n_shingles", *_SKETCH), "classes")
     a, b = profile.alias("a"), profile.alias("b")
     nearest = shared.where("smallest < doc_id").groupBy("doc_id").agg(F.min("smallest").alias("smallest")).alias("p")
     pairs = land(

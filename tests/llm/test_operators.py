@@ -84,6 +84,27 @@ def test_similar_groups(docs, empty):
     assert similar_documents.similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_always_share_a_key(percent):
+    """Sets right at the threshold, of all sizes, whatever they differ in."""
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        union = int(random.integers(2, 400))
+        shingles = np.sort(random.integers(0, 2**63, union).astype(np.uint64))
+        apart = random.permutation(union)[: union * (100 - percent) // 100]
+        left = np.delete(shingles, apart[: int(random.integers(0, len(apart) + 1))])
+        right = np.setdiff1d(shingles, np.setdiff1d(shingles[apart], np.setdiff1d(shingles, left)))
+        sets, first = np.concatenate([left, right]), np.array([0, len(left), len(left) + len(right)])
+        keys, lower = [set(), set()], 0
+        for band, limit in enumerate(similar_documents.band_limits(percent, union)):
+            sizes = np.diff(first)
+            fits = np.flatnonzero((sizes <= limit) & (sizes * 100 >= (lower + 1) * percent))
+            for key, text in zip(*similar_documents.band_keys(sets, first, fits, limit, percent, band), strict=True):
+                keys[text].add(int(key))
+            lower = limit
+        assert np.array_equal(left, right) or keys[0] & keys[1], (len(left), len(right))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
