@@ -50,7 +50,9 @@ def _number_text(v: Column, field: str) -> Column:
 
 def typed_fields(v: Column) -> list[Column]:
     """Typed film fields out of a parsed VARIANT document, in the parsed-table order."""
-    cols: list[Column] = [_get(v, "$.id", "bigint").alias("id")]
+    # A variant casts true to 1, which is no id.
+    is_flag = F.schema_of_variant(F.variant_get(v, "$.id", "variant")) == "BOOLEAN"
+    cols: list[Column] = [F.when(~is_flag, _get(v, "$.id", "bigint")).alias("id")]
     for name in ("title", "tagline", "release_date", "status", "original_language"):
         cols.append(_text(v, name).alias(name))
     for name in S.DOC_MEASURE_FIELDS:

@@ -46,6 +46,12 @@ def test_typed_fields(spark):
     assert rows[4].credits.cast is None and rows[4].credits.crew[0].job == "Director"
 
 
+def test_ids_are_numbers(spark):
+    # Made-up ids, two of them of other types.
+    bodies = [doc(id=i) for i in (7, "8", True, False)]
+    assert {r.doc_id: r.id for r in documents.load_documents(_landed(spark, bodies)).collect()} == {1: 7, 2: 8, 3: None, 4: None}
+
+
 def test_one_bad_list_entry_keeps_the_rest(spark):
     genres = [{"name": "A"}, 7, {"name": ""}, {}, None, {"name": "B"}]
     row = documents.load_documents(_landed(spark, [doc(genres=genres)])).first()
