@@ -34,6 +34,7 @@ ORDER = 2
 COMMON_SHARE = 2.0**-15
 BLOCK_TOKENS = 1 << 22
 PART_TOKENS = 1 << 19
+BATCH_GRAMS = 1 << 16
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 
@@ -196,13 +197,17 @@ def _list_grams(shared, order: int):
                         own = _distinct(np.stack([keys[at], *links, trains[at]]))
                         found[n] = _distinct(np.concatenate([found[n], own], axis=1))
                         shorter = keys
-                for n, grams in found.items():
-                    grams, size = grams.view(np.int64), grams.shape[1]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(size, block["block"][0].as_py())), pa.array(np.full(size, n, np.int32)),
-                         *[pa.array(x) for x in grams[:3]], pa.array(grams[3].astype(np.int32))],
-                        names=["block", "size", "key", "context", "suffix", "trained"],
-                    )
+                for n in list(found):
+                    whole = found.pop(n).view(np.int64)
+                    # Spark keeps each batch in memory beside its heap, so a block's n-grams leave in small ones.
+                    for low in range(0, whole.shape[1], BATCH_GRAMS):
+                        grams = whole[:, low : low + BATCH_GRAMS]
+                        size = grams.shape[1]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(size, block["block"][0].as_py())), pa.array(np.full(size, n, np.int32)),
+                             *[pa.array(x) for x in grams[:3]], pa.array(grams[3].astype(np.int32))],
+                            names=["block", "size", "key", "context", "suffix", "trained"],
+                        )
 
     return run
 
