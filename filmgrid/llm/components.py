@@ -1,8 +1,10 @@
 """Connected components of links between ids.
 
 In each round every node moves to the neighbour (or itself) with the smallest
-random rank, and links are carried over to where their ends moved.  A component
-shrinks by a constant share per round, long chains too, until it is one node.
+rank, and links are carried over to where their ends moved.  Ranks are the ids
+and random numbers in turn: by ids, a group linked to its smallest node becomes
+one node at once; by random numbers, any component shrinks by a constant share,
+long chains too.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while moved is None or not links.isEmpty():
         near = links.select(F.col("a").alias("node"), F.col("b").alias("to")).unionAll(links.select("b", "a"))
         near = near.unionAll(near.select("node", F.col("node").alias("to")))
-        rank = F.struct(F.xxhash64("to", F.lit(turn)).alias("rank"), "to")
+        rank = F.struct((F.xxhash64("to", F.lit(turn)) if turn % 2 else F.lit(0)).alias("rank"), "to")
         step = land(near.groupBy("node").agg(F.min(rank)["to"].alias("to")), "moves")
         moved = step if moved is None else land(
             moved.alias("m")
