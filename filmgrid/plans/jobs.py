@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmgrid import schema as S
 from filmgrid.operators import aggregates, charts, fetch_log, measures, monitoring, ranking, search, upsert
 from filmgrid.plans import results as R
 from filmgrid.plans.audit import cleaning_audit as _cleaning_audit
 from filmgrid.plans.catalogue import Catalogue
 from filmgrid.sources import fetch, sinks, tables
-from filmgrid.workspace import new_location
+from filmgrid.workspace import land, new_location
 
 # ---------------------------------------------------------------- documents
 
@@ -368,8 +369,6 @@ def unfetched_keys(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_log.unfetched_keys(tables.movie_requests(spark, folder), cat.parsed)
 
 
-
-
 # ---------------------------------------------------------------- the whole job
 
 
@@ -416,30 +415,75 @@ def fetch_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_log.fetch_error_breakdown(tables.fetch_attempts(spark, folder), tables.movie_requests(spark, folder))
 
 
+# ---------------------------------------------------------------- fetching
+
+
 def land_fetch(
     spark: SparkSession,
     requests: DataFrame,
     transport_factory,
     folder: str,
     partitions: int,
-    policy=None,
+    policy: fetch.FetchPolicy = fetch.FetchPolicy(),
+    batches: int = 1,
 ) -> str:
     """Fetch every request and land the three tables the other jobs read, under ``folder``.
 
-    ``requests`` is shaped like movie_requests.  The fetch runs once (its rows
-    are landed before anything reads them, so later actions never call the
-    service again); the attempt log and the bodies are written as
-    ``fetch_attempts.parquet`` and ``movie_docs.parquet`` beside the requests.
-    Returns ``folder``; every job of this module can then run on it.  Tables
-    that already exist in ``folder`` are never overwritten (the write fails).
+    ``requests`` is shaped like movie_requests.  The attempt log and the bodies
+    are written as ``fetch_attempts.parquet`` and ``movie_docs.parquet`` beside
+    the requests.  Returns ``folder``; every job of this module can then run on
+    it.  Tables that already exist in ``folder`` are never overwritten (the write fails).
     """
     root = folder.rstrip("/")
     requests.write.parquet(f"{root}/movie_requests.parquet")
-    keys = spark.read.parquet(f"{root}/movie_requests.parquet").select("request_id", "movie_id")
-    fetched = fetch.fetch_documents(keys, transport_factory, partitions, policy or fetch.FetchPolicy())
-    fetched_path = new_location(spark, "fetched")
-    fetched.write.parquet(fetched_path)
-    landed = spark.read.schema(fetch.FETCHED).parquet(fetched_path)
-    fetch.attempt_log(landed).write.parquet(f"{root}/fetch_attempts.parquet")
-    fetch.landed_bodies(landed).write.parquet(f"{root}/movie_docs.parquet")
+    return continue_fetch(spark, transport_factory, root, partitions, policy, batches)
+
+
+def continue_fetch(
+    spark: SparkSession,
+    transport_factory,
+    folder: str,
+    partitions: int,
+    policy: fetch.FetchPolicy = fetch.FetchPolicy(),
+    batches: int = 1,
+) -> str:
+    """Fetch what a stopped run left open in ``folder``, each request from its next attempt on.
+
+    Requests are fetched and landed in ``batches`` parts; a stop loses one part
+    at most.  A part is landed before anything reads it, so the service is not
+    called again.  Bodies are added before their attempts: a request counts as
+    done only once its body is there.
+    """
+    root = folder.rstrip("/")
+    for name, schema in (("fetch_attempts", S.FETCH_ATTEMPTS), ("movie_docs", S.MOVIE_DOCS)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/{name}.parquet")
+    still_open = land(resume_fetch_keys(spark, root), "open_requests")
+    for part in range(batches):
+        keys = still_open.where(F.pmod(F.xxhash64("request_id"), F.lit(batches)) == part)
+        keys = keys.select("request_id", "movie_id", "next_attempt_no")
+        fetched = land(fetch.fetch_documents(keys, transport_factory, partitions, policy), "fetched")
+        fetch.landed_bodies(fetched).write.mode("append").parquet(f"{root}/movie_docs.parquet")
+        fetch.attempt_log(fetched).write.mode("append").parquet(f"{root}/fetch_attempts.parquet")
     return root
+
+
+def run_from_keys(
+    spark: SparkSession,
+    requests: DataFrame | None,
+    transport_factory,
+    folder: str,
+    output_root: str,
+    partitions: int,
+    policy: fetch.FetchPolicy = fetch.FetchPolicy(),
+    batches: int = 1,
+) -> DataFrame:
+    """From a list of requested films to written results: fetch, land, clean, analyse, write.
+
+    Without ``requests`` the stopped run in ``folder`` goes on.  A run that
+    fetched nothing ends after its fetch summary.  Returns the report of ``full_run``.
+    """
+    if requests is None:
+        continue_fetch(spark, transport_factory, folder, partitions, policy, batches)
+    else:
+        land_fetch(spark, requests, transport_factory, folder, partitions, policy, batches)
+    return full_run(spark, folder, output_root)

@@ -48,6 +48,10 @@ class Response:
 Transport = Callable[[int], Response]
 
 
+# Attempt ids are derived from the request id; a request makes fewer attempts than this.
+ATTEMPT_SLOTS = 16
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
     """Retry and pacing policy of the fetch."""
@@ -59,6 +63,10 @@ class FetchPolicy:
     throttle_default_s: float = 2.0
     requests_per_second: float = 40.0
 
+    def __post_init__(self):
+        if not 0 < self.max_attempts < ATTEMPT_SLOTS:
+            raise ValueError(f"max_attempts must be from 1 to {ATTEMPT_SLOTS - 1}")
+
     def backoff(self, attempt_no: int) -> float:
         """Wait after failed attempt ``attempt_no`` (1-based): 2, 4, 8, ... seconds, capped."""
         return min(self.backoff_base_s * 2 ** (attempt_no - 1), self.backoff_cap_s)
@@ -102,6 +110,7 @@ def fetch_one(
     policy: FetchPolicy = FetchPolicy(),
     sleep: Callable[[float], None] = time.sleep,
     clock: Callable[[], float] = time.time,
+    first_attempt: int = 1,
 ) -> FetchResult:
     """Fetch one key under the policy.
 
@@ -110,14 +119,15 @@ def fetch_one(
     (never sent); exhausted: no 200 or 404 in ``max_attempts`` attempts.
     429 waits Retry-After seconds (or the default); other errors, timeouts
     and connection errors back off; no wait follows the last attempt.
-    Every attempt is recorded in ``trail``.
+    Every attempt is recorded in ``trail``.  A request that was stopped before
+    goes on at ``first_attempt``.
     """
     if movie_id is None or movie_id <= 0:
         return FetchResult("invalid_id", None, 0, None)
     status: int | None = None
     error: str | None = None
     trail: list[Attempt] = []
-    for attempt_no in range(1, policy.max_attempts + 1):
+    for attempt_no in range(first_attempt, policy.max_attempts + 1):
         wait = 0.0
         sent = clock()
         retry_after = None
@@ -224,7 +234,8 @@ def fetch_documents(
     ``transport_factory`` is called once per Arrow batch inside the task, with
     the batch, and returns the transport to use (an HTTP session, or a test
     double).  Each of the ``partitions`` tasks paces itself at
-    ``requests_per_second / partitions``.
+    ``requests_per_second / partitions``.  A column ``next_attempt_no`` names the
+    attempt at which a stopped request goes on.
     """
     interval = partitions / policy.requests_per_second
 
@@ -233,13 +244,14 @@ def fetch_documents(
         for batch in batches:
             transport = transport_factory(batch)
             rows = []
-            for request_id, movie_id in zip(batch["request_id"], batch["movie_id"]):
+            firsts = batch["next_attempt_no"] if "next_attempt_no" in batch else [1] * len(batch)
+            for request_id, movie_id, first in zip(batch["request_id"], batch["movie_id"], firsts):
                 if last_sent is not None:
                     pause = interval - (clock() - last_sent)
                     if pause > 0:
                         sleep(pause)
                 last_sent = clock()
-                result = fetch_one(int(movie_id), transport, policy, sleep, clock)
+                result = fetch_one(int(movie_id), transport, policy, sleep, clock, int(first))
                 rows.append(
                     (
                         int(request_id),
@@ -271,11 +283,6 @@ def fetch_documents(
     return keys.select("request_id", "movie_id", *extra).repartition(partitions).mapInPandas(run, FETCHED)
 
 
-
-# Attempt ids are derived from the request id; a request makes at most this many attempts.
-ATTEMPT_SLOTS = 16
-
-
 def attempt_log(fetched: DataFrame) -> DataFrame:
     """The attempt log of a fetch, shaped like fetch_attempts (one row per attempt)."""
     return fetched.select("request_id", "movie_id", F.explode("trail").alias("a")).select(

@@ -213,3 +213,37 @@ def test_http_transport_maps_responses_and_hides_the_key(monkeypatch):
         send(4)
     assert key not in str(err.value)
     assert seen[0] == (f"https://films.example/3/movie/1?api_key={key}&append_to_response=credits", 10)
+
+
+def test_a_stopped_run_goes_on_to_written_results(spark, scratch):
+    import datetime as dt
+
+    from filmgrid import schema as S
+    from filmgrid.plans import jobs
+
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame(
+        [(1, 1, 5, now, "catalogue"), (2, 1, 6, now, "catalogue"), (3, 1, 7, now, "catalogue")], S.MOVIE_REQUESTS
+    ).write.parquet(f"{scratch}/movie_requests.parquet")
+    # Request 1 was stopped after a failed attempt, request 2 is done, request 3 was never sent.
+    spark.createDataFrame(
+        [(17, 1, 5, 1, now, 500, None, None, 9), (33, 2, 6, 1, now, 404, None, None, 9)], S.FETCH_ATTEMPTS
+    ).write.parquet(f"{scratch}/fetch_attempts.parquet")
+
+    def factory(batch):
+        # Made-up released films.
+        return lambda key: Response(200, {}, f'{{"id": {key}, "title": "Made Up", "status": "Released"}}')
+
+    report = jobs.run_from_keys(spark, None, factory, scratch, f"{scratch}/results", partitions=1, batches=2)
+    attempts = spark.read.parquet(f"{scratch}/fetch_attempts.parquet").orderBy("request_id", "attempt_no").collect()
+    assert [(a.request_id, a.attempt_no, a.http_status) for a in attempts] == [
+        (1, 1, 500), (1, 2, 200), (2, 1, 404), (3, 1, 200)
+    ]
+    assert sorted(r.id for r in jobs.clean_movies(spark, scratch).collect()) == [5, 7]
+    assert "clean_movies" in {r.result for r in report.collect()}
+    assert jobs.resume_fetch_keys(spark, scratch).isEmpty()
+
+
+def test_policy_limits_attempts():
+    with pytest.raises(ValueError):
+        fetch.FetchPolicy(max_attempts=16)
