@@ -9,7 +9,7 @@ not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmgrid.functions import mean_half_up, money_mean_half_up, money_sum
@@ -24,6 +24,8 @@ SEGMENTS = (FRANCHISE, STANDALONE)
 SEGMENT_METRICS = ("mean_revenue_musd", "median_roi", "mean_budget_musd", "mean_popularity", "mean_rating")
 # Relative rank error allowed to the approximate median (1 / accuracy of the sketch).
 APPROX_MEDIAN_ACCURACY = 20000
+# Quantiles around the median, further from it than the sketch can err.
+MEDIAN_BRACKET = (0.499, 0.501)
 
 
 def segment_column() -> Column:
@@ -31,8 +33,34 @@ def segment_column() -> Column:
     return F.when(F.col("belongs_to_collection").isNotNull(), F.lit(FRANCHISE)).otherwise(F.lit(STANDALONE))
 
 
+def _exact_medians(films: DataFrame) -> Column:
+    """Lower median (position ceil(k/2)) of ``roi_2dp`` by segment, as a scalar map.
+
+    A quantile sketch brackets the median.  Values outside the bracket are only
+    counted, so a task never ranks more than the few between its ends.
+    """
+    films = films.where("roi_2dp IS NOT NULL")
+    ends = films.groupBy("segment").agg(
+        F.percentile_approx("roi_2dp", F.array(*map(F.lit, MEDIAN_BRACKET)), APPROX_MEDIAN_ACCURACY).alias("ends")
+    )
+    # One row per segment, of which there are two.
+    counted = films.groupBy("segment", "roi_2dp").agg(F.count("*").alias("n")).join(F.broadcast(ends), "segment")
+    below = F.when(F.col("roi_2dp") < F.col("ends")[0], F.col("n")).otherwise(0)
+    sizes = counted.groupBy("segment").agg(F.sum("n").alias("total"), F.sum(below).alias("below"))
+    inside = counted.where(F.col("roi_2dp").between(F.col("ends")[0], F.col("ends")[1]))
+    so_far = F.sum("n").over(Window.partitionBy("segment").orderBy("roi_2dp"))
+    medians = (
+        inside.join(F.broadcast(sizes), "segment")
+        .withColumn("reached", F.col("below") + so_far)
+        .where("2 * reached >= total")
+        .groupBy("segment")
+        .agg(F.min("roi_2dp").alias("median"))
+    )
+    return medians.agg(F.map_from_entries(F.collect_list(F.struct("segment", "median")))).scalar()
+
+
 def _segment_metrics(clean: DataFrame, approximate: bool) -> DataFrame:
-    """One wide row holding every metric of both segments, from one pass."""
+    """One wide row holding every metric of both segments."""
     prepared = clean.select(
         segment_column().alias("segment"),
         "revenue_musd",
@@ -51,11 +79,7 @@ def _segment_metrics(clean: DataFrame, approximate: bool) -> DataFrame:
         if approximate:
             median = F.round(F.percentile_approx(only("roi"), 0.5, APPROX_MEDIAN_ACCURACY), 2)
         else:
-            # Lower median (position ceil(k/2)) of the 2-decimal ROI values; its
-            # state grows with distinct 2-decimal values, not with films.
-            median = F.expr(
-                f"percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN segment = '{seg}' THEN roi_2dp END)"
-            )
+            median = F.lit(None)
         aggs += [
             F.count_if(is_seg).alias(f"{seg}__count"),
             money_mean_half_up(only("revenue_musd")).alias(f"{seg}__mean_revenue_musd"),
@@ -65,6 +89,9 @@ def _segment_metrics(clean: DataFrame, approximate: bool) -> DataFrame:
             mean_half_up(only("vote_average")).alias(f"{seg}__mean_rating"),
         ]
     wide = prepared.agg(*aggs)
+    if not approximate:
+        medians = _exact_medians(prepared)
+        wide = wide.withColumns({f"{seg}__median_roi": F.try_element_at(medians, F.lit(seg)) for seg in SEGMENTS})
     zero = F.lit(0.0)
     return wide.select(
         *[

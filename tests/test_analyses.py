@@ -135,3 +135,18 @@ def test_exact_half_up_means(spark):
     clean = clean_frame(spark, films).repartition(3)
     fr = aggregates.franchise_vs_standalone(clean).where("segment = 'standalone'").first()
     assert fr.mean_revenue_musd == 0.26
+
+
+def test_median_of_many_films_is_exact(spark):
+    # Many ties, and far more films than the bracket around the median holds.
+    returns = [(i * i) % 1009 / 4 for i in range(3000)]
+    films = [
+        dict(id=i, title="t", budget_musd=1.0, revenue_musd=r, belongs_to_collection="c" if i % 3 else None)
+        for i, r in enumerate(returns)
+    ]
+    rows = {r.segment: r.median_roi for r in aggregates.franchise_vs_standalone(clean_frame(spark, films)).collect()}
+    for segment, own in (
+        ("franchise", sorted(r for i, r in enumerate(returns) if i % 3)),
+        ("standalone", sorted(r for i, r in enumerate(returns) if not i % 3)),
+    ):
+        assert rows[segment] == own[(len(own) + 1) // 2 - 1]
