@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from filmgrid import schema as S
 from filmgrid.operators.cleaning import best_per_key, valid_released
-from filmgrid.workspace import land
+from filmgrid.workspace import staged
 
 STORED_COLUMNS = S.CLEAN_COLUMNS + ("fetched_at", "doc_id")
 PUBLISHED_COLUMNS = S.CLEAN_COLUMNS + ("fetched_at",)
@@ -51,8 +51,8 @@ ROWS_PER_FILE = 1_000_000
 
 
 def _write_buckets(df: DataFrame, table_path: str, dynamic: bool) -> None:
-    """Write rows into their bucket folders, one task per bucket (few, large files)."""
-    writer = df.repartition(BUCKET).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+    """Write rows into their bucket folders; small buckets share a task and large ones are split over several."""
+    writer = df.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(BUCKET).parquet(table_path)
@@ -75,28 +75,32 @@ def upsert_into(
     """
     order = [F.col("fetched_at").desc(), F.col("doc_id").desc()]
     newest = best_per_key(candidates(values), ["id"], order).withColumn(BUCKET, bucket_column(buckets))
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        # No stored table yet: the batch's newest rows are the table.
+    stored = stored_table(spark, table_path)
+    if stored is None:
         _write_buckets(newest, table_path, dynamic=False)
-        return _read_stored(spark, table_path)
-    incoming = land(newest, "upsert_batch", staging_root)
-    # At most ``buckets`` small integers come back to the driver.
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return stored
-    current = stored.where(F.col(BUCKET).isin(touched)).select(*STORED_COLUMNS, BUCKET)
-    merged = best_per_key(current.unionByName(incoming), ["id"], order)
-    staged = land(merged, "upsert_staged", staging_root)
-    _write_buckets(staged, table_path, dynamic=True)
-    return _read_stored(spark, table_path)
-
-
-def _read_stored(spark, table_path: str) -> DataFrame:
+        return spark.read.parquet(table_path)
+    with staged(newest, "upsert_batch", staging_root) as incoming:
+        # At most ``buckets`` small integers come back to the driver.
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return stored
+        current = stored.where(F.col(BUCKET).isin(touched)).select(*STORED_COLUMNS, BUCKET)
+        merged = best_per_key(current.unionByName(incoming), ["id"], order)
+        with staged(merged, "upsert_staged", staging_root) as rows:
+            _write_buckets(rows, table_path, dynamic=True)
     return spark.read.parquet(table_path)
 
 
+def stored_table(spark, table_path: str) -> DataFrame | None:
+    """The table at ``table_path``, or None where none or only an empty one was written; other errors are raised."""
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def replace_by_key(
     spark,
     table_path: str,
@@ -114,16 +118,15 @@ def replace_by_key(
     overwrite).  Replaying the same rows changes nothing.
     """
     bucket = F.pmod(F.xxhash64(bucket_by or key), F.lit(buckets)).cast("int")
-    incoming = land(rows.withColumn(BUCKET, bucket), "replace_batch", staging_root)
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        _write_buckets(incoming, table_path, dynamic=False)
-        return
-    # At most ``buckets`` small integers come back to the driver.
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    kept = stored.where(F.col(BUCKET).isin(touched)).join(incoming.select(key), key, "left_anti")
-    staged = land(kept.unionByName(incoming.select(*kept.columns)), "replace_staged", staging_root)
-    _write_buckets(staged, table_path, dynamic=True)
+    stored = stored_table(spark, table_path)
+    with staged(rows.withColumn(BUCKET, bucket), "replace_batch", staging_root) as incoming:
+        if stored is None:
+            _write_buckets(incoming, table_path, dynamic=False)
+            return
+        # At most ``buckets`` small integers come back to the driver.
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        kept = stored.where(F.col(BUCKET).isin(touched)).join(incoming.select(key), key, "left_anti")
+        with staged(kept.unionByName(incoming.select(*kept.columns)), "replace_staged", staging_root) as merged:
+            _write_buckets(merged, table_path, dynamic=True)

@@ -21,7 +21,7 @@ from filmgrid.operators.cleaning import clean_values
 from filmgrid.operators.flatten import flatten_documents
 from filmgrid.sources import documents
 from filmgrid.streaming.sinks import batch_folder, read_batches
-from filmgrid.workspace import land
+from filmgrid.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -73,13 +73,13 @@ def land_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = documents.parse_bodies(batch)
-        landed = land(parsed, "stream_batch", folders.table("_staging"))
-        landed.where(F.col("reason").isNull()).write.mode("overwrite").parquet(
-            batch_folder(folders.table("parsed"), batch_id)
-        )
-        landed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            batch_folder(folders.table("quarantine"), batch_id)
-        )
+        with staged(parsed, "stream_batch", folders.table("_staging")) as landed:
+            landed.where(F.col("reason").isNull()).write.mode("overwrite").parquet(
+                batch_folder(folders.table("parsed"), batch_id)
+            )
+            landed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+                batch_folder(folders.table("quarantine"), batch_id)
+            )
 
     run_to_end(docs_stream.dropDuplicates(["doc_id"]).writeStream.foreachBatch(write), folders.checkpoint)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +52,17 @@ def land(df: DataFrame, name: str, root: str | None = None, mode: str = "errorif
     path = new_location(df.sparkSession, name, root)
     df.write.mode(mode).option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str, root: str | None = None) -> Iterator[DataFrame]:
+    """A landed copy of ``df`` for the length of a ``with`` block, deleted when the block succeeds.
+
+    When the block fails the copy stays, so rows that were being moved are not lost.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, name, root)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    copy = spark._jvm.org.apache.hadoop.fs.Path(path)
+    copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)
