@@ -41,7 +41,7 @@ def test_each_body_is_parsed_once(spark, folder):
     df = cat.docs.transform(documents.parse_bodies).where("id is not null and title is not null")
     text = _explained(df)
     optimized = text[text.index("== Optimized Logical Plan ==") : text.index("== Physical Plan ==")]
-    assert optimized.count("parseJson(body") == 1 and "Generate explode" in optimized
+    assert optimized.count("parseJson(") == 1 and "Generate explode" in optimized
 
 
 def test_clean_table_cuts_each_id_before_the_shuffle(spark, folder):
