@@ -3,15 +3,16 @@
 The probability of a token after its context is its discounted count there, or
 else that after the shorter context times a backoff weight.  Discounts follow
 Good and Turing, and the weights make all probabilities of a context add up to 1.
-
-Words that make up less than ``COMMON_SHARE`` of the corpus, and unknown ones,
-form one class in contexts and n-grams; within it a word has its share of the
-single-word probabilities.  So at most 1 / ``COMMON_SHARE`` words are common,
-and no context has more continuations than that.
-
-Texts are cut into blocks of some million tokens.  A block asks the stored counts
-and n-grams once for each distinct one it holds, so the word that starts every
-other sentence is looked up once per block and not once per occurrence.
+A context seen more than ``DISCOUNTED`` times keeps one count for what never
+followed it, so that something is left even where no count is discounted.
+
+Every word counts as itself, however rare.  Texts are cut into blocks of some
+million tokens.  A block sends each distinct n-gram once, with its count, to the
+shard of its hash, and gets the count over all blocks back in the same order.
+Sorted hashes travel as differences and nothing else is sent with them: a
+context is counted as often as something follows it, so all other numbers of the
+model can be worked out where the text is.  Backoff weights are summed up only for
+contexts that occur in held-out texts, each n-gram adding to them in one block.
 """
 
 from __future__ import annotations
@@ -30,44 +31,37 @@ from filmgrid.llm import words as W
 from filmgrid.sources.tables import read_table
 from filmgrid.workspace import land
 
-ORDER = 2
-COMMON_SHARE = 2.0**-15
-BLOCK_TOKENS = 1 << 22
-PART_TOKENS = 1 << 19
-BATCH_GRAMS = 1 << 16
+ORDER = 3
+BLOCK_TOKENS = 1 << 20
+#: N-grams of one size that a shard gets at most, if no two blocks have one in common.
+SHARD_GRAMS = 1 << 20
+#: Spark keeps each batch in memory beside its heap, so messages and rows leave in small ones.
+BATCH_MESSAGES = 64
+BATCH_ROWS = 1 << 16
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 
-END, START, RARE = (np.uint64(x) for x in (0x1F3D5B79, 0x2E4C6A88, 0x3D5B7997))
+END, START = (np.uint64(x) for x in (0x1F3D5B79, 0x2E4C6A88))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCK = (
-    "block long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, "
-    "words array<long>, trained array<int>, low binary, high binary"
+    "block long, tokens long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, "
+    "words array<long>, low binary, high binary"
 )
-_BLOCK_COLUMNS = ["block", "doc_ids", "held_out", "lengths", "words", "trained", "low", "high"]
+_BLOCK_COLUMNS = ["block", "tokens", "doc_ids", "held_out", "lengths", "words", "low", "high"]
 
 
-class Singles(NamedTuple):
-    """What a task needs to know of single words: sizes, discounts, and the common words by hash."""
+class Model(NamedTuple):
+    """What a task needs to know of the whole corpus: tokens, distinct words, and discounts by n-gram size and count."""
 
     tokens: int
     distinct: int
     total: int  # tokens, and one more where no word is rare enough to be discounted
-    discounts: np.ndarray
-    common: np.ndarray
-    common_p: np.ndarray
     unknown_p: float
+    discounts: dict[int, np.ndarray]
 
-    @property
-    def rare_p(self) -> float:
-        """Probability of all words that are not common."""
-        return max(1 - float(self.common_p.sum()), 1e-12)
-
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        """Single-word probability by training count; a count of 0 stands for all unknown words."""
-        seen = self.discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / max(self.total, 1)
-        return np.where(counts > 0, seen, self.unknown_p)
+    def discounted(self, size: int, counts: np.ndarray) -> np.ndarray:
+        return self.discounts[size][np.minimum(counts, DISCOUNTED + 1)] * counts
 
 
 def good_turing(counts: dict[int, int]) -> np.ndarray:
@@ -85,7 +79,7 @@ def good_turing(counts: dict[int, int]) -> np.ndarray:
 
 
 def _cut_blocks(block_tokens: int):
-    """Blocks of whole texts: token numbers by text, and the distinct words, frequent ones first."""
+    """Blocks of whole texts, numbered by their first text: token numbers, and the distinct words, frequent ones first."""
 
     def pack(number: int, parts: list[tuple]) -> pa.RecordBatch:
         ids, held, lengths, hashes, tokens, counts = zip(*parts, strict=True)
@@ -96,15 +90,14 @@ def _cut_blocks(block_tokens: int):
         place[order] = np.arange(len(order), dtype=np.uint32)
         starts = np.cumsum([0, *map(len, hashes)])
         token = np.concatenate([place[number_of[a : a + len(h)]][t] for a, h, t in zip(starts, hashes, tokens)])
-        trained = np.bincount(token[np.repeat(~held, lengths)], minlength=len(words)).astype(np.int32)
-        columns = [pa.array([number]), _one(ids), _one(pa.array(held)), _one(pa.array(lengths.astype(np.int32))),
-                   _one(pa.array(words[order].view(np.int64))), _one(pa.array(trained)),
+        columns = [pa.array([number]), pa.array([len(token)]), _one(ids), _one(pa.array(held)),
+                   _one(pa.array(lengths.astype(np.int32))), _one(pa.array(words[order].view(np.int64))),
                    pa.array([(token & 0xFFFF).astype(np.uint16).tobytes()], pa.binary()),
                    pa.array([(token >> 16).astype(np.uint16).tobytes()], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=_BLOCK_COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
+        number, parts, size = TaskContext.get().partitionId() << 33, [], 0
         for batch in batches:
             held = batch.column(2).to_numpy(zero_copy_only=False)
             for low, high, data, offsets in W.slices(batch.column(1)):
@@ -116,7 +109,7 @@ def _cut_blocks(block_tokens: int):
                 size += len(hashes)
                 if size >= block_tokens:
                     yield pack(number, parts)
-                    number, parts, size = number + 1, [], 0
+                    number, parts, size = number + sum(len(part[0]) for part in parts), [], 0
         if parts:
             yield pack(number, parts)
 
@@ -127,219 +120,207 @@ def _one(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-class PartTokens(NamedTuple):
-    """Tokens of some texts of a block, with a start before each: word numbers (-1: start), classes, places in the text."""
+def to_planes(values: np.ndarray) -> bytes:
+    """64-bit numbers as all their lowest bytes, then all their second ones and so on; the high bytes of small numbers compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+class Tokens(NamedTuple):
+    """Tokens of a block with a start before each text: word hashes, texts and places in them."""
 
     words: np.ndarray
-    classes: np.ndarray
+    text: np.ndarray
     place: np.ndarray
-    lengths: np.ndarray
     held_out: np.ndarray
 
 
-def _parts(block: pa.RecordBatch | pa.Table, common: np.ndarray) -> Iterator[PartTokens]:
-    """Tokens of the only row of ``block``, some ``PART_TOKENS`` at a time, so that few are unpacked at once."""
+def _unpack(block: pa.RecordBatch | pa.Table) -> Tokens:
+    """Tokens of the only row of ``block``."""
     low, high = (np.frombuffer(block[c][0].as_buffer(), np.uint16) for c in ("low", "high"))
     words, lengths, held = (block[c][0].values.to_numpy(zero_copy_only=False) for c in ("words", "lengths", "held_out"))
-    classes = np.append(np.where(np.isin(words.view(np.uint64), common), words.view(np.uint64), RARE), START)
-    ends = np.cumsum(lengths, dtype=np.int64)
-    first = 0
-    while first < len(lengths):
-        at = int(ends[first]) - int(lengths[first])
-        last = int(np.searchsorted(ends, at + PART_TOKENS)) + 1
-        own = lengths[first:last].astype(np.int64)
-        tokens = low[at : at + own.sum()] + (high[at : at + own.sum()].astype(np.int32) << 16)
-        starts = np.cumsum(own) - own
-        numbers = np.insert(tokens, starts, -1)
-        place = np.arange(len(numbers)) - np.repeat(starts + np.arange(len(own)), own + 1)
-        yield PartTokens(numbers, classes[numbers], place, own, held[first:last])
-        first = last
-
-
-def _grams(tokens: PartTokens, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n up to ``order``: keys of the n-grams that end at each token, and which tokens have one."""
-    keys = W.mix(tokens.classes)
-    yield 1, keys, np.ones(len(keys), dtype=bool)
-    for n in range(2, order + 1):
-        longer = np.zeros(len(keys), dtype=np.uint64)
-        longer[1:] = W.mix(keys[:-1] * _STEP + tokens.classes[1:] + np.uint64(n))
-        keys = longer
-        yield n, keys, tokens.place >= n - 1
-
-
-_GRAM = "block long, size int, key long, context long, suffix long, trained int"
-
-
-def _distinct(grams: np.ndarray) -> np.ndarray:
-    """Rows of (key, context, suffix, count) with equal keys as one, counts added."""
-    grams = grams[:, np.argsort(grams[0])]
-    first = np.flatnonzero(np.append(True, grams[0][1:] != grams[0][:-1])[: grams.shape[1]])
-    out = grams[:, first]
-    if len(first):
-        out[3] = np.add.reduceat(grams[3], first)
-    return out
+    first = np.cumsum(lengths, dtype=np.int64) - lengths
+    hashes = np.insert(words.view(np.uint64)[low + (high.astype(np.int32) << 16)], first, START)
+    text = np.repeat(np.arange(len(lengths)), lengths + 1)
+    return Tokens(hashes, text, np.arange(len(hashes)) - (first + np.arange(len(first)))[text], held)
+
+
+class Grams(NamedTuple):
+    """N-grams of one size: the key that ends at each token, the tokens that end one, and the distinct ones by ascending key."""
+
+    size: int
+    keys: np.ndarray
+    ends: np.ndarray
+    distinct: np.ndarray
+    first: np.ndarray  # a token that ends each distinct one
+    number: np.ndarray  # which distinct one ends at each of ``ends``
+
+
+def _grams(tokens: Tokens, order: int) -> Iterator[Grams]:
+    keys = W.mix(tokens.words)
+    for n in range(1, order + 1):
+        if n > 1:
+            longer = np.zeros(len(keys), dtype=np.uint64)
+            longer[1:] = W.mix(keys[:-1] * _STEP + tokens.words[1:] + np.uint64(n))
+            keys = longer
+        ends = np.flatnonzero(tokens.place >= max(n - 1, 1))
+        distinct, first, number = np.unique(keys[ends], return_index=True, return_inverse=True)
+        yield Grams(n, keys, ends, distinct, ends[first], number)
+
 
+_MESSAGE = "size int, shard long, block long, keys binary, counts binary"
 
-def _list_grams(shared, order: int):
-    """Each block's distinct n-grams with their counts in training texts."""
+
+def _send_grams(shards: int, order: int):
+    """Each block's distinct n-grams by shard: keys, and twice the count in training texts, plus 1 if held-out texts have it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = batch.slice(i, 1)
-                found = {n: np.zeros((4, 0), np.uint64) for n in range(1, order + 1)}
-                for tokens in _parts(block, shared.value.common):
-                    trains = np.repeat(~tokens.held_out, tokens.lengths + 1).astype(np.uint64)
-                    shorter = np.zeros(len(trains), np.uint64)
-                    for n, keys, whole in _grams(tokens, order):
-                        at = np.flatnonzero(whole)
-                        links = [shorter[at - 1], shorter[at]] if n > 1 else [shorter, shorter]
-                        own = _distinct(np.stack([keys[at], *links, trains[at]]))
-                        found[n] = _distinct(np.concatenate([found[n], own], axis=1))
-                        shorter = keys
-                for n in list(found):
-                    whole = found.pop(n).view(np.int64)
-                    # Spark keeps each batch in memory beside its heap, so a block's n-grams leave in small ones.
-                    for low in range(0, whole.shape[1], BATCH_GRAMS):
-                        grams = whole[:, low : low + BATCH_GRAMS]
-                        size = grams.shape[1]
+                tokens = _unpack(block)
+                trains = ~tokens.held_out[tokens.text]
+                for grams in _grams(tokens, order):
+                    n = len(grams.distinct)
+                    trained = np.bincount(grams.number[trains[grams.ends]], minlength=n)
+                    counts = 2 * trained + (np.bincount(grams.number, minlength=n) > trained)
+                    shard = ((grams.distinct >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+                    cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), n)
+                    for low in range(0, len(cuts) - 1, BATCH_MESSAGES):
+                        parts = [slice(a, b) for a, b in zip(cuts[low:-1], cuts[low + 1 :])][:BATCH_MESSAGES]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(size, block["block"][0].as_py())), pa.array(np.full(size, n, np.int32)),
-                             *[pa.array(x) for x in grams[:3]], pa.array(grams[3].astype(np.int32))],
-                            names=["block", "size", "key", "context", "suffix", "trained"],
+                            [pa.array([grams.size] * len(parts), pa.int32()), pa.array([shard[p.start] for p in parts]),
+                             pa.array([block["block"][0].as_py()] * len(parts)),
+                             pa.array([to_planes(np.diff(grams.distinct[p], prepend=np.uint64(0))) for p in parts]),
+                             pa.array([to_planes(counts[p]) for p in parts])],
+                            names=["size", "shard", "block", "keys", "counts"],
                         )
 
     return run
 
 
-class Answers(NamedTuple):
-    """Probabilities and backoff weights of n-grams, by ascending key; 0 where there is none."""
-
-    keys: np.ndarray
-    p: np.ndarray
-    backoff: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability and weight of each key as log10; NaN for a probability and 0 for a weight that is not listed."""
-        if not len(self.keys):
-            return np.full(len(keys), np.nan), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        hit = self.keys[at] == keys
-        return np.where(hit, self.p[at], np.nan), np.where(hit, self.backoff[at], 0.0)
-
-
-def _answers(table: pa.Table, size: int) -> Answers:
-    table = table.filter(pc.equal(table["size"], size))
-    keys, p, backoff = (table[c].to_numpy() for c in ("key", "p", "backoff"))
-    order = np.argsort(keys.view(np.uint64))
-    p, backoff = p[order], backoff[order]
-    return Answers(
-        keys.view(np.uint64)[order],
-        np.log10(p, out=np.full(len(p), np.nan), where=p > 0),
-        np.log10(backoff, out=np.zeros(len(p)), where=backoff > 0),
-    )
+def _count_grams(messages: pa.Table) -> pa.Table:
+    """Counts over all blocks for each message, in its order, and once how many n-grams have which count.
 
+    A count comes times 4, plus 2 if held-out texts have the n-gram, plus 1 in the
+    one block that adds it to the backoff weights.
+    """
+    keys = [np.cumsum(from_planes(x), dtype=np.uint64) for x in messages["keys"]]
+    sent = np.concatenate([from_planes(x) for x in messages["counts"]])
+    ends = np.cumsum([len(k) for k in keys])
+    _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    count = np.bincount(number, weights=sent >> np.uint64(1)).astype(np.int64)
+    tested = np.bincount(number, weights=sent & np.uint64(1)) > 0
+    answer = (4 * count + 2 * tested)[number]
+    answer[first] += 1
+    few = np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+    sizes = [int(count.sum()), int((count > 0).sum()), *few.tolist()]
+    return pa.table({
+        "size": messages["size"], "shard": messages["shard"], "block": messages["block"],
+        "counts": pa.array([to_planes(x) for x in np.split(answer, ends[:-1])], pa.binary()),
+        "sizes": pa.array([sizes] + [None] * (len(keys) - 1), pa.list_(pa.int64())),
+    })
+
+
+def learn_model(counted: DataFrame, order: int) -> Model:
+    """Sizes and discounts from what the shards have counted."""
+    sums = [F.sum(F.col("sizes")[i]).alias(f"n{i}") for i in range(DISCOUNTED + 3)]
+    found = {r["size"]: list(r)[1:] for r in counted.where("sizes IS NOT NULL").groupBy("size").agg(*sums).collect()}
+    few = {n: dict(enumerate(found.get(n, [0] * (DISCOUNTED + 3))[2:], 1)) for n in range(1, order + 1)}
+    discounts = {n: good_turing(few[n]) for n in few}
+    tokens, distinct = found.get(1, [0, 0])[:2]
+    rare = {r: n for r, n in few[1].items() if r <= DISCOUNTED and n}
+    lost = sum((1 - discounts[1][r]) * r * n for r, n in rare.items()) if rare else 1
+    total = tokens + (0 if rare else 1)
+    return Model(tokens, distinct, total, lost / max(total, 1), discounts)
+
+
+_PART = (
+    "text long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+    "context long, times int, seen_p double, shorter_p double"
+)
 
-def _score_block(shared, order: int):
-    """Scores of a block's texts from the counts and n-grams that it asked for."""
-
-    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        singles, block = shared.value, block.combine_chunks()
-        words = block["words"][0].values.to_numpy().view(np.uint64)
-        counts = np.zeros(len(words) + 1, np.int64)  # the last place stands for starts
-        own = answers.filter(pc.equal(answers["size"], 0))
-        counts[own["key"].to_numpy()] = own["p"].to_numpy()
-        listed = {n: _answers(answers, n) for n in range(1, order + 1)}
-        single = np.log10(singles.probability(counts))
-        rare = np.append(~np.isin(words, singles.common), False)
-        in_class = np.where(rare, single - np.log10(singles.rare_p), 0.0)
-        of_class = np.where(rare, np.log10(singles.rare_p), single)
-        base = np.log10((counts + 1) / (singles.tokens + singles.distinct + 1))
-        for values in (in_class, base):
-            values[-1] = 0
-        sums = []
-        for tokens in _parts(block, singles.common):
-            score, weight = of_class[tokens.words], None
-            for n, keys, whole in _grams(tokens, order):
-                p, backoff = listed[n].find(keys)
-                if n > 1:
-                    longer = np.where(np.isnan(p), score + np.append(0.0, weight[:-1]), p)
-                    score = np.where(whole, longer, score)
-                weight = backoff
-            score = np.where(tokens.words < 0, 0.0, score + in_class[tokens.words])
-            first = np.flatnonzero(tokens.words < 0)
-            known = (counts > 0)[tokens.words].astype(np.int64)
-            sums.append([tokens.lengths, *(np.add.reduceat(x, first) for x in (known, base[tokens.words], score))])
-        n_tokens, n_known, base_score, score = (np.concatenate(x) for x in zip(*sums, strict=True))
-        return pa.table({
-            "doc_id": block["doc_ids"][0].values,
-            "held_out": block["held_out"][0].values,
-            "n_tokens": n_tokens,
-            "n_known": n_known,
-            "train_tokens": np.full(len(score), singles.tokens),
-            "base_score": base_score,
-            "score": score,
-        })
 
-    return run
+def _score_block(model: Model, order: int):
+    """Three kinds of rows for a block.
 
+    Texts have no ``context``; their score lacks the backoff weights.  Rows with
+    ``text`` and ``context`` say how often a text needs the weight of a context.
+    Rows without ``text`` add to the weight of a context.
+    """
 
-def learn_singles(counts: DataFrame, common_share: float) -> Singles:
-    """Sizes and discounts from word counts (``word``, ``count``); the driver gets 1 / ``common_share`` words at most."""
-    sizes = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    few = {r["count"]: r["n"] for r in
-           counts.where(f"count <= {DISCOUNTED + 1}").groupBy("count").agg(F.count("*").alias("n")).collect()}
-    discounts = good_turing(few)
-    rare = sum(r * n for r, n in few.items() if r <= DISCOUNTED)
-    total = sizes["tokens"] + (0 if rare else 1)
-    lost = sum((1 - discounts[r]) * r * n for r, n in few.items() if r <= DISCOUNTED) if rare else 1
-    common = counts.where(F.col("count") >= max(2.0, common_share * sizes["tokens"])).toArrow()
-    hashes, count = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
-    singles = Singles(sizes["tokens"], sizes["distinct"], total, discounts, hashes, np.zeros(0), lost / max(total, 1))
-    return singles._replace(common_p=singles.probability(count))
-
-
-def backoff_table(grams: DataFrame, singles: Singles, order: int) -> DataFrame:
-    """Probability of each n-gram seen in training, and backoff weight of each context: ``size``, ``key``, ``p``, ``backoff``."""
-    spark = grams.sparkSession
-    classes = W.mix(np.append(singles.common, RARE)).view(np.int64)
-    shorter = spark.createDataFrame(
-        pa.table({"suffix": classes, "shorter_p": np.append(singles.common_p, singles.rare_p)})
-    )
-    seen = grams.where("trained > 0 AND size > 1").groupBy("size", "key", "context", "suffix")
-    counts = land(seen.agg(F.sum("trained").alias("count")), "gram_counts")
-    entries = []
-    for n in range(2, order + 1):
-        own = counts.where(F.col("size") == n)
-        few = own.where(f"count <= {DISCOUNTED + 1}").groupBy("count").agg(F.count("*").alias("n")).collect()
-        discounts = F.array(*[F.lit(float(d)) for d in good_turing({r["count"]: r["n"] for r in few})])
-        # A context without small counts keeps one count for what it has not seen.
-        totals = own.groupBy("context").agg(
-            (F.sum("count") + (F.min("count") > DISCOUNTED).cast("int")).alias("total")
-        )
-        discount = F.get(discounts, F.least("count", F.lit(DISCOUNTED + 1)).cast("int"))
-        own = land(
-            own.join(totals, "context").select("key", "context", "suffix", (discount * F.col("count") / F.col("total")).alias("p")),
-            f"grams_{n}",
+    def rows(**columns: np.ndarray | pa.Array) -> Iterator[pa.RecordBatch]:
+        size = len(next(iter(columns.values())))
+        for low in range(0, size, BATCH_ROWS):
+            n = min(BATCH_ROWS, size - low)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[f.name][low : low + n]).cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema],
+                schema=schema,
+            )
+
+    schema = pa.schema([
+        ("text", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+        ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("context", pa.int64()),
+        ("times", pa.int32()), ("seen_p", pa.float64()), ("shorter_p", pa.float64()),
+    ])
+
+    def run(block: pa.Table, counted: pa.Table) -> pa.Table:
+        tokens, out = _unpack(block), []
+        number, texts = block["block"][0].as_py(), len(tokens.held_out)
+        starts = tokens.place == 0
+        counted = counted.sort_by("shard")
+        for grams in _grams(tokens, order):
+            own = counted.filter(pc.equal(counted["size"], grams.size))["counts"]
+            answer = np.concatenate([np.zeros(0, np.uint64), *map(from_planes, own)]).astype(np.int64)
+            told = np.zeros(len(starts), np.int64)
+            told[grams.ends] = answer[grams.number]
+            if grams.size == 1:
+                told[starts] = told[-1]  # texts start as often as they end
+                count = told >> 2
+                p = np.where(count > 0, model.discounted(1, count) / max(model.total, 1), model.unknown_p)
+                score = np.where(starts, 0.0, np.log10(p))
+                base = np.where(starts, 0.0, np.log10((count + 1) / (model.tokens + model.distinct + 1)))
+                known = (count > 0) & ~starts
+            else:
+                count = told >> 2
+                total = np.append(0, context_told[:-1] >> 2)
+                total += total > DISCOUNTED
+                longer_p = model.discounted(grams.size, count) / np.maximum(total, 1)
+                adds = grams.first[((answer & 1) > 0) & (answer >= 4)]
+                adds = adds[(context_told[adds - 1] & 2) > 0]
+                context, at = np.unique(context_keys[adds - 1], return_inverse=True)
+                out += rows(context=context.view(np.int64), seen_p=np.bincount(at, weights=longer_p[adds]),
+                            shorter_p=np.bincount(at, weights=p[adds]))
+                backs = grams.ends[(count[grams.ends] == 0) & (total[grams.ends] > 0)]
+                pairs = np.stack([tokens.text[backs], context_keys[backs - 1].view(np.int64)])
+                pairs = pairs[:, np.lexsort(pairs[::-1])]
+                new = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))[: pairs.shape[1]])
+                out += rows(text=number + pairs[0, new], context=pairs[1, new], times=np.diff(np.append(new, pairs.shape[1])))
+                p = longer_p
+                score = np.where(count > 0, np.log10(p, out=np.zeros(len(p)), where=p > 0), score)
+            context_told, context_keys = told, grams.keys
+        first = np.flatnonzero(starts)
+        out += rows(
+            text=number + np.arange(texts), doc_id=block["doc_ids"].combine_chunks()[0].values, held_out=tokens.held_out,
+            n_tokens=block["lengths"].combine_chunks()[0].values,
+            n_known=np.add.reduceat(known.astype(np.int64), first),
+            base_score=np.add.reduceat(base, first), score=np.add.reduceat(score, first),
         )
-        left = (F.lit(1.0) - F.sum("p")) / F.greatest(F.lit(1.0) - F.sum("shorter_p"), F.lit(1e-12))
-        weights = own.join(shorter, "suffix").groupBy("context").agg(F.greatest(left, F.lit(1e-12)).alias("backoff"))
-        nothing = F.lit(0.0)
-        entries.append(own.select(F.lit(n).alias("size"), "key", "p", nothing.alias("backoff")))
-        entries.append(weights.select(F.lit(n - 1).alias("size"), F.col("context").alias("key"), nothing.alias("p"), "backoff"))
-        shorter = own.select(F.col("key").alias("suffix"), F.col("p").alias("shorter_p"))
-    table = entries[0]
-    for entry in entries[1:]:
-        table = table.unionAll(entry)
-    return table.groupBy("size", "key").agg(F.max("p").alias("p"), F.max("backoff").alias("backoff"))
+        return pa.Table.from_batches(out, schema)
+
+    return run
 
 
 def score_texts(
     docs: DataFrame,
     held_out: Column,
     order: int = ORDER,
-    common_share: float = COMMON_SHARE,
     block_tokens: int = BLOCK_TOKENS,
+    shard_grams: int = SHARD_GRAMS,
 ) -> DataFrame:
     """Log probability of every text under a model learnt from those not held out.
 
@@ -355,29 +336,29 @@ def score_texts(
         .mapInArrow(_cut_blocks(block_tokens), _BLOCK),
         "token_blocks",
     )
-    asked = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "word")).select(
-        "block", "place", "word.words", "word.trained"
+    shards = (blocks.agg(F.sum("tokens").alias("n")).first()["n"] or 0) // shard_grams + 1
+    counted = land(
+        blocks.mapInArrow(_send_grams(shards, order), _MESSAGE)
+        .groupBy("size", "shard")
+        .applyInArrow(_count_grams, "size int, shard long, block long, counts binary, sizes array<long>"),
+        "gram_counts",
     )
-    counts = land(
-        asked.where("trained > 0").groupBy(F.col("words").alias("word")).agg(F.sum("trained").alias("count")), "word_counts"
+    model = learn_model(counted, order)
+    parts = land(
+        blocks.groupBy("block")
+        .cogroup(counted.select("size", "shard", "block", "counts").groupBy("block"))
+        .applyInArrow(_score_block(model, order), _PART),
+        "text_parts",
     )
-    singles = learn_singles(counts, common_share)
-    shared = docs.sparkSession.sparkContext.broadcast(singles)
-    grams = land(blocks.mapInArrow(_list_grams(shared, order), _GRAM), "block_grams")
-    table = land(backoff_table(grams, singles, order), "backoff_table")
-    word_answers = asked.join(counts, asked["words"] == counts["word"]).select(
-        F.col("block").alias("asker"), F.lit(0).alias("size"), F.col("place").cast("long").alias("key"),
-        F.col("count").cast("double").alias("p"), F.lit(0.0).alias("backoff"),
+    left, shorter = (F.greatest(F.lit(1.0) - F.sum(c), F.lit(1e-12)) for c in ("seen_p", "shorter_p"))
+    weights = parts.where("text IS NULL").groupBy("context").agg(F.log10(left / shorter).alias("weight"))
+    backed = (
+        parts.where("text IS NOT NULL AND context IS NOT NULL").select("text", "context", "times")
+        .join(weights, "context").groupBy("text").agg(F.sum(F.col("times") * F.col("weight")).alias("backed"))
     )
-    gram_answers = grams.select(F.col("block").alias("asker"), "size", "key").join(table, ["size", "key"])
-    answers = word_answers.unionByName(gram_answers)
-    return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("asker"))
-        .applyInArrow(
-            _score_block(shared, order),
-            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        )
+    return parts.where("context IS NULL").join(backed, "text", "left").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("score") + F.coalesce("backed", F.lit(0.0))).alias("score"),
     )
 
 

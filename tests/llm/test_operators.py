@@ -197,7 +197,7 @@ def test_language_model_adds_up_to_one(spark):
     probes = ["", "a", "b", "c", "unseen"]
     rows = [(i, t, False) for i, t in enumerate(words * 3)] + [(100 + i, t, True) for i, t in enumerate(probes)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
-    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("held"), common_share=0.01).collect()}
+    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("held")).collect()}
     trained = Counter(w for t in words * 3 for w in [*(t or "").split(), None])
     total = sum(trained.values())
     assert len(found) == len(rows) and found[100].train_tokens == total
@@ -207,6 +207,58 @@ def test_language_model_adds_up_to_one(spark):
     assert 0 < sum(10 ** found[100 + i].score for i in range(5)) <= 1
 
 
+def _katz(texts, order):
+    """A plain backoff model: the log10 probability of a text."""
+    counts = {n: Counter() for n in range(1, order + 1)}
+    for text in texts:
+        words = ["<s>", *text.split(), "</s>"]
+        for n in counts:
+            counts[n].update(tuple(words[i - n + 1 : i + 1]) for i in range(max(n - 1, 1), len(words)))
+    discounts = {n: language_model.good_turing(Counter(c.values())) for n, c in counts.items()}
+    tokens = sum(counts[1].values())
+    follow = defaultdict(Counter)
+    for n in range(2, order + 1):
+        for gram, count in counts[n].items():
+            follow[gram[:-1]][gram[-1]] = count
+
+    def seen(gram):
+        total = sum(follow[gram[:-1]].values()) if len(gram) > 1 else tokens
+        total += len(gram) > 1 and total > 5
+        count = counts[len(gram)][gram]
+        return discounts[len(gram)][min(count, 6)] * count / total
+
+    def p(gram):
+        if counts[len(gram)][gram]:
+            return seen(gram)
+        if len(gram) == 1:
+            return 1 - sum(seen(g) for g in counts[1])
+        after = follow.get(gram[:-1])
+        if not after:
+            return p(gram[1:])
+        left = 1 - sum(seen((*gram[:-1], w)) for w in after)
+        return left / (1 - sum(seen((*gram[1:-1], w)) for w in after)) * p(gram[1:])
+
+    def score(text):
+        words = ["<s>", *text.split(), "</s>"]
+        return sum(np.log10(p(tuple(words[max(0, i - order + 1) : i + 1]))) for i in range(1, len(words)))
+
+    return score
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_knows_rare_words(spark, order):
+    """Every word counts as itself: words seen once or twice have contexts and followers of their own."""
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in random.zipf(1.5, random.integers(0, 12)) % 60) for _ in range(150)]
+    texts += ["umber vole sleeps", "ochre newt swims"]
+    probes = ["umber vole swims", "umber newt", "w1 w2 w3", "w1 w1 unseen w2", "", *texts[:20]]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(1000 + i, t, True) for i, t in enumerate(probes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean").repartition(3)
+    found = language_model.score_texts(docs, F.col("held"), order, block_tokens=100, shard_grams=200).collect()
+    score = _katz(texts, order)
+    assert {r.doc_id: r.score for r in found} == pytest.approx({i: score(t) for i, t, _ in rows})
+
+
 def test_pipeline_stages_keep_columns(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
