@@ -147,10 +147,21 @@ def test_personal_data_and_redaction(docs):
 
 def test_revealing_terms(spark):
     near = [(1, c, "smith") for c in range(4)] + [(e, 10 * e + c, "call") for e in range(1, 6) for c in range(4)]
-    found = personal_data.revealing_terms(spark.createDataFrame(near, "entity long, context long, term string"))
+    held = spark.createDataFrame(near, "entity long, context long, term string")
+    terms = held.groupBy("term").agg(F.countDistinct("context").alias("n_term"))
+    found = personal_data.revealing_terms(held, terms, held.select("context").distinct().count())
     assert [(r.entity, r.term) for r in found.collect()] == [(1, "smith")]
 
 
+def test_words_common_elsewhere_reveal_nobody(spark):
+    # Made-up texts: "garden" stands near one address only, but in many texts without any.
+    rows = [(i, f"garden quillon{' x' * i} ann@mail.example") for i in range(4)]
+    rows += [(i, f"the garden number {i}") for i in range(10, 200)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    marked = {rows[r.doc_id][1][s.start : s.end] for r in found.where("size(terms) > 0").collect() for s in r.terms}
+    assert marked == {"quillon"}
+
+
 @pytest.mark.parametrize("bits", [1, 5, 8, 16, 17, 31])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003)
