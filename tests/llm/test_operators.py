@@ -162,6 +162,14 @@ def test_words_common_elsewhere_reveal_nobody(spark):
     assert marked == {"quillon"}
 
 
+def test_a_name_far_from_an_address_seen_once_reveals_it(spark):
+    # Made-up texts: the name stands far from the only address.
+    text = "Quillon" + " the garden number" * 30 + " ann@mail.example"
+    rows = [(0, text)] + [(i, f"the garden number {i}") for i in range(1, 2000)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r.doc_id, [tuple(s)[:2] for s in r.terms]) for r in found.where("size(terms) > 0").collect()] == [(0, [(0, 7)])]
+
+
 @pytest.mark.parametrize("bits", [1, 5, 8, 16, 17, 31])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003)
