@@ -2,9 +2,9 @@
 
 Known notices are indexed by word and place.  One pass over the texts notes
 where words of the notices stand.  Their frequencies over all documents tell
-which are rare.  In each document the rarest ones are looked up in the index: a
-notice stands where several of them agree on its first word, and it counts once
-its key phrase is found there word for word.
+which are rare.  A notice is looked for wherever the word of its key phrase
+that the document holds least often stands, and it counts once the key phrase is
+found there word for word.  So no notice depends on what else a document holds.
 """
 
 from __future__ import annotations
@@ -51,7 +51,6 @@ NOTICES = (
      "this is free and unencumbered software released into the public domain"),
 )
 
-RARE_WORDS = 8
 MIN_SHARE = 0.5
 #: Shorter words are indexed only where they belong to a key phrase.
 INDEXED_CHARS = 4
@@ -132,17 +131,14 @@ def match_notices(
     possible = [n for n in notices if all(n.words[k] in present for k in n.key)]
     if not possible:
         return set(), 0.0
-    rare = set(sorted(present, key=lambda w: (-rarity[w], w))[:RARE_WORDS])
-    labels, best, at = set(), 0.0, None
+    times = dict(zip(*np.unique(words, return_counts=True), strict=True))
+    at = dict(zip(places.tolist(), words.tolist(), strict=True))
+    labels, best = set(), 0.0
     for notice in possible:
         own = np.array(notice.words)
-        starts = [places[words == w] - k for k, w in enumerate(notice.words) if w in rare]
-        if not starts:
-            continue
-        start, votes = np.unique(np.concatenate(starts), return_counts=True)
-        at = at or dict(zip(places.tolist(), words.tolist(), strict=True))
         weight = np.where(own >= 0, rarity[own], 0)
-        for first in start[votes >= min(2, len(starts))]:
+        sign = min(notice.key, key=lambda k: times[notice.words[k]])
+        for first in (places[words == notice.words[sign]] - sign).tolist():
             if all(at.get(first + k) == notice.words[k] for k in notice.key):
                 found = [at.get(first + k) == w for k, w in enumerate(notice.words)]
                 share = float(weight[np.array(found) & (own >= 0)].sum() / weight.sum())

@@ -138,6 +138,12 @@ def test_licences(docs):
     assert not any(r.named for i, r in found.items() if i != 7)
 
 
+def test_every_licence_of_a_document_is_found(spark):
+    text = ". ".join(wording for _, _, wording in license_scan.NOTICES)
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.noticed == sorted({label for label, _, _ in license_scan.NOTICES})
+
+
 def test_personal_data_and_redaction(docs):
     found = personal_data.find_personal_data(docs).join(docs, "doc_id").where("doc_id = 7")
     row = found.select("entities", personal_data.redact(F.col("text"), F.col("entities")).alias("clean")).first()
