@@ -33,10 +33,10 @@ LONG_WORD = f"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 #: Fewest characters of a word used for training.
 SHORTEST_SAMPLE = 4
 
-#: Letters (upper and lower case alike) and digits are told apart by their ASCII codes.
-#: Code 0 stands for all other characters, which only start a new word.
-STATES = 128
+#: Characters told apart: letters (upper and lower case alike) and digits.
+#: State 0 stands for all others, which only start a new word.
 USED = 36
+STATES = USED + 1
 #: Share of the random model that takes all characters as equally likely, whatever its samples are made of.
 EVEN_SHARE = 0.5
 #: Least log-likelihood ratio, in bits: a secret is taken to be rarer than one word in 2 ** 20.
@@ -68,9 +68,12 @@ def labelled_words(texts: DataFrame) -> DataFrame:
 
 
 def _states(word: Column) -> Column:
-    """Code of each character."""
+    """State of each character: 1 to 26 for letters, 27 to 36 for digits."""
     plain = F.regexp_replace(F.lower(word), "[^a-z0-9]", " ")
-    return F.transform(F.split(plain, "(?!^)"), lambda c: F.when(c != " ", F.ascii(c)).otherwise(0))
+    return F.transform(
+        F.split(plain, "(?!^)"),
+        lambda c: F.when(c >= "a", F.ascii(c) - 96).when(c >= "0", F.ascii(c) - 21).otherwise(0),
+    )
 
 
 def transition_ratios(samples: DataFrame) -> DataFrame:
@@ -135,7 +138,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     learnt = transition_ratios(labelled_words(texts) if samples is None else samples)
-    text, ratios = F.col("text"), F.col("ratios")
+    # STATES * STATES numbers, whatever the size of the corpus.
+    text, ratios = F.col("text"), F.lit(learnt.first()["ratios"])
 
     def looks_random(value: Column) -> Column:
         return value.rlike("[A-Za-z]") & ~value.rlike(f"{HEX}|{ACCESS}") & (randomness(value, ratios) >= LEAST_RATIO)
@@ -170,7 +174,7 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
 
     found = bound(matches(text, ASSIGN), every_kind)
     secrets = F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return texts.withColumn("ratios", learnt.scalar()).select("doc_id", secrets.alias("secrets"))
+    return texts.select("doc_id", secrets.alias("secrets"))
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
