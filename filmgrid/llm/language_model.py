@@ -22,7 +22,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,8 +144,9 @@ def _unpack(block: pa.RecordBatch | pa.Table) -> Tokens:
     words, lengths, held = (block[c][0].values.to_numpy(zero_copy_only=False) for c in ("words", "lengths", "held_out"))
     first = np.cumsum(lengths, dtype=np.int64) - lengths
     hashes = np.insert(words.view(np.uint64)[low + (high.astype(np.int32) << 16)], first, START)
-    text = np.repeat(np.arange(len(lengths)), lengths + 1)
-    return Tokens(hashes, text, np.arange(len(hashes)) - (first + np.arange(len(first)))[text], held)
+    text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + 1)
+    place = np.arange(len(hashes), dtype=np.int32) - (first + np.arange(len(first))).astype(np.int32)[text]
+    return Tokens(hashes, text, place, held)
 
 
 class Grams(NamedTuple):
@@ -160,6 +160,16 @@ class Grams(NamedTuple):
     number: np.ndarray  # which distinct one ends at each of ``ends``
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, a place of each, and which one stands at each place; 32-bit places keep large blocks small."""
+    order = np.argsort(keys).astype(np.int32)
+    sorted_keys = keys[order]
+    new = np.append(True, sorted_keys[1:] != sorted_keys[:-1])[: len(keys)]
+    number = np.empty(len(keys), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return sorted_keys[new], order[new], number
+
+
 def _grams(tokens: Tokens, order: int) -> Iterator[Grams]:
     keys = W.mix(tokens.words)
     for n in range(1, order + 1):
@@ -167,8 +177,8 @@ def _grams(tokens: Tokens, order: int) -> Iterator[Grams]:
             longer = np.zeros(len(keys), dtype=np.uint64)
             longer[1:] = W.mix(keys[:-1] * _STEP + tokens.words[1:] + np.uint64(n))
             keys = longer
-        ends = np.flatnonzero(tokens.place >= max(n - 1, 1))
-        distinct, first, number = np.unique(keys[ends], return_index=True, return_inverse=True)
+        ends = np.flatnonzero(tokens.place >= max(n - 1, 1)).astype(np.int32)
+        distinct, first, number = _distinct(keys[ends])
         yield Grams(n, keys, ends, distinct, ends[first], number)
 
 
@@ -253,12 +263,13 @@ def _score_block(model: Model, order: int):
     Rows without ``text`` add to the weight of a context.
     """
 
-    def rows(**columns: np.ndarray | pa.Array) -> Iterator[pa.RecordBatch]:
+    def rows(nothing: list[pa.Array], **columns: np.ndarray | pa.Array) -> Iterator[pa.RecordBatch]:
         size = len(next(iter(columns.values())))
         for low in range(0, size, BATCH_ROWS):
             n = min(BATCH_ROWS, size - low)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[f.name][low : low + n]).cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema],
+                [pa.array(columns[f.name][low : low + n]).cast(f.type) if f.name in columns else empty.slice(0, n)
+                 for f, empty in zip(schema, nothing)],
                 schema=schema,
             )
 
@@ -270,12 +281,13 @@ def _score_block(model: Model, order: int):
 
     def run(block: pa.Table, counted: pa.Table) -> pa.Table:
         tokens, out = _unpack(block), []
+        nothing = [pa.nulls(BATCH_ROWS, f.type) for f in schema]
         number, texts = block["block"][0].as_py(), len(tokens.held_out)
         starts = tokens.place == 0
-        counted = counted.sort_by("shard")
+        sizes, by_shard = counted["size"].to_numpy(), np.argsort(counted["shard"].to_numpy())
         for grams in _grams(tokens, order):
-            own = counted.filter(pc.equal(counted["size"], grams.size))["counts"]
-            answer = np.concatenate([np.zeros(0, np.uint64), *map(from_planes, own)]).astype(np.int64)
+            own = (from_planes(counted["counts"][int(i)]) for i in by_shard[sizes[by_shard] == grams.size])
+            answer = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
             told = np.zeros(len(starts), np.int64)
             told[grams.ends] = answer[grams.number]
             if grams.size == 1:
@@ -293,19 +305,21 @@ def _score_block(model: Model, order: int):
                 adds = grams.first[((answer & 1) > 0) & (answer >= 4)]
                 adds = adds[(context_told[adds - 1] & 2) > 0]
                 context, at = np.unique(context_keys[adds - 1], return_inverse=True)
-                out += rows(context=context.view(np.int64), seen_p=np.bincount(at, weights=longer_p[adds]),
+                out += rows(nothing, context=context.view(np.int64), seen_p=np.bincount(at, weights=longer_p[adds]),
                             shorter_p=np.bincount(at, weights=p[adds]))
                 backs = grams.ends[(count[grams.ends] == 0) & (total[grams.ends] > 0)]
                 pairs = np.stack([tokens.text[backs], context_keys[backs - 1].view(np.int64)])
                 pairs = pairs[:, np.lexsort(pairs[::-1])]
                 new = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))[: pairs.shape[1]])
-                out += rows(text=number + pairs[0, new], context=pairs[1, new], times=np.diff(np.append(new, pairs.shape[1])))
+                out += rows(nothing, text=number + pairs[0, new], context=pairs[1, new], times=np.diff(np.append(new, pairs.shape[1])))
                 p = longer_p
                 score = np.where(count > 0, np.log10(p, out=np.zeros(len(p)), where=p > 0), score)
             context_told, context_keys = told, grams.keys
+            # Large arrays are let go before the next size needs its own.
+            del grams, answer, told, count
         first = np.flatnonzero(starts)
         out += rows(
-            text=number + np.arange(texts), doc_id=block["doc_ids"].combine_chunks()[0].values, held_out=tokens.held_out,
+            nothing, text=number + np.arange(texts), doc_id=block["doc_ids"].combine_chunks()[0].values, held_out=tokens.held_out,
             n_tokens=block["lengths"].combine_chunks()[0].values,
             n_known=np.add.reduceat(known.astype(np.int64), first),
             base_score=np.add.reduceat(base, first), score=np.add.reduceat(score, first),
