@@ -151,29 +151,37 @@ def test_personal_data_and_redaction(docs):
     assert row.clean == "mail [EMAIL] or [IP] under the MIT License é"
 
 
-def test_revealing_terms(spark):
-    near = [(1, c, "smith") for c in range(4)] + [(e, 10 * e + c, "call") for e in range(1, 6) for c in range(4)]
-    held = spark.createDataFrame(near, "entity long, context long, term string")
-    terms = held.groupBy("term").agg(F.countDistinct("context").alias("n_term"))
-    found = personal_data.revealing_terms(held, terms, held.select("context").distinct().count())
-    assert [(r.entity, r.term) for r in found.collect()] == [(1, "smith")]
+def marked_terms(spark, rows):
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = dict(rows)
+    return {texts[r.doc_id][s.start : s.end] for r in found.where("size(terms) > 0").collect() for s in r.terms}
+
 
+def filler(seed, words=40):
+    """Made-up words, different for each seed."""
+    return " ".join("".join(chr(97 + x) for x in np.random.default_rng(seed * 1000 + i).integers(0, 26, 7)) for i in range(words))
 
-def test_words_common_elsewhere_reveal_nobody(spark):
+
+def test_a_name_that_returns_with_its_address_reveals_it(spark):
     # Made-up texts: "garden" stands near one address only, but in many texts without any.
-    rows = [(i, f"garden quillon{' x' * i} ann@mail.example") for i in range(4)]
+    rows = [(i, f"Quillon in the garden {filler(i)} ann@mail.example") for i in range(4)]
     rows += [(i, f"the garden number {i}") for i in range(10, 200)]
-    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
-    marked = {rows[r.doc_id][1][s.start : s.end] for r in found.where("size(terms) > 0").collect() for s in r.terms}
-    assert marked == {"quillon"}
+    assert marked_terms(spark, rows) == {"Quillon"}
 
 
-def test_a_name_far_from_an_address_seen_once_reveals_it(spark):
-    # Made-up texts: the name stands far from the only address.
-    text = "Quillon" + " the garden number" * 30 + " ann@mail.example"
-    rows = [(0, text)] + [(i, f"the garden number {i}") for i in range(1, 2000)]
-    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert [(r.doc_id, [tuple(s)[:2] for s in r.terms]) for r in found.where("size(terms) > 0").collect()] == [(0, [(0, 7)])]
+def test_rare_words_beside_one_address_reveal_nobody(spark):
+    # Made-up texts: each address stands among words found nowhere else, and one text has a near copy.
+    rows = [(i, f"{filler(i)} user{i}@mail.example") for i in range(50)]
+    rows += [(100, rows[7][1] + " more"), (101, f"{filler(200)} user9@mail.example")]
+    assert marked_terms(spark, rows) == set()
+
+
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses.
+    text = " ".join(f"user{i}@mail.example" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: r.entities for r in personal_data.find_personal_data(docs).collect()}
+    assert len(found[1]) == 20_000 and found[1][-1].end == len(text) and found[2] == []
 
 
 @pytest.mark.parametrize("bits", [1, 5, 8, 16, 17, 31])
