@@ -235,6 +235,35 @@ def yearly_franchise_share(clean: DataFrame) -> DataFrame:
     )
 
 
+def language_summary(clean: DataFrame) -> DataFrame:
+    """Film count, mean rating, total and mean revenue per original language."""
+    return (
+        clean.where("original_language IS NOT NULL")
+        .groupBy("original_language")
+        .agg(
+            F.count("*").alias("movie_count"),
+            mean_half_up("vote_average").alias("mean_rating"),
+            money_sum("revenue_musd").alias("total_revenue_musd"),
+            money_mean_half_up("revenue_musd").alias("mean_revenue_musd"),
+        )
+        .orderBy("original_language")
+    )
+
+
+def runtime_bands(clean: DataFrame, minutes: int = 30) -> DataFrame:
+    """Film count, mean rating and mean ROI per band of ``minutes`` of runtime."""
+    start = F.col("runtime") - F.pmod("runtime", F.lit(minutes))
+    return (
+        clean.where("runtime IS NOT NULL")
+        .groupBy(start.alias("band_start"))
+        .agg(
+            F.count("*").alias("movie_count"),
+            mean_half_up("vote_average").alias("mean_rating"),
+            F.avg(roi_column()).alias("mean_roi"),
+        )
+        .orderBy("band_start")
+    )
+
 
 def successful_actors(clean: DataFrame) -> DataFrame:
     """Actors by the total revenue of their films, with film count and mean rating.
@@ -344,3 +373,15 @@ FROM (
     FROM clean_movies WHERE "cast" IS NOT NULL AND "cast" <> ''
 ) GROUP BY actor ORDER BY total_revenue_musd DESC NULLS LAST, actor
 """
+LANGUAGE_SUMMARY_SQL = f"""
+SELECT original_language, count(*) AS movie_count,
+       CAST(round(avg(CAST(vote_average AS DECIMAL(20, 10))::DOUBLE) + 1e-9, 2) AS DOUBLE) AS mean_rating,
+       {money_sum_sql("revenue_musd")} AS total_revenue_musd, {money_mean("revenue_musd")} AS mean_revenue_musd
+FROM clean_movies WHERE original_language IS NOT NULL GROUP BY original_language
+"""
+RUNTIME_BANDS_SQL = """
+SELECT CAST(floor(runtime / 30) * 30 AS INT) AS band_start, count(*) AS movie_count,
+       round(avg(vote_average) + 1e-9, 2) AS mean_rating,
+       avg(CASE WHEN budget_musd > 0 THEN revenue_musd / budget_musd END) AS mean_roi
+FROM clean_movies WHERE runtime IS NOT NULL GROUP BY ALL
+"""

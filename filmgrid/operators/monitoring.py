@@ -90,6 +90,25 @@ def collection_completeness(values: DataFrame, clean: DataFrame) -> DataFrame:
         .orderBy(F.col("missing_films").desc(), "belongs_to_collection")
     )
 
+
+EXTRACTED = ("belongs_to_collection", "genres", "production_companies", "production_countries", "spoken_languages")
+
+
+def extracted_value_counts(flat: DataFrame) -> DataFrame:
+    """Every distinct value of the columns taken from nested fields, with the documents and films that hold it.
+
+    NULL is a value too.  Rows are first summed up per film, so a value that
+    most documents hold does not fill one task.
+    """
+    return (
+        flat.unpivot("id", list(EXTRACTED), "column_name", "value")
+        .groupBy("column_name", "value", "id")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("documents"), F.count("id").alias("films"))
+    )
+
+
 # Reference statements (DuckDB).  REFETCH_DRIFT_SQL reads the relations of clean_movies.sql.
 REFETCH_DRIFT_SQL = """
 SELECT id, count(*) AS fetches, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
@@ -121,3 +140,7 @@ SELECT s.belongs_to_collection, s.seen_films, coalesce(k.clean_films, 0) AS clea
 FROM seen s LEFT JOIN kept k USING (belongs_to_collection)
 ORDER BY missing_films DESC, belongs_to_collection
 """
+EXTRACTED_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS documents, count(DISTINCT id) AS films FROM flat GROUP BY {c}"
+    for c in EXTRACTED
+)

@@ -8,11 +8,15 @@ landed under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmgrid import schema as S
-from filmgrid.operators import aggregates, charts, fetch_log, measures, monitoring, ranking, search, upsert
+from filmgrid.operators import (
+    aggregates, charts, estimates, fetch_log, history, measures, monitoring, ranking, runs, search, spread, upsert,
+)
 from filmgrid.plans import results as R
 from filmgrid.plans.audit import cleaning_audit as _cleaning_audit
 from filmgrid.plans.catalogue import Catalogue
@@ -415,6 +419,96 @@ def fetch_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_log.fetch_error_breakdown(tables.fetch_attempts(spark, folder), tables.movie_requests(spark, folder))
 
 
+def extracted_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct value of the columns taken from nested fields, with its documents and films."""
+    return monitoring.extracted_value_counts(Catalogue.from_folder(spark, folder).flat)
+
+
+# ---------------------------------------------------------------- history and estimates
+
+
+def film_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of every film, one for each change of its main values."""
+    return history.film_history(Catalogue.from_folder(spark, folder).values)
+
+
+def stale_films(spark: SparkSession, folder: str, when: dt.datetime | None = None) -> DataFrame:
+    """Per film key, its last readable fetch, days since, and how far votes and popularity have moved."""
+    return history.stale_films(Catalogue.from_folder(spark, folder).landed, when)
+
+
+def audience_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote counts of every film at the start of each month, and their growth."""
+    return history.audience_growth(Catalogue.from_folder(spark, folder).parsed)
+
+
+def performance_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Films of every franchise and director in release order, with running revenue."""
+    return history.performance_over_time(_clean(spark, folder))
+
+
+def roi_distribution_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of ROI per genre."""
+    return spread.roi_distribution_by_genre(_clean(spark, folder))
+
+
+def film_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Films whose budget, revenue or runtime is far from what is usual in their genre."""
+    return spread.film_outliers(Catalogue.from_folder(spark, folder).flat)
+
+
+def language_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, rating and revenue per original language."""
+    return aggregates.language_summary(_clean(spark, folder))
+
+
+def runtime_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, rating and ROI per 30 minutes of runtime."""
+    return aggregates.runtime_bands(_clean(spark, folder))
+
+
+def infer_missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget, revenue and runtime of every film, missing ones estimated from similar films."""
+    return estimates.infer_missing_values(_clean(spark, folder))
+
+
+def adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of every film, drawn towards the mean where they rest on few votes."""
+    return estimates.adjusted_ratings(_clean(spark, folder))
+
+
+def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected revenue of every dated film, learnt from films of earlier years."""
+    return estimates.forecast_revenue(Catalogue.from_folder(spark, folder).values)
+
+
+# ---------------------------------------------------------------- single runs
+
+
+def run_results(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Every run's clean film table, written in one pass into a folder per run, and one summary row per run.
+
+    ``write_run`` writes the analyses and chart tables of a run from there.
+    """
+    requests, attempts, cat = _fetch_inputs(spark, folder)
+    outcomes = land(fetch_log.fetch_outcomes(requests, attempts, cat.landed), "outcomes")
+    root = output_root or new_location(spark, "run_results")
+    clean = runs.run_clean_movies(cat.landed, attempts, outcomes)
+    clean.repartition("run_id", F.pmod("id", F.lit(64))).write.partitionBy("run_id").parquet(f"{root}/clean_movies")
+    stored = spark.read.schema(clean.schema).parquet(f"{root}/clean_movies")
+    return runs.run_results(outcomes, stored)
+
+
+def write_run(spark: SparkSession, results_root: str, run_id: int, output_root: str) -> DataFrame | None:
+    """Write the clean table, analyses and chart tables of one run of ``run_results``; None if it fetched no film."""
+    every = spark.read.parquet(f"{results_root}/clean_movies")
+    clean = every.where(F.col("run_id") == run_id).select(*S.CLEAN_COLUMNS)
+    if clean.isEmpty():
+        return None
+    everything = {"clean_movies": clean, **R.analysis_results(clean), **R.chart_results(clean)}
+    return sinks.write_results(spark, everything, output_root)
+
+
 # ---------------------------------------------------------------- fetching
 
 
