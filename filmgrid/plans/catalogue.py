@@ -11,12 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmgrid.operators.cleaning import clean_movies, clean_values, latest_movies
 from filmgrid.operators.flatten import flatten_documents
 from filmgrid.sources import documents, tables
-from filmgrid.workspace import land
+from filmgrid.workspace import folder_state, land
 
 
 _SESSION_CATALOGUES: dict[tuple, "Catalogue"] = {}
@@ -42,8 +41,7 @@ class Catalogue:
         session reads one materialised clean table.
         """
         docs = tables.movie_docs(spark, folder)
-        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        files = docs.select(F.xxhash64(file).alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+        files = folder_state(spark, f"{folder.rstrip('/')}/movie_docs.parquet")
         key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"), root, files)
         cached = _SESSION_CATALOGUES.get(key)
         if cached is None:

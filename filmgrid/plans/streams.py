@@ -41,3 +41,10 @@ def stream_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
         folders,
     )
     return sj.outcome_table(spark, requests, folders)
+
+
+def stream_film_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream movie_docs and keep the dated versions of every film."""
+    folders = sj.StreamFolders(new_location(spark, "stream_film_history"))
+    sj.history_stream(_stream(spark, folder, "movie_docs", S.MOVIE_DOCS), folders)
+    return sj.history_table(spark, folders)

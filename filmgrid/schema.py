@@ -105,6 +105,16 @@ CLEAN_COLUMNS = tuple(CLEAN_MOVIES.fieldNames())
 
 CLEAN_VALUE_COLUMNS = ("doc_id", "fetched_at", "status") + CLEAN_COLUMNS
 
+# What film versions are made from.
+HISTORY_INPUT = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        *[CLEAN_MOVIES[c] for c in ("id", "title", "release_date", "budget_musd", "revenue_musd", "runtime")],
+    ]
+)
+
 # Raw landed tables.
 MOVIE_DOCS = T.StructType(
     [

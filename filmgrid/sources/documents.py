@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmgrid import schema as S
@@ -133,9 +135,28 @@ def one_row_per_doc(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the last value of a repeated JSON key counts.
+
+    Spark reads this setting when it plans a parse, so the parse must be run
+    (or its stream started) inside the block.
+    """
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
 def land_parsed(docs: DataFrame, root: str | None = None) -> DataFrame:
     """Parse, drop copies and land the result as Parquet; returns the landed table."""
-    return land(one_row_per_doc(parse_bodies(docs)), "parsed_documents", root)
+    with repeated_keys_allowed(docs.sparkSession):
+        return land(one_row_per_doc(parse_bodies(docs)), "parsed_documents", root)
 
 
 def load_documents(landed: DataFrame) -> DataFrame:

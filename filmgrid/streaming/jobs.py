@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmgrid import schema as S
-from filmgrid.operators import fetch_log, upsert
-from filmgrid.operators.cleaning import clean_values
+from filmgrid.operators import fetch_log, history, upsert
+from filmgrid.operators.cleaning import clean_values, require_id_title
 from filmgrid.operators.flatten import flatten_documents
 from filmgrid.sources import documents
 from filmgrid.streaming.sinks import batch_folder, read_batches
@@ -38,9 +38,12 @@ class StreamFolders:
         return f"{self.root}/{name}"
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(stream: DataFrame, write, checkpoint: str, mode: str = "append") -> None:
+    """Hand every batch available now to ``write``, then stop (restartable from ``checkpoint``)."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    # A stream keeps the settings it was started with.
+    with documents.repeated_keys_allowed(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -81,7 +84,7 @@ def land_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
                 batch_folder(folders.table("quarantine"), batch_id)
             )
 
-    run_to_end(docs_stream.dropDuplicates(["doc_id"]).writeStream.foreachBatch(write), folders.checkpoint)
+    run_to_end(docs_stream.dropDuplicates(["doc_id"]), write, folders.checkpoint)
 
 
 def parsed_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -119,7 +122,7 @@ def latest_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert.upsert_into(batch.sparkSession, table, _batch_values(batch), staging_root=folders.table("_staging"))
 
-    run_to_end(docs_stream.writeStream.foreachBatch(merge), folders.checkpoint)
+    run_to_end(docs_stream, merge, folders.checkpoint)
 
 
 def latest_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -134,6 +137,44 @@ def upsert_schema():
     return T.StructType([*S.CLEAN_MOVIES.fields, T.StructField("fetched_at", T.TimestampType())])
 
 
+# ------------------------------------------------------------ film history
+
+def history_stream(docs_stream: DataFrame, folders: StreamFolders) -> None:
+    """Keep the dated versions of every film current, whatever the order in which documents arrive.
+
+    The values that versions depend on are stored per document, in buckets of
+    films.  A batch adds its documents and works out the versions of its films
+    anew, so a late document takes its place by fetch time.  Replaying a batch
+    changes nothing.
+    """
+    documents_path, versions_path, staging = (folders.table(t) for t in ("history_documents", "versions", "_staging"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = require_id_title(_batch_values(batch.dropDuplicates(["doc_id"]))).select(*S.HISTORY_INPUT.fieldNames())
+        with staged(rows, "history_batch", staging) as arrived:
+            films = arrived.select("id").distinct()
+            # At most as many small integers as there are buckets.
+            bucket = F.pmod(F.xxhash64("id"), F.lit(upsert.BUCKETS))
+            touched = [r[0] for r in films.select(bucket).distinct().collect()]
+            if not touched:
+                return
+            upsert.replace_by_key(spark, documents_path, arrived, "doc_id", staging_root=staging, bucket_by="id")
+            stored = spark.read.parquet(documents_path).where(F.col(upsert.BUCKET).isin(touched))
+            versions = history.film_history(stored.join(films, "id", "left_semi"))
+            upsert.replace_by_key(spark, versions_path, versions, "id", staging_root=staging)
+
+    run_to_end(docs_stream, write, folders.checkpoint)
+
+
+def history_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The dated versions as stored by the stream."""
+    stored = upsert.stored_table(spark, folders.table("versions"))
+    if stored is None:
+        return history.film_history(spark.createDataFrame([], S.HISTORY_INPUT))
+    return stored.drop(upsert.BUCKET)
+
+
 # ------------------------------------------------------------ fetch outcomes
 
 def fetch_events(attempts_stream: DataFrame, docs_stream: DataFrame) -> DataFrame:
@@ -146,16 +187,13 @@ def fetch_events(attempts_stream: DataFrame, docs_stream: DataFrame) -> DataFram
         "http_status",
         F.lit(None).cast("boolean").alias("body_ok"),
     )
-    bodies = docs_stream.where(F.col("attempt_id").isNotNull()).select(
+    bodies = documents.parse_bodies(docs_stream.where(F.col("attempt_id").isNotNull())).select(
         F.lit("body").alias("kind"),
         "attempt_id",
         F.lit(None).cast("long").alias("request_id"),
         F.lit(None).cast("int").alias("attempt_no"),
         F.lit(None).cast("int").alias("http_status"),
-        (
-            F.try_parse_json("body").isNotNull()
-            & F.col("body").rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\"")
-        ).alias("body_ok"),
+        (F.col("reason").isNull() & ~F.col("empty_object")).alias("body_ok"),
     )
     return attempts.unionByName(bodies)
 
@@ -191,13 +229,9 @@ def outcome_stream(
     staging = folders.table("_staging")
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        # Used by several actions below; kept so the stateful batch runs once.
-        changed.persist()
-        try:
-            _merge_outcomes(spark, changed)
-        finally:
-            changed.unpersist()
+        # Used by several actions below; landed so that the stateful batch runs once.
+        with staged(changed, "changed_attempts", staging) as landed:
+            _merge_outcomes(landed.sparkSession, landed)
 
     def _merge_outcomes(spark, changed: DataFrame) -> None:
         logged = changed.where(F.col("logged"))
@@ -218,7 +252,7 @@ def outcome_stream(
         upsert.replace_by_key(spark, outcomes_path, recomputed, "request_id", staging_root=staging)
 
     stream = attempt_states(fetch_events(attempts_stream, docs_stream))
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(write), folders.checkpoint)
+    run_to_end(stream, write, folders.checkpoint, "update")
 
 
 _OUTCOME_SCHEMA = T.StructType(

@@ -66,3 +66,11 @@ def staged(df: DataFrame, name: str, root: str | None = None) -> Iterator[DataFr
     yield spark.read.schema(df.schema).parquet(path)
     copy = spark._jvm.org.apache.hadoop.fs.Path(path)
     copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)
+
+
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and time of the last change of a landed table, asked of its file system without reading it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = files.getContentSummary(place)
+    return content.getLength(), content.getFileCount(), files.getFileStatus(place).getModificationTime()
