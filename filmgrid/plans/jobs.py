@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from filmgrid import schema as S
 from filmgrid.operators import (
-    aggregates, charts, estimates, fetch_log, history, measures, monitoring, ranking, runs, search, spread, upsert,
+    aggregates, charts, estimates, fetch_log, history, measures, monitoring, ranking, refresh, runs, search, spread, upsert,
 )
+from filmgrid.operators.cleaning import dedup_by_id, valid_released
 from filmgrid.plans import results as R
 from filmgrid.plans.audit import cleaning_audit as _cleaning_audit
 from filmgrid.plans.catalogue import Catalogue
@@ -509,6 +510,34 @@ def write_run(spark: SparkSession, results_root: str, run_id: int, output_root:
     return sinks.write_results(spark, everything, output_root)
 
 
+def refresh_films(
+    keys: DataFrame, service: refresh.Service, answered: DataFrame, output_root: str | None = None
+) -> DataFrame:
+    """From a key list to written results in one call; returns one row per key.
+
+    ``answered`` holds the replies of a stopped run, which goes on at its next
+    calls.  The clean table, analyses and chart tables are written under
+    ``output_root``, or nothing when no film was fetched.
+    """
+    spark = keys.sparkSession
+    log = refresh.fetch_all(keys, service, answered)
+    cat = Catalogue(refresh.reply_documents(keys, log))
+    films = land(dedup_by_id(valid_released(cat.values)), "refreshed_films")
+    report = land(refresh.refresh_report(keys, log, cat.landed, films), "refresh_report")
+    if not report.where(F.col("outcome") == fetch_log.OK).isEmpty():
+        clean = films.select(*S.CLEAN_COLUMNS)
+        everything = {"clean_movies": clean, **R.analysis_results(clean), **R.chart_results(clean)}
+        sinks.write_results(spark, everything, output_root or new_location(spark, "refresh"))
+    return report
+
+
+def fetch_to_results(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Refresh the films of ``refresh_keys`` from the recorded replies in ``service_replies``, going on where it stopped."""
+    replies = tables.read_table(spark, folder, "service_replies")
+    answered = replies.where("served_at IS NOT NULL")
+    return refresh_films(tables.read_table(spark, folder, "refresh_keys"), refresh.recorded_service(replies), answered, output_root)
+
+
 # ---------------------------------------------------------------- fetching
 
 
