@@ -47,11 +47,25 @@ def new_location(spark: SparkSession, name: str, root: str | None = None) -> str
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+#: Spark then deletes the shuffle files of a query when it ends, not whenever the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to ``path`` and return the re-read table; the shuffles behind it are not kept."""
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode(mode).option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def land(df: DataFrame, name: str, root: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the re-read table."""
-    path = new_location(df.sparkSession, name, root)
-    df.write.mode(mode).option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, new_location(df.sparkSession, name, root), mode)
 
 
 @contextmanager
@@ -62,8 +76,7 @@ def staged(df: DataFrame, name: str, root: str | None = None) -> Iterator[DataFr
     """
     spark = df.sparkSession
     path = new_location(spark, name, root)
-    df.write.parquet(path)
-    yield spark.read.schema(df.schema).parquet(path)
+    yield _write(df, path)
     copy = spark._jvm.org.apache.hadoop.fs.Path(path)
     copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)
 
