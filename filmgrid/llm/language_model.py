@@ -18,6 +18,8 @@ contexts that occur in held-out texts, each n-gram adding to them in one block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from filmgrid.llm import words as W
 from filmgrid.sources.tables import read_table
-from filmgrid.workspace import land
+from filmgrid.workspace import land, staged
 
 ORDER = 3
 BLOCK_TOKENS = 1 << 20
@@ -37,6 +39,8 @@ SHARD_GRAMS = 1 << 20
 #: Spark keeps each batch in memory beside its heap, so messages and rows leave in small ones.
 BATCH_MESSAGES = 64
 BATCH_ROWS = 1 << 16
+#: Texts are scored in so many steps, so that only a part of all texts and counts is shuffled at once.
+STEPS = 3
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 
@@ -170,13 +174,15 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return sorted_keys[new], order[new], number
 
 
-def _grams(tokens: Tokens, order: int) -> Iterator[Grams]:
+def _grams(tokens: Tokens, order: int, shortest: int = 1) -> Iterator[Grams]:
     keys = W.mix(tokens.words)
     for n in range(1, order + 1):
         if n > 1:
             longer = np.zeros(len(keys), dtype=np.uint64)
             longer[1:] = W.mix(keys[:-1] * _STEP + tokens.words[1:] + np.uint64(n))
             keys = longer
+        if n < shortest:
+            continue
         ends = np.flatnonzero(tokens.place >= max(n - 1, 1)).astype(np.int32)
         distinct, first, number = _distinct(keys[ends])
         yield Grams(n, keys, ends, distinct, ends[first], number)
@@ -185,8 +191,8 @@ def _grams(tokens: Tokens, order: int) -> Iterator[Grams]:
 _MESSAGE = "size int, shard long, block long, keys binary, counts binary"
 
 
-def _send_grams(shards: int, order: int):
-    """Each block's distinct n-grams by shard: keys, and twice the count in training texts, plus 1 if held-out texts have it."""
+def _send_grams(shards: int, size: int):
+    """Each block's distinct n-grams of one size by shard: keys, and twice the count in training texts, plus 1 if held-out texts have it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +200,7 @@ def _send_grams(shards: int, order: int):
                 block = batch.slice(i, 1)
                 tokens = _unpack(block)
                 trains = ~tokens.held_out[tokens.text]
-                for grams in _grams(tokens, order):
+                for grams in _grams(tokens, size, shortest=size):
                     n = len(grams.distinct)
                     trained = np.bincount(grams.number[trains[grams.ends]], minlength=n)
                     counts = 2 * trained + (np.bincount(grams.number, minlength=n) > trained)
@@ -236,6 +242,15 @@ def _count_grams(messages: pa.Table) -> pa.Table:
     })
 
 
+def _count_size(blocks: DataFrame, shards: int, size: int) -> DataFrame:
+    """What each block is told of its n-grams of one size."""
+    return (
+        blocks.mapInArrow(_send_grams(shards, size), _MESSAGE)
+        .groupBy("size", "shard")
+        .applyInArrow(_count_grams, "size int, shard long, block long, counts binary, sizes array<long>")
+    )
+
+
 def learn_model(counted: DataFrame, order: int) -> Model:
     """Sizes and discounts from what the shards have counted."""
     sums = [F.sum(F.col("sizes")[i]).alias(f"n{i}") for i in range(DISCOUNTED + 3)]
@@ -345,25 +360,25 @@ def score_texts(
     ``score`` (the backoff model), both as log10.  Null and empty texts are an
     end alone.  Other columns are not read.
     """
-    blocks = land(
-        docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-        .mapInArrow(_cut_blocks(block_tokens), _BLOCK),
-        "token_blocks",
-    )
-    shards = (blocks.agg(F.sum("tokens").alias("n")).first()["n"] or 0) // shard_grams + 1
-    counted = land(
-        blocks.mapInArrow(_send_grams(shards, order), _MESSAGE)
-        .groupBy("size", "shard")
-        .applyInArrow(_count_grams, "size int, shard long, block long, counts binary, sizes array<long>"),
-        "gram_counts",
-    )
-    model = learn_model(counted, order)
-    parts = land(
-        blocks.groupBy("block")
-        .cogroup(counted.select("size", "shard", "block", "counts").groupBy("block"))
-        .applyInArrow(_score_block(model, order), _PART),
-        "text_parts",
-    )
+    numbered = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    with ExitStack() as needed:
+        blocks = needed.enter_context(staged(numbered.mapInArrow(_cut_blocks(block_tokens), _BLOCK), "token_blocks"))
+        shards = (blocks.agg(F.sum("tokens").alias("n")).first()["n"] or 0) // shard_grams + 1
+        # One size after the other: only the n-grams of one are shuffled at once.
+        counted = reduce(DataFrame.union, [
+            needed.enter_context(staged(_count_size(blocks, shards, size), "gram_counts")) for size in range(1, order + 1)
+        ])
+        model = learn_model(counted, order)
+        counts = counted.select("size", "shard", "block", "counts")
+        parts = reduce(DataFrame.union, [
+            land(
+                blocks.where(F.pmod(F.xxhash64("block"), F.lit(STEPS)) == step).groupBy("block")
+                .cogroup(counts.where(F.pmod(F.xxhash64("block"), F.lit(STEPS)) == step).groupBy("block"))
+                .applyInArrow(_score_block(model, order), _PART),
+                "text_parts",
+            )
+            for step in range(STEPS)
+        ])
     left, shorter = (F.greatest(F.lit(1.0) - F.sum(c), F.lit(1e-12)) for c in ("seen_p", "shorter_p"))
     weights = parts.where("text IS NULL").groupBy("context").agg(F.log10(left / shorter).alias("weight"))
     backed = (
