@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from filmgrid import schema as S
 from filmgrid.operators import (
-    aggregates, charts, estimates, fetch_log, history, measures, monitoring, ranking, refresh, runs, search, spread, upsert,
+    aggregates, charts, estimates, fetch_log, history, measures, monitoring, ranking,
+    refresh, relational, runs, search, spread, upsert,
 )
 from filmgrid.operators.cleaning import dedup_by_id, valid_released
 from filmgrid.plans import results as R
@@ -425,6 +426,43 @@ def extracted_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.extracted_value_counts(Catalogue.from_folder(spark, folder).flat)
 
 
+# ---------------------------------------------------------------- linked tables
+
+
+def relational_tables(
+    spark: SparkSession, folder: str, output_root: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """Write the clean films as linked tables and return the links.
+
+    ``output_root`` (a new folder by default) gets ``films``, ``links`` and one
+    table per kind of name: ``genre``, ``company``, ``country``, ``language``,
+    ``person`` and ``collection``.  ``earlier`` is the ``output_root`` of the run before; its names
+    keep their ``entity_id``.  Raises ValueError if a link lacks its film or name.
+    """
+    cat = Catalogue.from_folder(spark, folder)
+    root = (output_root or new_location(spark, "relational")).rstrip("/")
+    chosen = land(dedup_by_id(valid_released(cat.values)), "chosen_films")
+    joined = ["genres", "belongs_to_collection", "production_companies", "production_countries", "spoken_languages", "cast", "director"]
+    chosen.select(*S.CLEAN_COLUMNS).drop(*joined).write.parquet(f"{root}/films")
+
+    links = land(relational.film_links(cat.parsed.join(chosen.select("doc_id"), "doc_id", "left_semi")), "film_links")
+    kinds = sorted(set(relational.KINDS.values()))
+    known = spark.createDataFrame([], relational.ENTITIES)
+    if earlier:
+        for kind in kinds:
+            names = spark.read.parquet(f"{earlier.rstrip('/')}/{kind}")
+            known = known.unionByName(names.withColumn("kind", F.lit(kind)))
+    entities = land(relational.numbered_entities(links, known), "entities")
+    for kind in kinds:
+        entities.where(F.col("kind") == kind).select("entity_id", "name").write.parquet(f"{root}/{kind}")
+    relational.with_entities(links, entities).write.parquet(f"{root}/links")
+
+    written = spark.read.parquet(f"{root}/links")
+    if not relational.broken_links(written, spark.read.parquet(f"{root}/films")).isEmpty():
+        raise ValueError(f"links without a film or name in {root}")
+    return written
+
+
 # ---------------------------------------------------------------- history and estimates
 
 
