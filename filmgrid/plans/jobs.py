@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filmgrid import schema as S
 from filmgrid.operators import (
     aggregates, charts, estimates, fetch_log, history, measures, monitoring, ranking,
-    refresh, relational, runs, search, spread, upsert,
+    refresh, relational, runs, search, similar, spread, upsert,
 )
 from filmgrid.operators.cleaning import dedup_by_id, valid_released
 from filmgrid.plans import results as R
@@ -481,6 +481,11 @@ def audience_growth(spark: SparkSession, folder: str) -> DataFrame:
     return history.audience_growth(Catalogue.from_folder(spark, folder).parsed)
 
 
+def similar_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar films of every film, by people, companies, genres and franchise."""
+    return similar.similar_films(_clean(spark, folder))
+
+
 def performance_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Films of every franchise and director in release order, with running revenue."""
     return history.performance_over_time(_clean(spark, folder))
