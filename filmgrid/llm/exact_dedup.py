@@ -4,7 +4,8 @@ Texts are compared by digest.  Every input partition reduces its rows to a
 sorted run of distinct digests with the smallest document id of each; runs are
 then merged in rounds, ``FAN_IN`` runs into one, until one run is left.  Each
 round is spread over all tasks by digest, and a text that a third of all rows
-share is one row of each run, so it never gathers in a task.
+share is one row of each run, so it never gathers in a task.  The answer goes
+back the same way: to each run that held the text, and from the run to its rows.
 """
 
 from __future__ import annotations
@@ -48,17 +49,18 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         "digests",
     )
     smallest = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    merged = digests.groupBy("run", "digest", "proof").agg(
+    first_runs = digests.groupBy("run", "digest", "proof").agg(
         F.min(smallest).alias("first"), F.count(F.lit(1)).alias("group_size")
     )
-    runs = RUNS
+    merged, runs = first_runs, RUNS
     while runs > 1:
         # A second hash is part of the key: only texts that agree in both are merged.
         runs = -(-runs // FAN_IN)
         merged = merged.groupBy((F.col("run") % runs).alias("run"), "digest", "proof").agg(
             F.min("first").alias("first"), F.sum("group_size").alias("group_size")
         )
-    return digests.join(merged.drop("run"), ["digest", "proof"]).select(
+    answers = first_runs.select("run", "digest", "proof").join(merged.drop("run"), ["digest", "proof"])
+    return digests.join(answers, ["run", "digest", "proof"]).select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
