@@ -6,8 +6,9 @@ a weighted sample without replacement: a document's key is u ** (1 / quality)
 with u uniform in (0, 1), and the largest keys are taken until the budget of
 words is spent.  The document on which the budget ends is taken in part.
 
-Keys are dealt into ``CELLS`` equal cells.  Sums per source and cell are small,
-so a source of any size is ranked cell by cell, never in one task.
+Keys are dealt into ``CELLS`` cells, none of which can hold more than
+``10 / CELLS`` of a source's documents, good or bad.  Sums per source and cell are
+small, so a source of any size is ranked cell by cell, never in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from filmgrid.sources.tables import read_table
 from filmgrid.workspace import land
 
 WORD = r"[^\x20\x09-\x0D]+"
-CELLS = 4096
+CELLS = 1 << 14
 
 
 def text_quality(text: Column, words: Column) -> Column:
@@ -35,6 +36,17 @@ def uniform(doc_id: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 12) + 0.5) / float(1 << 52)
 
 
+def cell_of(key: Column) -> Column:
+    """The cell of a key, 0 for the largest keys.
+
+    Keys of documents of quality q lie below k with probability k ** q.  Cells are
+    equal steps of the mean of that over q = 0.1, 0.2 ... 1, so low-quality
+    documents, whose keys crowd near 0, spread over the cells like all others.
+    """
+    below = sum(F.pow(key, F.lit(q / 10)) for q in range(1, 11)) / 10
+    return F.least(F.floor((1 - below) * CELLS), F.lit(CELLS - 1)).cast("int")
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float], most_epochs: int) -> DataFrame:
     """Adds ``target`` to sources (``source``, ``source_size``): words to take from each.
 
@@ -88,7 +100,7 @@ def mix_sources(
     draw = F.pow(uniform(F.col("doc_id"), seed), 1 / quality)
     sized = land(
         sized.select("doc_id", "source", "size", draw.alias("key"))
-        .withColumn("cell", F.least(F.floor((1 - F.col("key")) * CELLS), F.lit(CELLS - 1)).cast("int")),
+        .withColumn("cell", cell_of(F.col("key"))),
         "sized",
     )
     cells = sized.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
