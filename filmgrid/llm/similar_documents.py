@@ -39,7 +39,11 @@ SIMILARITY = 80  # percent
 SKETCH_LONGS = 16
 BAND_GROWTH = 2
 SPARE_BLOCKS = 0.25
-ID_SLOTS = 1 << 20
+#: Bits of the filter on wanted ids: this many for each id, within these limits (8 MB at most).
+BITS_PER_ID = 16
+FILTER_BITS = (1 << 16, 1 << 26)
+#: Copies of one text are spread over this many parts when they get their group.
+COPY_PARTS = 1024
 
 _BITS = 64 * SKETCH_LONGS
 _SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
@@ -159,13 +163,44 @@ def _sketch(size: int, percent: int):
     return run
 
 
-def _sets_of(slots, size: int):
-    """Shingle sets of the documents whose id falls in a wanted slot."""
+def _maybe_wanted(bits):
+    """Rows (id, text, slot) whose slot is set in the broadcast bits, without the slot."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = bits.value
+        for batch in batches:
+            slot = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((words[slot >> 6] >> (slot & 63)) & 1 == 1))
+
+    return run
+
+
+def _documents_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents with the given distinct ids.
+
+    A filter of bounded size keeps most other texts out of the shuffle; the join decides.
+    """
+    size = FILTER_BITS[0]
+    wanted = BITS_PER_ID * ids.count()
+    while size < min(wanted, FILTER_BITS[1]):
+        size *= 2
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(size)).cast("int").alias("slot")
+    set_bits = (
+        ids.select(slot).groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits")).toArrow()
+    )
+    words = np.zeros(size // 64, dtype=np.int64)
+    words[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(words)
+    found = docs.select("doc_id", "text", slot).mapInArrow(_maybe_wanted(bits), "doc_id long, text string")
+    return found.join(ids, "doc_id", "left_semi")
+
+
+def _sets_of(size: int):
+    """Shingle sets of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = slots.value
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
             for low, high, data, offsets in W.slices(batch.column(1)):
                 sets, first = shingle_sets(data, offsets, size)
                 lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(sets.view(np.int64)))
@@ -186,12 +221,8 @@ def _alike(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets are similar enough."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).cast("int").alias("slot")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    wanted = np.zeros(ID_SLOTS, dtype=bool)
-    wanted[ids.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
-    slots = docs.sparkSession.sparkContext.broadcast(wanted)
-    sets = docs.select("doc_id", "text", slot).mapInArrow(_sets_of(slots, size), "doc long, shingles array<long>")
+    ids = land(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    sets = _documents_of(docs, ids).mapInArrow(_sets_of(size), "doc long, shingles array<long>")
     sets = land(sets, "shingle_sets")
     both = (
         pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
@@ -223,8 +254,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
         "sketches",
     )
     same = ["sum", "xor", "n_shingles"]
-    classes = sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class"))
-    firsts = sketches.join(classes, same).where(F.col("doc_id") == F.col("class"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part")
+    parts = sketches.where("n_shingles > 0").groupBy(*same, part).agg(F.min("doc_id").alias("first"))
+    classes = parts.groupBy(same).agg(F.min("first").alias("class"))
+    # The id is part of the join, so the copies of one text do not meet in one task.
+    firsts = sketches.join(classes.withColumnRenamed("class", "doc_id"), ["doc_id", *same])
 
     by_key = Window.partitionBy("key").orderBy("doc_id")
     shared = land(
@@ -263,13 +297,17 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
         "pairs",
     )
     links = links.unionAll(_verified(across, docs, size, percent))
-    # Documents lead to their class, classes to their group.
+    # Documents lead to their part of the class, parts to their class, classes to their group.
     groups = connected_components(links).select(F.col("node").alias("class"), "component")
-    return (
-        sketches.select("doc_id", *same)
-        .join(classes, same, "left")
+    grouped = (
+        parts.join(classes, same)
         .join(groups, "class", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id"))
+        .select(*same, "part", F.coalesce("component", "class").alias("component"))
+    )
+    return (
+        sketches.select("doc_id", *same, part)
+        .join(grouped, [*same, "part"], "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
 
 
