@@ -4,24 +4,23 @@ A repeated line stays only in the document with the smallest id that holds it.
 Distinct repeated lines are split into shards by hash.  Each shard becomes a
 minimal perfect hash: bit levels that send the n lines to the places 0 to n - 1
 without gaps, and arrays of fingerprints, document counts and owners at these
-places.  Documents probe the arrays where they are read; neither their texts
-nor their lines are shuffled or joined.
+places.  Documents send the hashes of their lines to the shards, which answer
+with the lines to drop; texts are then cut where they are joined with the answers.
 
-The arrays reach the tasks in passes of at most ``LINES_PER_PASS`` lines, so
-memory is bounded however many lines repeat.  A pass removes its lines and hands
-the shorter texts to the next; removing some lines never changes another.
+The number of shards follows from the number of lines, so the arrays and questions
+of one shard always fit a task.  Only very frequent lines could overfill a shard.
+At most ``FREQUENT_LINES`` lines can each make up more than one part in
+``FREQUENT_LINES`` of all lines; their index goes to every task instead.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmgrid.llm import words as W
@@ -29,8 +28,8 @@ from filmgrid.sources.tables import read_table
 from filmgrid.workspace import land
 
 MIN_CHARS = 10
-LINES_PER_SHARD = 1 << 16
-LINES_PER_PASS = 1 << 22
+LINES_PER_SHARD = 1 << 20
+FREQUENT_LINES = 1 << 16
 
 _NEWLINE = 10
 NO_ID = np.iinfo(np.int64).max
@@ -129,45 +128,57 @@ def _line_holders(min_chars: int):
     return run
 
 
-def _index_shard(lines: pa.Table) -> pa.Table:
-    """Index one shard's lines; the index as one row of binary arrays."""
-    line, owner, documents, shard = (lines[c].to_numpy() for c in ("line", "owner", "documents", "shard"))
-    index = LineIndex.build(line.view(np.uint64), documents.astype(np.int32), owner)
-    arrays = [index.fingerprints, index.counts, index.owners]
-    return pa.table({
-        "shard": pa.array(shard[:1]),
-        "levels": pa.array([[bits.tobytes() for bits in index.levels]], pa.list_(pa.binary())),
-        **{c: pa.array([a.tobytes()], pa.binary()) for c, a in zip(("fingerprints", "counts", "owners"), arrays)},
-    })
-
-
-def _read_shard(row: Row) -> LineIndex:
-    return LineIndex(
-        [np.frombuffer(bits, np.bool_) for bits in row["levels"]],
-        np.frombuffer(row["fingerprints"], np.uint64),
-        np.frombuffer(row["counts"], np.int32),
-        np.frombuffer(row["owners"], np.int64),
-    )
+def _index(lines: pa.Table) -> LineIndex:
+    line, owner, documents = (lines[c].to_numpy() for c in ("line", "owner", "documents"))
+    return LineIndex.build(line.view(np.uint64), documents.astype(np.int64), owner)
+
+
+def _questions(frequent, min_chars: int):
+    """Each document's distinct lines that the index of frequent lines doesn't know."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
+            for low, high, data, offsets in W.slices(batch.column(1)):
+                lines = find_lines(data, offsets, min_chars)
+                holder = np.repeat(ids[low:high], np.diff(lines.first))
+                asked = np.flatnonzero(lines.long & (holder != NO_ID))
+                asked = asked[frequent.value.owner(lines.key[asked]) < 0]
+                key, holder = lines.key[asked], holder[asked]
+                order = np.lexsort((key, holder))
+                key, holder = key[order], holder[order]
+                new = np.append(True, (key[1:] != key[:-1]) | (holder[1:] != holder[:-1]))[: len(key)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(holder[new]), pa.array(key[new].view(np.int64))], names=["doc_id", "line"]
+                )
+
+    return run
 
 
-def _drop_lines(shards, n_shards: int, min_chars: int):
-    """Remove the indexed lines from every document that does not own them."""
+def _answers(lines: pa.Table, questions: pa.Table) -> pa.Table:
+    """Index one shard's lines and return the questions whose line belongs to another document."""
+    owner = _index(lines).owner(questions["line"].to_numpy().view(np.uint64))
+    return questions.select(["doc_id", "line"]).filter(pa.array((owner >= 0) & (owner != questions["doc_id"].to_numpy())))
+
+
+def _drop_lines(frequent, min_chars: int):
+    """Remove from each text the lines listed for it and the frequent lines of other documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shards.value
         for batch in batches:
             ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            texts, counts, dropped = [], [], []
+            listed, listed_first = batch.column(2).values.to_numpy(), batch.column(2).offsets.to_numpy()
+            texts, counts, dropped = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for low, high, data, offsets in W.slices(batch.column(1)):
                 lines = find_lines(data, offsets, min_chars)
-                shard = lines.key.view(np.int64) % n_shards
-                owner = np.full(len(shard), -1)
-                for number in np.unique(shard[lines.long]):
-                    if number in index:
-                        probe = np.flatnonzero(lines.long & (shard == number))
-                        owner[probe] = index[number].owner(lines.key[probe])
                 holder = np.repeat(ids[low:high], np.diff(lines.first))
+                owner = np.full(len(holder), -1)
+                owner[lines.long] = frequent.value.owner(lines.key[lines.long])
                 drop = (owner >= 0) & (owner != holder) & (holder != NO_ID)
+                for i in np.flatnonzero(np.diff(listed_first[low : high + 1])):
+                    own = slice(lines.first[i], lines.first[i + 1])
+                    others = listed[listed_first[low + i] : listed_first[low + i + 1]]
+                    drop[own] |= lines.long[own] & np.isin(lines.key[own].view(np.int64), others)
                 lost = np.add.reduceat(drop.astype(np.int64), lines.first[:-1])
                 raw = data.tobytes()
                 for i in range(high - low):
@@ -179,34 +190,30 @@ def _drop_lines(shards, n_shards: int, min_chars: int):
                         texts.append(raw[offsets[i] : offsets[i + 1]])
                 counts.append(np.diff(lines.first))
                 dropped.append(lost)
-            empty = [np.zeros(0, np.int64)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pc.coalesce(batch.column(2), pa.array(np.concatenate(empty + counts))),
-                 pc.add(batch.column(3), pa.array(np.concatenate(empty + dropped)))],
+                 pa.array(np.concatenate(counts)), pa.array(np.concatenate(dropped))],
                 names=["doc_id", "text", "n_lines", "n_dropped"],
             )
 
     return run
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Lines found in two documents or more: hash, owner (smallest id) and number of documents."""
+def held_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Each distinct line: hash, owner and last (smallest and largest id holding it) and number of documents."""
     held = docs.select("doc_id", "text").mapInArrow(
         _line_holders(min_chars), "line long, owner long, last long, documents long"
     )
-    return (
-        held.groupBy("line")
-        .agg(F.min("owner").alias("owner"), F.max("last").alias("last"), F.sum("documents").alias("documents"))
-        .where("owner < last")
-        .select("line", "owner", "documents")
+    return held.groupBy("line").agg(
+        F.min("owner").alias("owner"), F.max("last").alias("last"), F.sum("documents").alias("documents")
     )
 
 
 def drop_repeated_lines(
     docs: DataFrame,
     min_chars: int = MIN_CHARS,
-    lines_per_pass: int = LINES_PER_PASS,
+    lines_per_shard: int = LINES_PER_SHARD,
+    frequent_lines: int = FREQUENT_LINES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -219,30 +226,29 @@ def drop_repeated_lines(
     id count as one document; rows without an id keep all their lines and own
     none.  Other columns of ``docs`` are not read.
     """
-    left = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        F.col(text_column).alias("text"),
-        F.lit(None).cast("long").alias("n_lines"),
-        F.lit(0).cast("long").alias("n_dropped"),
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    lines = land(held_lines(docs, min_chars), "lines")
+    total = lines.agg(F.sum("documents")).first()[0] or 0
+    repeated = lines.where("owner < last").select("line", "owner", "documents")
+    is_frequent = F.col("documents") * frequent_lines > total
+    frequent = docs.sparkSession.sparkContext.broadcast(_index(repeated.where(is_frequent).toArrow()))
+
+    shard = F.pmod("line", F.lit(total // lines_per_shard + 1)).alias("shard")
+    asked = docs.mapInArrow(_questions(frequent, min_chars), "doc_id long, line long")
+    others = (
+        repeated.where(~is_frequent).select("*", shard).groupBy("shard")
+        .cogroup(asked.select("*", shard).groupBy("shard"))
+        .applyInArrow(_answers, "doc_id long, line long")
+        .groupBy("doc_id").agg(F.collect_set("line").alias("others"))
     )
-    lines = land(repeated_lines(left, min_chars), "repeated_lines")
-    n_shards = max(1, math.ceil(lines.count() / LINES_PER_SHARD))
-    shards = land(
-        lines.withColumn("shard", F.pmod("line", F.lit(n_shards)).cast("int"))
-        .groupBy("shard")
-        .applyInArrow(
-            _index_shard, "shard int, levels array<binary>, fingerprints binary, counts binary, owners binary"
-        ),
-        "line_index",
+    # Rows without an id match nothing; the hash only spreads them over the tasks.
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    return (
+        docs.withColumn("key", key)
+        .join(others.withColumnRenamed("doc_id", "key"), "key", "left")
+        .select("doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.col("others")).alias("others"))
+        .mapInArrow(_drop_lines(frequent, min_chars), "doc_id long, text string, n_lines long, n_dropped long")
     )
-    step = max(1, lines_per_pass // LINES_PER_SHARD)
-    for start in range(0, n_shards, step):
-        if start:
-            left = land(left, "fewer_lines")
-        rows = shards.where(F.col("shard").between(start, start + step - 1)).collect()
-        index = left.sparkSession.sparkContext.broadcast({row["shard"]: _read_shard(row) for row in rows})
-        left = left.mapInArrow(_drop_lines(index, n_shards, min_chars), left.schema)
-    return left
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

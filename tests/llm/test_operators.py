@@ -56,7 +56,7 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.find_copies(empty).count() == 0
 
 
-def test_lines_in_one_or_more_passes(docs, empty, monkeypatch):
+def test_repeated_lines_frequent_or_not(docs, empty):
     lines = defaultdict(set)
     for i, text, _ in ROWS:
         for line in (text or "").split("\n"):
@@ -67,8 +67,8 @@ def test_lines_in_one_or_more_passes(docs, empty, monkeypatch):
         kept = [x for x in own if len(x.strip()) < 10 or min(lines[x.strip().lower()]) == i]
         want[(i, "\n".join(kept), len(own), len(own) - len(kept))] += 1
     assert Counter(tuple(r) for r in line_dedup.drop_repeated_lines(docs).collect()) == want
-    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 1)
-    assert Counter(tuple(r) for r in line_dedup.drop_repeated_lines(docs, lines_per_pass=1).collect()) == want
+    sharded = line_dedup.drop_repeated_lines(docs, lines_per_shard=2, frequent_lines=1)
+    assert Counter(tuple(r) for r in sharded.collect()) == want
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
@@ -78,6 +78,41 @@ def test_line_index_finds_its_lines_alone():
     assert (index.owner(keys) == np.where(np.arange(5000) < 4000, np.arange(5000), -1)).all()
 
 
+def test_copies_in_many_runs_and_parts(spark):
+    """One text in a third of all rows, over many partitions, and rows without an id."""
+    rows = [(i, "one text that many rows share" if i % 3 == 0 else f"text number {i} of its own") for i in range(1, 600)]
+    rows += [(None, "one text that many rows share"), (None, "nobody's text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(70)
+    copies = exact_dedup.find_copies(docs).collect()
+    assert len(copies) == len(rows) and sum(r.kept for r in copies) == 402
+    assert {(r.keep_id, r.group_size) for r in copies if r.doc_id and r.doc_id % 3 == 0} == {(3, 200)}
+    groups = similar_documents.similar_groups(docs).collect()
+    assert {r.component_id for r in groups if r.doc_id and r.doc_id % 3 == 0} == {3}
+    assert Counter(r.component_id for r in groups if r.doc_id is None) == {3: 1, None: 1}
+
+
+def test_similar_groups_equal_all_pairs(spark):
+    """Random texts, each changed a little several times over, against the comparison of all pairs."""
+    random, rows = np.random.default_rng(9), []
+    for _ in range(25):
+        words = [f"w{x}" for x in random.integers(0, 500, random.integers(1, 120))]
+        for _ in range(6):
+            words = list(words)
+            words[random.integers(0, len(words))] = f"v{random.integers(0, 500)}"
+            rows.append((len(rows), " ".join(words)))
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+    sets, root = [shingles(t) for _, t in rows], list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = similar_documents.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i, _ in rows}
+
+
 def test_similar_groups(docs, empty):
     groups = {r.doc_id: r.component_id for r in similar_documents.similar_groups(docs).collect()}
     assert groups == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 0, 7: 7, 9: 9, 10: 4}
@@ -132,6 +167,12 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_bad_documents_spread_over_the_cells(spark):
+    keys = spark.range(20_000).select(F.pow(mixing.uniform(F.col("id"), 1), F.lit(10)).alias("key"))
+    largest = keys.groupBy(mixing.cell_of(F.col("key"))).count().agg(F.max("count")).first()[0]
+    assert largest < 20_000 * 30 / mixing.CELLS
+
+
 def test_licences(docs):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert found[7].named == ["mit"] and found[7].named_at == [12] and found[7].noticed == ["mit"]
@@ -301,3 +342,20 @@ def test_pipeline_stages_keep_columns(spark, data_dir):
         assert docs.columns == columns and docs.count() > 0, name
     last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert last.count() == docs.count()
+
+
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    """Rows without an id or a text, a repeated id, equal rows and columns named like those of the stages."""
+    for name, schema in {"labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = [(None, filler(1)), (None, filler(2)), (1, filler(3)), (1, filler(4)), (2, filler(5)), (2, filler(5)), (3, filler(5)), (4, None)]
+    docs = spark.createDataFrame(
+        [(*row, "en", "web", 0, 9, "x") for row in rows],
+        "doc_id long, text string, lang string, source string, copies int, size int, row string",
+    )
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.land(stage(spark, docs, str(tmp_path)), "stage")
+        assert {r.text for r in docs.collect()} == {t for _, t in rows}, name
+        assert docs.columns == ["doc_id", "text", "lang", "source", "copies", "size", "row"]
+    assert docs.count() == 6
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 6
