@@ -26,9 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies; rows without an id go."""
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Rows without an id have no place in a group and stay.  Of rows that share an id
+    those with different texts stay together, and one of those with equal texts stays.
+    """
+    first = similar_groups(docs.where("doc_id IS NOT NULL")).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(docs.columns).unionAll(docs.where("doc_id IS NULL"))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +46,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights.
 
     A document is taken as often as the mix takes its words, a part of it
-    counting as the whole from one half on.
+    counting as the whole from one half on.  Rows that share an id, or have none, are
+    taken as often as the one of them taken most.
     """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     taken = mix_sources(docs).groupBy("doc_id").agg(F.max(copies).alias("copies")).where("copies > 0")
-    repeated = docs.join(taken, "doc_id")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    repeated = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
+    return repeated.select(F.explode(F.array_repeat(F.struct("d.*"), F.col("t.copies"))).alias("taken")).select("taken.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
