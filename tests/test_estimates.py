@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from filmgrid import schema as S
 from filmgrid.operators import estimates, monitoring, runs, spread
 from filmgrid.operators.flatten import flatten_documents
 from filmgrid.operators.quantiles import with_quantiles
+from filmgrid.plans import jobs
 from filmgrid.sources import documents
 from tests.helpers import clean_frame, doc, docs_frame
 
@@ -118,6 +121,21 @@ def test_runs_keep_their_own_films(spark):
     assert found == [(1, 1, 1, True, 1, 5.0, 1), (2, 2, 1, True, 1, 7.0, 1), (3, 1, 0, False, 0, None, None)]
 
 
+def test_many_small_runs_make_few_files(spark, scratch):
+    runs_made, when = 60, dt.datetime(2024, 1, 1)
+    docs = docs_frame(spark, [doc(id=i, revenue=i * 1_000_000) for i in range(1, runs_made + 1)]).withColumn("attempt_id", F.col("doc_id"))
+    requests = [(i, i, i, when, "file") for i in range(1, runs_made + 1)]
+    attempts = [(i, i, i, 1, when, 200, None, None, 5) for i in range(1, runs_made + 1)]
+    docs.write.parquet(f"{scratch}/movie_docs.parquet")
+    spark.createDataFrame(requests, S.MOVIE_REQUESTS).write.parquet(f"{scratch}/movie_requests.parquet")
+    spark.createDataFrame(attempts, S.FETCH_ATTEMPTS).write.parquet(f"{scratch}/fetch_attempts.parquet")
+    found = jobs.run_results(spark, scratch, f"{scratch}/results").collect()
+    assert {(r.run_id, r.clean_films, r.top_film_id) for r in found} == {(i, 1, i) for i in range(1, runs_made + 1)}
+    assert len(list(Path(scratch, "results").rglob("*.parquet"))) < runs_made / 2
+    written = jobs.write_run(spark, f"{scratch}/results", 7, f"{scratch}/run_7").collect()
+    assert written and spark.read.parquet(f"{scratch}/results/clean_movies").where("run_id = 7").first().id == 7
+
+
 def test_value_counts_add_up(spark):
     bodies = [doc(id=1), doc(id=1), doc(id=None, genres=[]), doc(id=4, belongs_to_collection={"name": ""})]
     flat = flatten_documents(documents.load_documents(documents.land_parsed(docs_frame(spark, bodies))))
