@@ -39,8 +39,8 @@ TERM = r"\p{L}[\p{L}\p{M}'-]{2,}+"
 #: Bits left open on the entity by words that are generalised, and by those that are removed.
 GENERALISE = 1.0
 REMOVE = 0.2
-#: A word in more than this share of all texts (and in more than ``COMMON_TEXTS``) names nobody.
-#: There are at most 100 times as many of them as a text has words.
+#: A word in more than this share of all texts (and in more than ``COMMON_TEXTS``) is common: it is counted only with
+#: entities in at least half as many texts.  There are at most 100 times as many common words as a text has words.
 COMMON_SHARE = 0.01
 COMMON_TEXTS = 100
 #: Sketches by which near copies are told from other texts.
@@ -115,6 +115,24 @@ def text_sketches(words: DataFrame) -> DataFrame:
     return words.groupBy("row").agg(F.array(*pairs).alias("sketches"))
 
 
+def close_pairs(values: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs ``entity``, ``term`` that share at least half of the term's texts; no other pair can leave one bit or less.
+
+    ``values`` has ``row``, ``context`` (the text), ``entity`` and ``n`` (texts the
+    entity stands in), ``words`` has ``row``, ``term`` and ``n_term``.
+    """
+    first = values.groupBy("context").agg(F.min("row").alias("row")).select("row")
+    return (
+        values.join(first, "row")
+        .join(words, "row")
+        .where("2 * n >= n_term")
+        .groupBy("entity", "term", "n_term")
+        .agg(F.count("*").alias("texts"))
+        .where("2 * texts >= n_term")
+        .select("entity", "term")
+    )
+
+
 def terms_together(held: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many texts a term stands with an entity, and in how many others: ``entity``, ``term``, ``n_both``, ``n_other``.
 
@@ -168,18 +186,29 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     words = land(placed_terms(holders), "placed_terms")
     counts = land(term_counts(texts.select("text").distinct()), "term_counts")
     total = texts.select(F.xxhash64("text")).distinct().count()
-    common = counts.where(F.col("n_term") > max(COMMON_SHARE * total, COMMON_TEXTS)).select("term")
+    limit = max(COMMON_SHARE * total, COMMON_TEXTS)
+    common = counts.where(F.col("n_term") > limit)
     rare = words.select("row", "term").distinct().join(F.broadcast(common), "term", "left_anti")
 
     # Only entities and terms seen in several texts are paired, and of the terms only those
     # that stand in holders at least half the time; no other pair can leave one bit or less.
     values = holders.select("row", F.xxhash64("text").alias("context"), F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("entity"))
-    recurring = values.groupBy("entity").agg(F.countDistinct("context").alias("n")).where("n > 1").select("entity")
+    recurring = values.groupBy("entity").agg(F.countDistinct("context").alias("n")).where("n > 1")
     contexts = holders.select("row", F.xxhash64("text").alias("context"))
     near = rare.join(contexts, "row").groupBy("term").agg(F.countDistinct("context").alias("n_near"))
     several = near.join(counts, "term").where("n_term > 1 AND 2 * n_near >= n_term").select("term")
     several = rare.join(several, "term").select("row", "term")
-    held = values.join(recurring, "entity").join(text_sketches(words), "row").join(several, "row")
+    held = values.join(recurring.select("entity"), "entity").join(several, "row")
+
+    # Common words can only point to entities that are frequent themselves, of which there are few.
+    frequent = land(recurring.where(2 * F.col("n") > limit), "frequent_entities")
+    most = frequent.agg(F.max("n")).first()[0] or 0
+    often = values.join(F.broadcast(frequent), "entity")
+    familiar = words.join(F.broadcast(common.where(F.col("n_term") <= 2 * most)), "term").select("row", "term", "n_term").distinct()
+    close = land(close_pairs(often, familiar), "close_pairs")
+    beside = words.join(F.broadcast(close.select("term").distinct()), "term").select("row", "term").distinct()
+    held_common = often.drop("n").join(beside, "row").join(F.broadcast(close), ["entity", "term"])
+    held = held.unionByName(held_common).join(text_sketches(words), "row")
     together = land(terms_together(held, counts), "terms_together")
     rate = return_rate(together)
     left = bits_left(F.col("n_both"), F.col("n_other"), rate)

@@ -210,6 +210,13 @@ def test_a_name_that_returns_with_its_address_reveals_it(spark):
     assert marked_terms(spark, rows) == {"Quillon"}
 
 
+def test_a_common_name_reveals_its_common_address(spark):
+    # Made-up texts: "Quillon" stands in a large part of all texts, and always beside the same address.
+    rows = [(i, f"Quillon in the garden {filler(i, 12)} ann@mail.example") for i in range(130)]
+    rows += [(i, f"the garden number {i} {filler(i, 3)}") for i in range(200, 500)]
+    assert marked_terms(spark, rows) == {"Quillon"}
+
+
 def test_rare_words_beside_one_address_reveal_nobody(spark):
     # Made-up texts: each address stands among words found nowhere else, and one text has a near copy.
     rows = [(i, f"{filler(i)} user{i}@mail.example") for i in range(50)]
