op2_personal_data: shuffle the words of texts, not texts and placed words

Symptom: Finding personal data wrote three times its input to shuffles.
Evidence: Of 1,535 MB written at 0.51 GB of input, 554 MB were whole texts, moved to count equal ones once, and 185 MB were words with their places, sorted for every text with an address. Joins moved the list of all words again and again.
Fix: Equal texts are told by hash and only each text's different words are moved. Word counts are cut to the words of texts with addresses while both are spread by word, and are carried along instead of joined again. Places are worked out only in texts that hold a revealing word.
Effect: at 0.6 GB of input CPU 533 -> 359 s, shuffle 1.55 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.44 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 216 -> 153 MB; at 6 GB of input CPU 2367 -> 1924 s, shuffle 14.96 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 21.48 -> 14.33 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 417 -> 174 MB; with hot keys, at 0.6 GB of input CPU 337 -> 262 s, shuffle 0.44 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 297 -> 144 MB.

@@ -102,10 +102,21 @@ def placed_terms(texts: DataFrame) -> DataFrame:
     )
 
 
+def distinct_terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
 def term_counts(texts: DataFrame) -> DataFrame:
-    """In how many of the ``texts`` each word stands: ``term``, ``n_term``."""
-    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
-    return texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    """In how many different ``texts`` each word stands: ``term``, ``n_term``.
+
+    Equal texts are told by their hash, so that each text's different words are
+    shuffled and not the text.  Words hold no spaces.
+    """
+    listed_terms = F.array_join(distinct_terms(F.col("text")), " ").alias("terms")
+    different = texts.select(F.xxhash64("text").alias("context"), listed_terms).distinct()
+    terms = different.select(F.explode(F.split("terms", " ")).alias("term")).where("term != ''")
+    return terms.groupBy("term").agg(F.count("*").alias("n_term"))
 
 
 def text_sketches(words: DataFrame) -> DataFrame:
@@ -116,7 +127,9 @@ def text_sketches(words: DataFrame) -> DataFrame:
 
 
 def close_pairs(values: DataFrame, words: DataFrame) -> DataFrame:
-    """Pairs ``entity``, ``term`` that share at least half of the term's texts; no other pair can leave one bit or less.
+    """Pairs ``entity``, ``term`` that share at least half of the term's texts, with the term's ``n_term``.
+
+    No other pair can leave one bit or less.
 
     ``values`` has ``row``, ``context`` (the text), ``entity`` and ``n`` (texts the
     entity stands in), ``words`` has ``row``, ``term`` and ``n_term``.
@@ -129,22 +142,21 @@ def close_pairs(values: DataFrame, words: DataFrame) -> DataFrame:
         .groupBy("entity", "term", "n_term")
         .agg(F.count("*").alias("texts"))
         .where("2 * texts >= n_term")
-        .select("entity", "term")
+        .select("entity", "term", "n_term")
     )
 
 
-def terms_together(held: DataFrame, terms: DataFrame) -> DataFrame:
+def terms_together(held: DataFrame) -> DataFrame:
     """In how many texts a term stands with an entity, and in how many others: ``entity``, ``term``, ``n_both``, ``n_other``.
 
-    ``held`` has the ``entity``, ``context`` (the text), its ``sketches`` and a
-    ``term`` for each term of a text that holds an entity; ``terms`` the number
-    of texts a term stands in (``n_term``).  Near copies count once in ``n_both``.
+    ``held`` has the ``entity``, ``context`` (the text), its ``sketches``, a
+    ``term`` for each term of a text that holds an entity, and the number of
+    texts the term stands in (``n_term``).  Near copies count once in ``n_both``.
     """
     apart = F.least(*[F.countDistinct(F.col("sketches")[i]) for i in range(SKETCHES)])
     return (
-        held.groupBy("entity", "term")
+        held.groupBy("entity", "term", "n_term")
         .agg(apart.alias("n_both"), F.countDistinct("context").alias("texts"))
-        .join(terms, "term")
         .select("entity", "term", "n_both", (F.col("n_term") - F.col("texts")).alias("n_other"))
     )
 
@@ -178,63 +190,64 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             "doc_id",
             "spans",
             F.when(F.size("spans") > 0, F.col("text")).alias("text"),
+            F.xxhash64("text").alias("context"),
             F.monotonically_increasing_id().alias("row"),
         ),
         "personal_data",
     )
     holders = found.where("text IS NOT NULL")
-    words = land(placed_terms(holders), "placed_terms")
-    counts = land(term_counts(texts.select("text").distinct()), "term_counts")
-    total = texts.select(F.xxhash64("text")).distinct().count()
+    words = land(holders.select("row", F.explode(distinct_terms(F.col("text"))).alias("term")), "terms")
+    # Only the words of holders are looked up; both counts are spread by word, so that joining them moves nothing.
+    near = term_counts(holders).withColumnRenamed("n_term", "n_near")
+    counts = land(term_counts(texts).join(near, "term"), "term_counts")
+    total = found.select("context").distinct().count()
     limit = max(COMMON_SHARE * total, COMMON_TEXTS)
-    common = counts.where(F.col("n_term") > limit)
-    rare = words.select("row", "term").distinct().join(F.broadcast(common), "term", "left_anti")
+    common = counts.where(F.col("n_term") > limit).select("term", "n_term")
 
     # Only entities and terms seen in several texts are paired, and of the terms only those
     # that stand in holders at least half the time; no other pair can leave one bit or less.
-    values = holders.select("row", F.xxhash64("text").alias("context"), F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("entity"))
+    values = holders.select("row", "context", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("entity"))
     recurring = values.groupBy("entity").agg(F.countDistinct("context").alias("n")).where("n > 1")
-    contexts = holders.select("row", F.xxhash64("text").alias("context"))
-    near = rare.join(contexts, "row").groupBy("term").agg(F.countDistinct("context").alias("n_near"))
-    several = near.join(counts, "term").where("n_term > 1 AND 2 * n_near >= n_term").select("term")
-    several = rare.join(several, "term").select("row", "term")
-    held = values.join(recurring.select("entity"), "entity").join(several, "row")
+    telling = counts.where((F.col("n_term") <= limit) & F.expr("2 * n_near >= n_term")).select("term", "n_term")
+    rare = land(words.join(F.broadcast(common), "term", "left_anti").join(telling, "term").select("row", "term", "n_term"), "rare_terms")
+    held = values.join(recurring.select("entity"), "entity").join(rare.where("n_term > 1"), "row")
 
     # Common words can only point to entities that are frequent themselves, of which there are few.
     frequent = land(recurring.where(2 * F.col("n") > limit), "frequent_entities")
     most = frequent.agg(F.max("n")).first()[0] or 0
     often = values.join(F.broadcast(frequent), "entity")
-    familiar = words.join(F.broadcast(common.where(F.col("n_term") <= 2 * most)), "term").select("row", "term", "n_term").distinct()
+    familiar = words.join(F.broadcast(common.where(F.col("n_term") <= 2 * most)), "term").select("row", "term", "n_term")
     close = land(close_pairs(often, familiar), "close_pairs")
-    beside = words.join(F.broadcast(close.select("term").distinct()), "term").select("row", "term").distinct()
+    beside = words.join(F.broadcast(close.select("term").distinct()), "term").select("row", "term")
     held_common = often.drop("n").join(beside, "row").join(F.broadcast(close), ["entity", "term"])
-    held = held.unionByName(held_common).join(text_sketches(words), "row")
-    together = land(terms_together(held, counts), "terms_together")
+    held = held.unionByName(held_common)
+    together = land(terms_together(held.join(text_sketches(words), "row")), "terms_together")
     rate = return_rate(together)
     left = bits_left(F.col("n_both"), F.col("n_other"), rate)
     pairs = together.select("entity", "term", left.alias("bits")).where(F.col("bits") <= GENERALISE)
-    once = rare.join(counts.where("n_term = 1"), "term").select("row", "term", bits_left(F.lit(1), F.lit(0), rate).alias("bits"))
+    once = rare.where("n_term = 1").select("row", "term", bits_left(F.lit(1), F.lit(0), rate).alias("bits"))
     kind = F.when(F.min("bits") <= REMOVE, "removed").otherwise("term")
-    revealed = (
+    revealed = land(
         held.join(pairs, ["entity", "term"])
         .select("row", "term", "bits")
         .unionByName(once.where(F.col("bits") <= GENERALISE))
         .groupBy("row", "term")
-        .agg(kind.alias("kind"))
+        .agg(kind.alias("kind")),
+        "revealing_terms",
     )
-    outside = ~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
+    # Words are placed only in the texts that hold a revealing one.
     terms = (
-        words.join(revealed, ["row", "term"])
-        .join(holders.select("row", "spans"), "row")
-        .where(outside)
+        placed_terms(holders.join(revealed, "row", "left_semi"))
+        .join(revealed, ["row", "term"])
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
     )
+    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     entities = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return found.join(terms, "row", "left").select(
         "doc_id",
         entities.alias("entities"),
-        F.coalesce("terms", F.array().cast("array<struct<start: long, end: long, kind: string>>")).alias("terms"),
+        F.coalesce(outside, F.array().cast("array<struct<start: long, end: long, kind: string>>")).alias("terms"),
     )
 
 

@@ -224,6 +224,30 @@ def test_rare_words_beside_one_address_reveal_nobody(spark):
     assert marked_terms(spark, rows) == set()
 
 
+def test_equal_texts_count_once_and_are_not_shuffled(spark):
+    # Made-up texts; the second repeats the first, and the last has the same words in another order.
+    texts = ["Garden gate, garden wall", "Garden gate, garden wall", "the gate", "", "1 2 3", "wall gate garden"]
+    counts = personal_data.term_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r.term: r.n_term for r in counts.collect()} == {"garden": 2, "gate": 3, "wall": 2, "the": 1}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(text#", plan)
+
+
+def test_repeated_rows_and_rows_without_text_or_id_keep_their_marks(spark):
+    # Made-up texts: rows 0 and 1 are equal, and each text with the address names "Quillon".
+    rows = [(i, f"Quillon in the garden {filler(i)} ann@mail.example garden Quillon") for i in range(4)]
+    rows += [rows[0], (None, rows[1][1]), (7, None), (7, ""), (8, "Quillon@mail.example ann@mail.example")]
+    rows += [(i, f"the garden number {i}") for i in range(10, 200)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    marks = Counter((r.doc_id, tuple((s.start, s.kind) for s in r.terms)) for r in found if r.terms)
+    second = {i: rows[i][1].rindex("Quillon") for i in range(4)}
+    kind = next(s.kind for r in found for s in r.terms)
+    assert len(found) == len(rows)
+    assert marks == Counter(
+        (i, ((0, kind), (second[j], kind))) for i, j in [(0, 0), (0, 0), (1, 1), (None, 1), (2, 2), (3, 3)]
+    )
+
+
 def test_many_addresses_in_one_text(spark):
     # Made-up addresses.
     text = " ".join(f"user{i}@mail.example" for i in range(20_000))
