@@ -12,7 +12,7 @@ Everything runs as DataFrame expressions, and no secret is stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmgrid.llm.spans import MATCHES, bound, listed, matches
@@ -54,17 +54,13 @@ def _assigned_value(match: Column) -> Column:
 def labelled_words(texts: DataFrame) -> DataFrame:
     """Distinct words of ``text`` with a label: ``word``, ``secret`` (found by its form)."""
     values = F.transform(matches(F.col("text"), ASSIGN), lambda m: _assigned_value(m["value"]))
-    assigned = texts.select(F.explode(F.filter(values, lambda v: F.length(v) >= SHORTEST)).alias("word")).distinct()
-    # Texts are cut at spaces first: each distinct piece is searched only once.
-    pieces = texts.select(F.explode(F.split("text", " ")).alias("piece"))
-    words = (
-        pieces.where(F.length("piece") >= SHORTEST_SAMPLE)
-        .distinct()
-        .select(F.explode(F.regexp_extract_all("piece", F.lit(f"[A-Za-z0-9]{{{SHORTEST_SAMPLE},}}"), F.lit(0))).alias("word"))
-    )
-    known = words.select("word", F.col("word").rlike(f"{HEX}|{ACCESS}").alias("secret"))
-    both = known.unionByName(assigned.withColumn("secret", F.lit(True)))
-    return both.groupBy("word").agg((F.max("secret") & F.col("word").rlike("[A-Za-z]")).alias("secret"))
+    assigned = texts.select(F.explode(F.filter(values, lambda v: F.length(v) >= SHORTEST)).alias("word"), F.lit(True).alias("assigned"))
+    every = F.regexp_extract_all("text", F.lit(f"[A-Za-z0-9]{{{SHORTEST_SAMPLE},}}"), F.lit(0))
+    words = texts.select(F.explode(every).alias("word"), F.lit(False).alias("assigned"))
+    # Each part of the texts drops its repeated words before they are shuffled, and only distinct words are labelled.
+    distinct = words.unionByName(assigned).groupBy("word").agg(F.max("assigned").alias("assigned"))
+    secret = (F.col("assigned") | F.col("word").rlike(f"{HEX}|{ACCESS}")) & F.col("word").rlike("[A-Za-z]")
+    return distinct.select("word", secret.alias("secret"))
 
 
 def _states(word: Column) -> Column:
@@ -93,9 +89,11 @@ def transition_ratios(samples: DataFrame) -> DataFrame:
     )
     every = samples.sparkSession.range(STATES * STATES).select(F.col("id").cast("int").alias("pair"))
     first = F.floor(F.col("pair") / STATES)
-    totals = counts.groupBy(first.alias("first")).agg(F.sum("random").alias("all_random"), F.sum("ordinary").alias("all_ordinary"))
-    # At most STATES * STATES rows on both sides.
-    known = every.join(F.broadcast(counts), "pair", "left").withColumn("first", first).join(F.broadcast(totals), "first", "left")
+    same_first = Window.partitionBy(first)
+    # At most STATES * STATES rows on both sides.  Totals are taken from them, so that the samples are counted once.
+    known = every.join(F.broadcast(counts), "pair", "left").select(
+        "*", F.sum("random").over(same_first).alias("all_random"), F.sum("ordinary").over(same_first).alias("all_ordinary")
+    )
     n = {c: F.coalesce(c, F.lit(0)) for c in ("random", "ordinary", "all_random", "all_ordinary")}
     random = EVEN_SHARE / USED + (1 - EVEN_SHARE) * (n["random"] + 1) / (n["all_random"] + USED)
     ordinary = (n["ordinary"] + 1) / (n["all_ordinary"] + USED)
